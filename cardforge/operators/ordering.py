@@ -12,7 +12,7 @@ stated against explicit order columns.
 - ``with_position`` numbers rows 1..N in a total order without a
   single-partition window: it range-sorts, cuts lineage with a reliable
   checkpoint, counts rows per partition, and adds each partition's running
-  offset from a table with one row per partition.
+  offset (one number per partition, summed on the driver).
 """
 
 from __future__ import annotations
@@ -74,13 +74,18 @@ def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "ord
     tagged = tagged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
-    # One row per partition: its size bound is the partition count.
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    out = tagged.join(F.broadcast(offsets), "_pid")
-    out = out.withColumn(name, (F.col("_start") + F.col("_local") + 1).cast("long"))
-    return out.drop("_mid", "_pid", "_local", "_start")
+    # One count per partition: the result is bounded by the partition count,
+    # so the running offsets are summed on the driver and shipped back as a
+    # literal array indexed by partition.
+    counts = dict(tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    starts, running = [], 0
+    for pid in range(max(counts) + 1 if counts else 0):
+        starts.append(running)
+        running += counts.get(pid, 0)
+    start = F.element_at(F.array(*[F.lit(v).cast("long") for v in starts]), (F.col("_pid") + 1).cast("int")) \
+        if starts else F.lit(0).cast("long")
+    out = tagged.withColumn(name, (start + F.col("_local") + 1).cast("long"))
+    return out.drop("_mid", "_pid", "_local")
 
 
 def dense_position(df: DataFrame, order: Sequence[str | Column], name: str = "pos") -> DataFrame:

@@ -16,7 +16,7 @@ from cardforge.operators import reports, star
 from cardforge.operators.reconcile import Sources, merge_sources as merge_operator
 from cardforge.operators.stats import population_stats as population_operator
 from cardforge.operators.stats import sold_price_stats as sold_operator
-from cardforge.sources.tables import clean_raw, read_optional
+from cardforge.sources.tables import clean_raw, nonempty_tables, read_optional
 
 AS_OF = star.DEFAULT_AS_OF
 GROWTH_CUTOFF = dt.datetime(2026, 7, 1)
@@ -35,16 +35,24 @@ def load_sources(
     """Read the sources that are present, cleaned as raw tables, and the two
     statistics tables derived from population rows, sold listings and the
     search work list.  ``market`` replaces the stored market table."""
+    names = ["catalog_cards", "market_rows", "gallery_cards", "article_cards",
+             "search_queue", "grade_rows", "sold_listings"]
+    frames: dict[str, DataFrame] = {}
+    present = nonempty_tables(spark, tables_dir, names, frames)
     raw = {}
-    for name in ("catalog_cards", "market_rows", "gallery_cards", "article_cards"):
-        df = market if (name == "market_rows" and market is not None) else read_optional(spark, tables_dir, name)
-        if name == "market_rows" and df is not None and market_filter is not None:
-            df = market_filter(df)
-        df = _present(df)
+    for name in names[:4]:
+        df = None
+        if name == "market_rows" and market is not None:
+            df = market
+        elif name in present:
+            df = frames[name]
+        if name == "market_rows" and df is not None and (market is not None or market_filter is not None):
+            df = market_filter(df) if market_filter is not None else df
+            df = _present(df)
         raw[name] = clean_raw(df, name) if df is not None else None
-    queue = _present(read_optional(spark, tables_dir, "search_queue"))
-    grades = _present(read_optional(spark, tables_dir, "grade_rows"))
-    listings = _present(read_optional(spark, tables_dir, "sold_listings"))
+    queue = frames["search_queue"] if "search_queue" in present else None
+    grades = frames["grade_rows"] if "grade_rows" in present else None
+    listings = frames["sold_listings"] if "sold_listings" in present else None
     pop = population_operator(grades, queue) if grades is not None and queue is not None else None
     sold = sold_operator(listings, queue) if listings is not None and queue is not None else None
     return Sources(

@@ -58,6 +58,24 @@ def clean_raw(df: DataFrame, table: str) -> DataFrame:
     return df.select(*exprs, *[F.col(c) for c in extras])
 
 
+def nonempty_tables(spark: SparkSession, folder: str, names: list[str],
+                    frames: dict[str, DataFrame] | None = None) -> set[str]:
+    """Names of the tables that exist and hold at least one row, found with
+    one small job (a one-row limit per table) instead of one job per table.
+    Tables read on the way are left in ``frames`` for reuse."""
+    frames = {} if frames is None else frames
+    for n in names:
+        if n not in frames and table_exists(spark, folder, n):
+            frames[n] = read_table(spark, folder, n)
+    probes = [frames[n].select(F.lit(n).alias("t")).limit(1) for n in names if n in frames]
+    if not probes:
+        return set()
+    stacked = probes[0]
+    for p in probes[1:]:
+        stacked = stacked.unionByName(p)
+    return {r["t"] for r in stacked.collect()}
+
+
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
     """Read a raw source table with its declared layout and cleaning.
 
