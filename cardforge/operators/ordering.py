@@ -91,3 +91,35 @@ def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "ord
 def dense_position(df: DataFrame, order: Sequence[str | Column], name: str = "pos") -> DataFrame:
     """Alias of ``with_position`` for record-level slicing."""
     return with_position(df, order, name)
+
+
+def slice_in_order(
+    df: DataFrame,
+    group: str,
+    within: Sequence[str | Column],
+    offset: int,
+    limit: int,
+    name: str = "pos",
+) -> DataFrame:
+    """Rows at positions ``offset+1 .. offset+limit`` of the order
+    (``group``, ``within``), numbered with their position in the whole order.
+
+    ``group`` is a coarse, non-null sort key with few values (a work-list
+    position).  Rows are counted per group (an aggregate whose result is
+    bounded by the number of groups), only the groups that overlap the
+    requested range are sorted, and positions continue from the rows of the
+    groups before them.
+    """
+    counts = sorted((r[0], r[1]) for r in df.groupBy(group).count().collect())
+    start, picked, base = 0, [], None
+    for g, n in counts:
+        if start < offset + limit and start + n > offset:
+            picked.append(g)
+            base = start if base is None else base
+        start += n
+    if not picked:
+        return df.limit(0).withColumn(name, F.lit(None).cast("long"))
+    subset = df.filter(F.col(group).isin(picked))
+    positioned = with_position(subset, [F.col(group), *_cols(within)], name)
+    positioned = positioned.withColumn(name, F.col(name) + F.lit(base).cast("long"))
+    return positioned.filter((F.col(name) > offset) & (F.col(name) <= offset + limit))

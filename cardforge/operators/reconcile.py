@@ -7,10 +7,9 @@ the first row per raw identity.  Every "first" is explicit: cards are
 ordered by (segment, row_seq) and unmatched statistics by key.
 
 Joins are equi-joins on ``card_key``.  Right sides are reduced to one row
-per key first (an aggregate, skew-safe), so no join multiplies rows, and a
-hot key on the left is left to adaptive skew-join splitting.  The full
-outer join with statistics is written as a left join plus an anti-join of
-the statistics keys, which keeps both sides splittable.
+per key first (an aggregate with map-side partial aggregation, so a hot key
+is reduced before the shuffle), so no join multiplies rows; the left sides
+are reduced to one row per identity before they meet images and statistics.
 """
 
 from __future__ import annotations
@@ -88,24 +87,6 @@ def first_images(gallery_keyed: DataFrame | None, articles_keyed: DataFrame | No
     return out
 
 
-def enrich_images(cards: DataFrame, gallery_keyed: DataFrame | None, articles_keyed: DataFrame | None) -> DataFrame:
-    """Left-join first images by key; repeated right keys never multiply rows."""
-    for right in first_images(gallery_keyed, articles_keyed).values():
-        cards = cards.join(right, "card_key", "left")
-    return cards
-
-
-def attach_stats(cards: DataFrame, stats: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-    """Cards with the statistics of their key, and the statistics rows whose
-    key matches no card (carrying their own name, set and number)."""
-    if stats is None:
-        return cards, None
-    stat_only = stats.select("card_key", *STAT_COLUMNS)
-    matched = cards.join(stat_only, "card_key", "left")
-    orphans = stats.join(distinct_keys(cards), "card_key", "left_anti")
-    return matched, orphans
-
-
 @dataclass
 class Sources:
     """Cleaned raw tables of the sources that are present (None if absent)."""
@@ -125,68 +106,80 @@ def _pad(df: DataFrame, fields) -> DataFrame:
     return df.select(*cols, *helpers)
 
 
+IDENTITY = ["card_name", "set_name", "card_number"]
+ORDER = ["_seg", "_seq", "card_key"]
+
+
+def first_per_identity(df: DataFrame, order) -> DataFrame:
+    """Keep the first row per raw (card_name, set_name, card_number), nulls
+    equal, in ``order``."""
+    rest = [c for c in df.columns if c not in IDENTITY]
+    return first_per_group(df, IDENTITY, order, rest).select(*df.columns)
+
+
 def merged_cards(src: Sources) -> DataFrame:
     """The merged card table before positions: MERGED_FIELDS + card_key and
-    the order helpers _seg (1 base, 2 appended market, 3 orphan statistics)
-    and _seq (row_seq; null for statistics rows)."""
+    the order helpers _seg (1 base, 2 appended market, 3 unmatched
+    statistics) and _seq (row_seq; null for statistics rows).
+
+    The card key is a function of the raw identity (name, set, number), so
+    keeping the first row per identity commutes with every by-key step.  It
+    is therefore applied early: market rows are reduced to their first row
+    per identity before anything else (the first row per key is the first
+    of those), and card rows are reduced before images and statistics are
+    attached.  After that no card key is hot, and the statistics attach with
+    one full outer join instead of a join plus an anti-join that would read
+    the card rows twice.
+    """
+    base_fields = schemas.COMMON_FIELDS + schemas.MARKET_EXTRA_FIELDS + [("row_seq", schemas.L)]
     if src.catalog is not None:
         base = with_key(adapters.adapt_catalog(src.catalog))
         if src.market is not None:
-            market = with_key(src.market.dropDuplicates(["row_seq"]))
-            market_adapted = with_key(adapters.adapt_market(market))
-            appended = new_keys_only(market_adapted, base).withColumn("_seg", F.lit(2))
-            base = backfill_prices(base, market).withColumn("_seg", F.lit(1))
-            cards = _pad(base.withColumn("_seq", F.col("row_seq")), schemas.MERGED_FIELDS).unionByName(
-                _pad(appended.withColumn("_seq", F.col("row_seq")), schemas.MERGED_FIELDS))
+            market = with_key(first_per_identity(src.market, ["row_seq"]))
+            appended = new_keys_only(with_key(adapters.adapt_market(market, distinct_rows=False)), base)
+            base = backfill_prices(base, market)
+            cards = _pad(base.withColumns({"_seg": F.lit(1), "_seq": F.col("row_seq")}), base_fields).unionByName(
+                _pad(appended.withColumns({"_seg": F.lit(2), "_seq": F.col("row_seq")}), base_fields))
         else:
-            cards = _pad(base.withColumn("_seg", F.lit(1)).withColumn("_seq", F.col("row_seq")), schemas.MERGED_FIELDS)
+            cards = _pad(base.withColumns({"_seg": F.lit(1), "_seq": F.col("row_seq")}), base_fields)
         gallery, articles = src.gallery, src.articles
     elif src.market is not None:
-        base = with_key(adapters.adapt_market(src.market))
-        cards = _pad(base.withColumn("_seg", F.lit(1)).withColumn("_seq", F.col("row_seq")), schemas.MERGED_FIELDS)
+        base = with_key(adapters.adapt_market(first_per_identity(src.market, ["row_seq"]), distinct_rows=False))
+        cards = _pad(base.withColumns({"_seg": F.lit(1), "_seq": F.col("row_seq")}), base_fields)
         gallery, articles = src.gallery, src.articles
     elif src.gallery is not None:
         base = with_key(adapters.adapt_gallery(src.gallery))
-        cards = _pad(base.withColumn("_seg", F.lit(1)).withColumn("_seq", F.col("row_seq")), schemas.MERGED_FIELDS)
+        cards = _pad(base.withColumns({"_seg": F.lit(1), "_seq": F.col("row_seq")}),
+                     base_fields + [("pokellector_image", schemas.S)])
         gallery, articles = None, src.articles
     elif src.articles is not None:
         base = with_key(adapters.adapt_articles(src.articles))
-        cards = _pad(base.withColumn("_seg", F.lit(1)).withColumn("_seq", F.col("row_seq")), schemas.MERGED_FIELDS)
+        cards = _pad(base.withColumns({"_seg": F.lit(1), "_seq": F.col("row_seq")}),
+                     base_fields + [("pkmncards_image", schemas.S), ("pkmncards_url", schemas.S)])
         gallery, articles = None, None
     else:
         raise ValueError("no base source: catalog, market, gallery and articles are all absent")
 
+    cards = first_per_identity(cards, [F.struct("_seg", "_seq")])
     g = with_key(gallery) if gallery is not None else None
     a = with_key(articles) if articles is not None else None
-    images = first_images(g, a)
-    for name, right in images.items():
-        cols = [c for c in right.columns if c != "card_key"]
-        cards = cards.drop(*cols).join(right, "card_key", "left")
-    cards = _pad(cards, schemas.MERGED_FIELDS)
+    for right in first_images(g, a).values():
+        cards = cards.join(right, "card_key", "left")
 
     stats = combined_stats(src.population, src.sold)
-    cards, orphans = attach_stats(cards.drop(*STAT_COLUMNS), stats)
-    cards = _pad(cards, schemas.MERGED_FIELDS)
-    if orphans is not None:
-        orphans = _pad(orphans.withColumn("_seg", F.lit(3)).withColumn("_seq", F.lit(None).cast("long")),
-                       schemas.MERGED_FIELDS)
-        cards = cards.unionByName(orphans)
-    return cards
-
-
-ORDER = ["_seg", "_seq", "card_key"]
-
-
-def dedup_identity(cards: DataFrame) -> DataFrame:
-    """Keep the first row per raw (card_name, set_name, card_number), nulls
-    equal, in merge order."""
-    identity = ["card_name", "set_name", "card_number"]
-    rest = [c for c in cards.columns if c not in identity]
-    return first_per_group(cards, identity, [F.struct(*ORDER)], rest).select(*cards.columns)
+    if stats is not None:
+        # Both sides hold about one row per key here; null keys never match.
+        cards = cards.withColumn("_card", F.lit(True)).join(
+            stats.withColumnsRenamed({c: f"_st_{c}" for c in IDENTITY}), "card_key", "full")
+        is_card = F.col("_card").isNotNull()
+        cards = cards.withColumns({
+            **{c: F.when(is_card, F.col(c)).otherwise(F.col(f"_st_{c}")) for c in IDENTITY},
+            "_seg": F.when(is_card, F.col("_seg")).otherwise(F.lit(3)),
+        })
+    return _pad(cards, schemas.MERGED_FIELDS)
 
 
 def merge_sources(src: Sources) -> DataFrame:
     """The merged card table with ``ord``, its 1-based position."""
-    merged = dedup_identity(merged_cards(src))
-    positioned = with_position(merged, ORDER, "ord")
+    positioned = with_position(merged_cards(src), ORDER, "ord")
     return positioned.select(*MERGED_COLUMNS, "card_key", "ord")
