@@ -56,10 +56,21 @@ def _pick(pages: DataFrame, picker: str, keys: list[str], fields: list[tuple]) -
 PAGE_KEYS = ["page_id", "work_key", "fetched_at"]
 
 
-def market_records(pages: DataFrame) -> DataFrame:
+def url_last_segment(url: str | Column = "url") -> Column:
+    """The last path segment of a URL (query and fragment ignored)."""
+    url = F.col(url) if isinstance(url, str) else url
+    path = F.regexp_replace(F.regexp_replace(url, r"[?#].*$", ""), r"/+$", "")
+    return F.substring_index(path, "/", -1)
+
+
+def market_records(pages: DataFrame, slug_from_url: bool = False) -> DataFrame:
     """Market records of usable market pages: page_id, pos, 13 columns (and
-    the page's work_key and fetched_at for ordering)."""
-    raw = _pick(usable_pages(pages, "market"), "market_rows", PAGE_KEYS, [
+    the page's work_key and fetched_at for ordering).  The set slug is the
+    page's work key, or the last segment of its URL."""
+    usable = usable_pages(pages, "market")
+    if slug_from_url:
+        usable = usable.withColumn("work_key", url_last_segment("url"))
+    raw = _pick(usable, "market_rows", PAGE_KEYS, [
         ("pos", I), ("pricecharting_id", S), ("full_name", S), ("href", S),
         ("ungraded", S), ("graded", S), ("sealed", S)])
     return raw.select(

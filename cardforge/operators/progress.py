@@ -124,3 +124,35 @@ def new_events(spark, rows: list[dict], first_id_from: DataFrame | None) -> Data
             rec["seen_ids"] = []
         full.append(rec)
     return spark.createDataFrame(full, schemas.CRAWL_EVENT_SCHEMA)
+
+
+def next_event_id(log: DataFrame | None) -> int:
+    """The id after the highest id of the log (0 for an empty log)."""
+    if log is None:
+        return 0
+    top = log.agg(F.max("event_id")).first()[0]
+    return 0 if top is None else top + 1
+
+
+def as_events(df: DataFrame, order, log: DataFrame | None, event_time) -> DataFrame:
+    """Turn rows holding event fields into log rows numbered after the log's
+    highest id, in ``order``.  Missing fields are null; seen_ids defaults to
+    an empty list."""
+    from cardforge.operators.ordering import with_position
+    base = next_event_id(log)
+    cols = {}
+    for f in schemas.CRAWL_EVENT_SCHEMA.fields:
+        if f.name == "event_id":
+            continue
+        if f.name in df.columns:
+            cols[f.name] = F.col(f.name).cast(f.dataType)
+        elif f.name == "seen_ids":
+            cols[f.name] = F.array().cast(f.dataType)
+        elif f.name == "event_time":
+            cols[f.name] = F.lit(event_time).cast(f.dataType)
+        else:
+            cols[f.name] = F.lit(None).cast(f.dataType)
+    positioned = with_position(df, order, "_n")
+    out = positioned.select(((F.col("_n") - 1) + F.lit(base)).cast("bigint").alias("event_id"),
+                            *[c.alias(n) for n, c in cols.items()])
+    return out.select(*[f.name for f in schemas.CRAWL_EVENT_SCHEMA.fields])

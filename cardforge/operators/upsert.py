@@ -27,11 +27,21 @@ def upsert(stored: DataFrame | None, batch: DataFrame, id_col: str, columns: Seq
            stored_order: Sequence[str | Column], batch_order: Sequence[str | Column]) -> DataFrame:
     """Stored rows plus the batch, one row per id; batch rows beat stored
     rows, and within each side the last in its order wins."""
-    def ranked(df: DataFrame, prio: int, order) -> DataFrame:
-        cols = [F.col(c) if isinstance(c, str) else c for c in order]
-        return df.select(*columns, F.struct(F.lit(prio).alias("p"), F.struct(*cols).alias("o")).alias("_rank"))
-
-    parts = ranked(batch, 1, batch_order)
-    if stored is not None:
-        parts = ranked(stored, 0, stored_order).unionByName(parts)
+    def key(df: DataFrame, order) -> Column:
+        return F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(f"k{i}") for i, c in enumerate(order)])
+
+    batch_key = key(batch, batch_order)
+    batch_type = batch.select(batch_key.alias("k")).schema["k"].dataType
+    if stored is None:
+        parts = batch.select(*columns, F.struct(F.lit(1).alias("p"), batch_key.alias("b")).alias("_rank"))
+        return latest_per_id(parts, id_col, ["_rank"], columns)
+    stored_key = key(stored, stored_order)
+    stored_type = stored.select(stored_key.alias("k")).schema["k"].dataType
+    # Same struct type on both sides: priority first, then each side's own
+    # order (null on the other side), so stored and new keys never compare.
+    old = stored.select(*columns, F.struct(F.lit(0).alias("p"), stored_key.alias("s"),
+                                           F.lit(None).cast(batch_type).alias("b")).alias("_rank"))
+    new = batch.select(*columns, F.struct(F.lit(1).alias("p"), F.lit(None).cast(stored_type).alias("s"),
+                                          batch_key.alias("b")).alias("_rank"))
+    parts = old.unionByName(new)
     return latest_per_id(parts, id_col, ["_rank"], columns)
