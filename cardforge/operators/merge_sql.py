@@ -84,8 +84,8 @@ WITH q AS (
   FROM totals t JOIN q USING (search_query)
 )
 SELECT card_key,
-  arg_min(card_name, query_id) AS card_name, arg_min(set_name, query_id) AS set_name,
-  arg_min(card_number, query_id) AS card_number,
+  arg_min_null(card_name, query_id) AS card_name, arg_min_null(set_name, query_id) AS set_name,
+  arg_min_null(card_number, query_id) AS card_number,
   CAST(sum(total) AS BIGINT) AS total_graded, CAST(sum(g10) AS BIGINT) AS psa_10_count,
   CAST(sum(g9) AS BIGINT) AS psa_9_count,
   CASE WHEN sum(total) = 0 THEN NULL ELSE round(sum(g10) * 100.0 / sum(total), 2) END AS psa_10_pct
@@ -122,8 +122,8 @@ keyed AS (
   FROM rows r JOIN q USING (search_query)
 )
 SELECT card_key,
-  arg_min(card_name, query_id) AS card_name, arg_min(set_name, query_id) AS set_name,
-  arg_min(card_number, query_id) AS card_number,
+  arg_min_null(card_name, query_id) AS card_name, arg_min_null(set_name, query_id) AS set_name,
+  arg_min_null(card_number, query_id) AS card_number,
   avg(sold_price) AS avg_sold_price, min(sold_price) AS min_sold_price,
   max(sold_price) AS max_sold_price, CAST(count(*) AS BIGINT) AS num_sales
 FROM keyed WHERE card_key IS NOT NULL GROUP BY card_key

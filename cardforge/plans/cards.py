@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardforge.operators import reports, star
 from cardforge.operators.reconcile import Sources, merge_sources as merge_operator
+from cardforge.operators.reconcile import merged_cards as merge_unpositioned
 from cardforge.operators.stats import population_stats as population_operator
 from cardforge.operators.stats import sold_price_stats as sold_operator
 from cardforge.sources.tables import clean_raw, nonempty_tables, read_optional
@@ -105,6 +106,13 @@ def feature_table(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return star.features_from_merged(merged_table(spark, tables_dir, **kw), AS_OF)
 
 
+def feature_rows(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    """The feature rows without their positions, for aggregate reports:
+    no sort and no numbering pass are needed when order does not matter."""
+    merged = merge_unpositioned(load_sources(spark, tables_dir, **kw))
+    return star.features_from_merged(merged.withColumn("ord", F.lit(None).cast("long")), AS_OF)
+
+
 def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 44-column feature table (plus ord), computed in one plan."""
     return feature_table(spark, tables_dir)
@@ -117,22 +125,22 @@ def completeness_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline counts of the feature table."""
-    return reports.dataset_stats(feature_table(spark, tables_dir))
+    return reports.dataset_stats(feature_rows(spark, tables_dir))
 
 
 def cards_by_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows per set, largest first."""
-    return reports.cards_by_set(feature_table(spark, tables_dir))
+    return reports.cards_by_set(feature_rows(spark, tables_dir))
 
 
 def set_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per set: cards, priced cards and mean completeness."""
-    return reports.set_price_summary(feature_table(spark, tables_dir))
+    return reports.set_price_summary(feature_rows(spark, tables_dir))
 
 
 def feature_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature table size, mean completeness and priced rows."""
-    return reports.feature_quality(feature_table(spark, tables_dir))
+    return reports.feature_quality(feature_rows(spark, tables_dir))
 
 
 def _tagged_counts(spark: SparkSession, tables_dir: str, names: dict[str, str]) -> dict[str, DataFrame]:
@@ -151,7 +159,7 @@ def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     with a tag column, so no single-row joins are needed."""
     names = {"market_rows": "market_rows", "catalog_cards": "catalog_rows",
              "gallery_cards": "gallery_rows", "article_cards": "article_rows"}
-    feats = feature_table(spark, tables_dir).select(F.lit("features").alias("_t"), "price_ungraded", "set_name")
+    feats = feature_rows(spark, tables_dir).select(F.lit("features").alias("_t"), "price_ungraded", "set_name")
     stacked = feats
     for alias, df in _tagged_counts(spark, tables_dir, names).items():
         stacked = stacked.unionByName(df, allowMissingColumns=True)
@@ -172,8 +180,8 @@ def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows before and after the latest half-year of market data."""
-    before = feature_table(spark, tables_dir, market_filter=lambda m: m.filter(F.col("scraped_at") < F.lit(GROWTH_CUTOFF)))
-    after = feature_table(spark, tables_dir)
+    before = feature_rows(spark, tables_dir, market_filter=lambda m: m.filter(F.col("scraped_at") < F.lit(GROWTH_CUTOFF)))
+    after = feature_rows(spark, tables_dir)
     stacked = before.select(F.lit(0).alias("_after")).unionByName(after.select(F.lit(1).alias("_after")))
     agg = stacked.agg(
         F.count_if(F.col("_after") == 0).cast("bigint").alias("before_rows"),
