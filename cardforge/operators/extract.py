@@ -46,13 +46,21 @@ def usable_pages(pages: DataFrame, source: str | None = None) -> DataFrame:
     return pages.filter(ok)
 
 
-def _pick(pages: DataFrame, picker: str, keys: list[str], fields: list[tuple]) -> DataFrame:
+def pick_records(pages: DataFrame, picker, keys: list[str], fields: list[tuple]) -> DataFrame:
+    """Run a per-page picker (body -> list of tuples matching ``fields``)
+    over the pages in Arrow batches; each output row starts with ``keys``.
+    Select and filter pages before calling: the picker is opaque to the
+    optimizer."""
     schema = T.StructType([T.StructField(k, pages.schema[k].dataType, True) for k in keys] +
                           [T.StructField(n, t, True) for n, t in fields])
-    mapper = _fields.arrow_mapper(getattr(_fields, picker), keys, to_arrow_schema(schema))
+    mapper = _fields.arrow_mapper(picker, keys, to_arrow_schema(schema))
     return pages.select(*keys, "body").mapInArrow(mapper, schema)
 
 
+def _pick(pages: DataFrame, picker: str, keys: list[str], fields: list[tuple]) -> DataFrame:
+    return pick_records(pages, getattr(_fields, picker), keys, fields)
+
+
 PAGE_KEYS = ["page_id", "work_key", "fetched_at"]
 
 

@@ -123,3 +123,33 @@ def slice_in_order(
     positioned = with_position(subset, [F.col(group), *_cols(within)], name)
     positioned = positioned.withColumn(name, F.col(name) + F.lit(base).cast("long"))
     return positioned.filter((F.col(name) > offset) & (F.col(name) <= offset + limit))
+
+
+def running_total_before(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    value: str,
+    name: str = "before",
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows of the same
+    group in ``order`` (0 for the first row).
+
+    A group may be larger than one task can sort, so rows are range-sorted
+    by (group, order) across partitions, which splits a hot group, and cut
+    from their lineage with a reliable checkpoint.  Running sums are taken
+    within each (partition, group) piece, and each piece adds the totals of
+    the same group's pieces in earlier partitions, from a table with one row
+    per piece.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = [F.col(g) for g in group]
+    ordered = df.orderBy(*keys, *_cols(order)).checkpoint(eager=True)
+    tagged = ordered.withColumn("_pid", F.spark_partition_id())
+    piece = Window.partitionBy("_pid", *group).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    tagged = tagged.withColumn("_local", F.coalesce(F.sum(value).over(piece), F.lit(0)))
+    totals = tagged.groupBy("_pid", *group).agg(F.sum(value).alias("_piece"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *group, F.coalesce(F.sum("_piece").over(earlier), F.lit(0)).alias("_carry"))
+    joined = tagged.join(offsets, ["_pid", *group])
+    return joined.withColumn(name, F.col("_carry") + F.col("_local")).drop("_pid", "_local", "_carry")

@@ -96,6 +96,7 @@ class Sources:
     articles: DataFrame | None = None
     population: DataFrame | None = None  # population_stats output
     sold: DataFrame | None = None  # sold_price_stats output
+    extra: list[DataFrame] | None = None  # user-defined sources, adapted to the common layout
 
 
 def _pad(df: DataFrame, fields) -> DataFrame:
@@ -108,6 +109,12 @@ def _pad(df: DataFrame, fields) -> DataFrame:
 
 IDENTITY = ["card_name", "set_name", "card_number"]
 ORDER = ["_seg", "_seq", "card_key"]
+STATS_SEGMENT = 1_000_000  # unmatched statistics come after every card source
+
+
+def cards_extra_fields(cards: DataFrame) -> list[tuple]:
+    """Image columns a gallery or article base already carries."""
+    return [(c, schemas.S) for c in ("pokellector_image", "pkmncards_image", "pkmncards_url") if c in cards.columns]
 
 
 def first_per_identity(df: DataFrame, order) -> DataFrame:
@@ -119,8 +126,9 @@ def first_per_identity(df: DataFrame, order) -> DataFrame:
 
 def merged_cards(src: Sources) -> DataFrame:
     """The merged card table before positions: MERGED_FIELDS + card_key and
-    the order helpers _seg (1 base, 2 appended market, 3 unmatched
-    statistics) and _seq (row_seq; null for statistics rows).
+    the order helpers _seg (1 base, 2 appended market, 3 and up user-defined
+    sources, then unmatched statistics) and _seq (row_seq; null for
+    statistics rows).
 
     The card key is a function of the raw identity (name, set, number), so
     keeping the first row per identity commutes with every by-key step.  It
@@ -160,6 +168,12 @@ def merged_cards(src: Sources) -> DataFrame:
     else:
         raise ValueError("no base source: catalog, market, gallery and articles are all absent")
 
+    # User-defined sources follow the market, each adding cards whose key no
+    # earlier source has.
+    for rank, extra in enumerate(src.extra or [], start=3):
+        extra_keyed = with_key(extra)
+        fresh = new_keys_only(extra_keyed, cards).withColumns({"_seg": F.lit(rank), "_seq": F.col("row_seq")})
+        cards = cards.unionByName(_pad(fresh, base_fields + [f for f in cards_extra_fields(cards)]))
     cards = first_per_identity(cards, [F.struct("_seg", "_seq")])
     g = with_key(gallery) if gallery is not None else None
     a = with_key(articles) if articles is not None else None
@@ -174,7 +188,7 @@ def merged_cards(src: Sources) -> DataFrame:
         is_card = F.col("_card").isNotNull()
         cards = cards.withColumns({
             **{c: F.when(is_card, F.col(c)).otherwise(F.col(f"_st_{c}")) for c in IDENTITY},
-            "_seg": F.when(is_card, F.col("_seg")).otherwise(F.lit(3)),
+            "_seg": F.when(is_card, F.col("_seg")).otherwise(F.lit(STATS_SEGMENT)),
         })
     return _pad(cards, schemas.MERGED_FIELDS)
 

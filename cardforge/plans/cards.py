@@ -32,10 +32,13 @@ def load_sources(
     tables_dir: str,
     market_filter: Callable[[DataFrame], DataFrame] | None = None,
     market: DataFrame | None = None,
+    extra: list[DataFrame] | None = None,
 ) -> Sources:
     """Read the sources that are present, cleaned as raw tables, and the two
     statistics tables derived from population rows, sold listings and the
-    search work list.  ``market`` replaces the stored market table."""
+    search work list.  ``market`` replaces the stored market table;
+    ``extra`` adds user-defined sources already adapted to the common card
+    layout (see ``operators.custom``)."""
     names = ["catalog_cards", "market_rows", "gallery_cards", "article_cards",
              "search_queue", "grade_rows", "sold_listings"]
     frames: dict[str, DataFrame] = {}
@@ -58,7 +61,7 @@ def load_sources(
     sold = sold_operator(listings, queue) if listings is not None and queue is not None else None
     return Sources(
         catalog=raw["catalog_cards"], market=raw["market_rows"], gallery=raw["gallery_cards"],
-        articles=raw["article_cards"], population=pop, sold=sold,
+        articles=raw["article_cards"], population=pop, sold=sold, extra=extra,
     )
 
 

@@ -5,12 +5,13 @@ Each public function takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardforge import schemas
 from cardforge.operators import extract as X
 from cardforge.operators import progress as P
+from cardforge.operators.ordering import running_total_before
 from cardforge.session import fresh_workspace
 from cardforge.sources.store import TableStore
 from cardforge.sources.tables import read_table, table_path
@@ -144,7 +145,8 @@ def outcome_totals(labels: DataFrame, runs: DataFrame) -> DataFrame:
 def budget_cutoff(spark: SparkSession, tables_dir: str, budget: int = DAILY_BUDGET) -> DataFrame:
     """Admit runs of each UTC day in order until their records reach the
     budget; the run that crosses it is still admitted."""
-    runs = read_table(spark, tables_dir, "run_log").withColumn("day", F.to_date("started_at"))
-    earlier = Window.partitionBy("day").orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("record_count").over(earlier), F.lit(0))
-    return runs.select("run_id", "day", (before < budget).alias("admitted"))
+    runs = read_table(spark, tables_dir, "run_log").select(
+        "run_id", "started_at", F.coalesce("record_count", F.lit(0)).alias("record_count"),
+        F.to_date("started_at").alias("day"))
+    summed = running_total_before(runs, ["day"], ["started_at", "run_id"], "record_count")
+    return summed.select("run_id", "day", (F.col("before") < budget).alias("admitted"))

@@ -128,3 +128,26 @@ def test_csv_round_trip(spark):
     assert cols == ["a", "b", "c"]
     back = sorted((tuple(r) for r in read_csv(spark, path, cols).collect()), key=str)
     assert back == sorted([("a,b", 'say "hi"', "line\nbreak"), (None, None, "é"), ("plain", "x", "y")], key=str)
+
+
+def test_running_total_splits_a_hot_group(spark):
+    from cardforge.operators.ordering import running_total_before
+
+    # One group holds most rows; totals must still run across partitions.
+    df = spark.range(0, 3000).select(F.when(F.col("id") < 2500, "hot").otherwise(F.concat(F.lit("g"), (F.col("id") % 5).cast("string"))).alias("g"),
+                                     F.col("id").alias("o"), (F.col("id") % 3).alias("v"))
+    got = {r["o"]: r["before"] for r in running_total_before(df.repartition(7), ["g"], ["o"], "v").collect()}
+    import collections
+    acc = collections.defaultdict(int)
+    for r in sorted(df.collect(), key=lambda r: r["o"]):
+        assert got[r["o"]] == acc[r["g"]]
+        acc[r["g"]] += r["v"]
+
+
+def test_budget_admits_until_crossing(spark):
+    from cardforge.operators.ordering import running_total_before
+
+    rows = [(i, T0 + dt.timedelta(minutes=i), n) for i, n in enumerate([30, 0, 40, 10])]
+    df = spark.createDataFrame(rows, "run_id long, started_at timestamp, record_count long").withColumn("day", F.to_date("started_at"))
+    got = running_total_before(df, ["day"], ["started_at", "run_id"], "record_count").orderBy("run_id")
+    assert [r["before"] < 50 for r in got.collect()] == [True, True, True, False]
