@@ -21,6 +21,28 @@ MISSING_TOKENS = [
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+_TOKEN_LIST = ", ".join(sql_literal(t) for t in MISSING_TOKENS)
+
+
+def null_tokens_sql(expr: str) -> str:
+    """SQL form of ``null_tokens`` (one expression for the whole rule)."""
+    return f"CASE WHEN {expr} IN ({_TOKEN_LIST}) THEN NULL ELSE {expr} END"
+
+
+def canonical_number_sql(expr: str) -> str:
+    """SQL form of ``canonical_number``."""
+    return f"CASE WHEN {expr} RLIKE '^[0-9]+$' THEN regexp_replace({expr}, '^0+(?=[0-9])', '') ELSE {expr} END"
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -2,41 +2,40 @@
 
 Every source can serve as the base of the merge, so each has a mapping to
 the same 23 columns; the market keeps five price and variant columns of its
-own, and the image sources keep their image columns.
+own, and the image sources keep their image columns.  Each adapter is one
+SQL projection.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cardforge import schemas
+from cardforge.functions.cleaning import quoted, sql_literal
 
 POKEMON = "Pokémon"  # supertype given to sources that carry none
 
 
-def _null(dtype) -> Column:
-    return F.lit(None).cast(dtype)
+def _layout(df: DataFrame, values: dict[str, str], fields, keep) -> DataFrame:
+    """Project ``fields`` in order from SQL ``values`` (typed null where a
+    field has none), plus the ``keep`` columns that exist."""
+    cols = [f"CAST({values.get(n, 'NULL')} AS {t.simpleString()}) AS {quoted(n)}" for n, t in fields]
+    return df.selectExpr(*cols, *[quoted(c) for c in keep if c in df.columns])
 
 
-def _layout(values: dict[str, Column], fields) -> list[Column]:
-    return [values.get(n, _null(t)).cast(t).alias(n) for n, t in fields]
-
-
-def _keep(df: DataFrame, names: list[str]) -> list[Column]:
-    return [F.col(c) for c in names if c in df.columns]
+def _same(names) -> dict[str, str]:
+    return {n: quoted(n) for n in names}
 
 
 def adapt_catalog(df: DataFrame, keep: list[str] = ("row_seq",)) -> DataFrame:
     """Rename catalog cards into the common layout; tcgplayer_url is dropped."""
-    v = {n: F.col(n) for n in schemas.COMMON_COLUMNS if n in df.columns}
+    v = _same(n for n in schemas.COMMON_COLUMNS if n in df.columns)
     v.update({
-        "card_id": F.col("id"), "card_name": F.col("name"), "set_code": F.col("set_id"),
-        "card_number": F.col("number"), "series": F.col("set_series"),
-        "release_date": F.col("set_release_date"), "evolves_from": F.col("evolvesFrom"),
-        "national_dex": F.col("nationalPokedexNumbers"),
+        "card_id": "id", "card_name": "name", "set_code": "set_id", "card_number": "number",
+        "series": "set_series", "release_date": "set_release_date", "evolves_from": "evolvesFrom",
+        "national_dex": "nationalPokedexNumbers",
     })
-    return df.select(*_layout(v, schemas.COMMON_FIELDS), *_keep(df, list(keep)))
+    return _layout(df, v, schemas.COMMON_FIELDS, keep)
 
 
 def adapt_market(df: DataFrame, keep: list[str] = ("row_seq",), distinct_rows: bool = True) -> DataFrame:
@@ -48,44 +47,36 @@ def adapt_market(df: DataFrame, keep: list[str] = ("row_seq",), distinct_rows: b
     if distinct_rows and "row_seq" in df.columns:
         df = df.dropDuplicates(["row_seq"])
     v = {
-        "card_id": F.col("pricecharting_id"), "data_source": F.col("data_source"),
-        "card_name": F.col("card_name"), "set_name": F.col("set_name"),
-        "set_code": F.col("set_slug"), "card_number": F.col("card_number"),
-        "supertype": F.lit(POKEMON),
-        "tcgplayer_price_mid": F.col("price_ungraded"),
-        "tcgplayer_price_high": F.col("price_graded"),
-        "tcgplayer_price_market": F.col("price_ungraded"),
-        "pc_price_ungraded": F.col("price_ungraded"), "pc_price_graded": F.col("price_graded"),
-        "pc_price_complete": F.col("price_sealed"),
-        "pc_first_edition": F.col("is_first_edition"), "pc_shadowless": F.col("is_shadowless"),
+        "card_id": "pricecharting_id", "data_source": "data_source", "card_name": "card_name",
+        "set_name": "set_name", "set_code": "set_slug", "card_number": "card_number",
+        "supertype": sql_literal(POKEMON),
+        "tcgplayer_price_mid": "price_ungraded", "tcgplayer_price_high": "price_graded",
+        "tcgplayer_price_market": "price_ungraded",
+        "pc_price_ungraded": "price_ungraded", "pc_price_graded": "price_graded",
+        "pc_price_complete": "price_sealed", "pc_first_edition": "is_first_edition",
+        "pc_shadowless": "is_shadowless",
     }
-    fields = schemas.COMMON_FIELDS + schemas.MARKET_EXTRA_FIELDS
-    return df.select(*_layout(v, fields), *_keep(df, list(keep)))
+    return _layout(df, v, schemas.COMMON_FIELDS + schemas.MARKET_EXTRA_FIELDS, keep)
 
 
 def adapt_gallery(df: DataFrame, keep: list[str] = ("row_seq",)) -> DataFrame:
     """Gallery records as a base source: the image fills both sizes."""
     v = {
-        "card_id": F.col("card_id"), "data_source": F.col("data_source"),
-        "card_name": F.col("card_name"), "set_name": F.col("set_name"),
-        "set_code": F.col("set_slug"), "card_number": F.col("card_number"),
-        "supertype": F.lit(POKEMON),
-        "image_small": F.col("image_url"), "image_large": F.col("image_url"),
-        "pokellector_image": F.col("image_url"),
+        "card_id": "card_id", "data_source": "data_source", "card_name": "card_name",
+        "set_name": "set_name", "set_code": "set_slug", "card_number": "card_number",
+        "supertype": sql_literal(POKEMON), "image_small": "image_url", "image_large": "image_url",
+        "pokellector_image": "image_url",
     }
-    fields = schemas.COMMON_FIELDS + [("pokellector_image", schemas.S)]
-    return df.select(*_layout(v, fields), *_keep(df, list(keep)))
+    return _layout(df, v, schemas.COMMON_FIELDS + [("pokellector_image", schemas.S)], keep)
 
 
 def adapt_articles(df: DataFrame, keep: list[str] = ("row_seq",)) -> DataFrame:
     """Article records as a base source, with their image and page link."""
     v = {
-        "card_id": F.col("card_id"), "data_source": F.col("data_source"),
-        "card_name": F.col("card_name"), "set_name": F.col("set_name"),
-        "set_code": F.col("set_code"), "card_number": F.col("card_number"),
-        "supertype": F.lit(POKEMON),
-        "image_small": F.col("image_url"), "image_large": F.col("image_url"),
-        "pkmncards_image": F.col("image_url"), "pkmncards_url": F.col("card_url"),
+        "card_id": "card_id", "data_source": "data_source", "card_name": "card_name",
+        "set_name": "set_name", "set_code": "set_code", "card_number": "card_number",
+        "supertype": sql_literal(POKEMON), "image_small": "image_url", "image_large": "image_url",
+        "pkmncards_image": "image_url", "pkmncards_url": "card_url",
     }
     fields = schemas.COMMON_FIELDS + [("pkmncards_image", schemas.S), ("pkmncards_url", schemas.S)]
-    return df.select(*_layout(v, fields), *_keep(df, list(keep)))
+    return _layout(df, v, fields, keep)

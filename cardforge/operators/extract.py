@@ -22,6 +22,7 @@ from cardforge import schemas, sites
 from cardforge.functions import cleaning as C
 from cardforge.functions import html as _html
 from cardforge.functions import page_fields as _fields
+from cardforge.sources.tables import spread
 
 # Executors need the page helpers whatever their working directory; shipping
 # them by value inside the task closure avoids depending on an install.
@@ -54,7 +55,7 @@ def pick_records(pages: DataFrame, picker, keys: list[str], fields: list[tuple])
     schema = T.StructType([T.StructField(k, pages.schema[k].dataType, True) for k in keys] +
                           [T.StructField(n, t, True) for n, t in fields])
     mapper = _fields.arrow_mapper(picker, keys, to_arrow_schema(schema))
-    return pages.select(*keys, "body").mapInArrow(mapper, schema)
+    return spread(pages.select(*keys, "body"), [keys[0]]).mapInArrow(mapper, schema)
 
 
 def _pick(pages: DataFrame, picker: str, keys: list[str], fields: list[tuple]) -> DataFrame:

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardforge.functions.cleaning import quoted
 from cardforge.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -42,10 +43,17 @@ def first_per_group(
     comes first (or last) in ``order``.  Returns ``keys`` + ``columns``."""
     keys = list(keys)
     columns = [c for c in (columns or df.columns) if c not in keys]
-    ordering = F.struct(*_cols(order))
-    pick = F.max_by if last else F.min_by
-    agg = df.groupBy(*keys).agg(pick(F.struct(*[F.col(c) for c in columns]), ordering).alias("_pick"))
-    return agg.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in columns])
+    pick = "max_by" if last else "min_by"
+    if all(isinstance(o, str) for o in order):
+        # One SQL expression instead of a call per column.
+        values = ", ".join(quoted(c) for c in columns)
+        ordering = ", ".join(quoted(o) for o in order)
+        agg = df.groupBy(*keys).agg(F.expr(f"{pick}(struct({values}), struct({ordering}))").alias("_pick"))
+    else:
+        ordering = F.struct(*_cols(order))
+        fn = F.max_by if last else F.min_by
+        agg = df.groupBy(*keys).agg(fn(F.struct(*[F.col(c) for c in columns]), ordering).alias("_pick"))
+    return agg.selectExpr(*[quoted(k) for k in keys], *[f"_pick.{quoted(c)} AS {quoted(c)}" for c in columns])
 
 
 def top_n_per_group(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardforge import schemas
-from cardforge.functions.cleaning import card_key
+from cardforge.functions.cleaning import card_key, quoted
 from cardforge.operators import adapters
 from cardforge.operators.ordering import first_per_group, with_position
 from cardforge.operators.stats import combined_stats
@@ -101,10 +101,11 @@ class Sources:
 
 def _pad(df: DataFrame, fields) -> DataFrame:
     """Select ``fields`` in order, typed nulls for absent columns, keeping
-    helper columns (card_key, _seg, _seq)."""
-    cols = [(F.col(n) if n in df.columns else F.lit(None)).cast(t).alias(n) for n, t in fields]
-    helpers = [c for c in ("card_key", "_seg", "_seq") if c in df.columns]
-    return df.select(*cols, *helpers)
+    helper columns (card_key, _seg, _seq); one SQL projection."""
+    cols = [f"CAST({quoted(n) if n in df.columns else 'NULL'} AS {t.simpleString()}) AS {quoted(n)}"
+            for n, t in fields]
+    helpers = [quoted(c) for c in ("card_key", "_seg", "_seq") if c in df.columns]
+    return df.selectExpr(*cols, *helpers)
 
 
 IDENTITY = ["card_name", "set_name", "card_number"]
@@ -174,7 +175,7 @@ def merged_cards(src: Sources) -> DataFrame:
         extra_keyed = with_key(extra)
         fresh = new_keys_only(extra_keyed, cards).withColumns({"_seg": F.lit(rank), "_seq": F.col("row_seq")})
         cards = cards.unionByName(_pad(fresh, base_fields + [f for f in cards_extra_fields(cards)]))
-    cards = first_per_identity(cards, [F.struct("_seg", "_seq")])
+    cards = first_per_identity(cards, ["_seg", "_seq"])
     g = with_key(gallery) if gallery is not None else None
     a = with_key(articles) if articles is not None else None
     for right in first_images(g, a).values():

@@ -28,19 +28,17 @@ def grade_totals(rows: DataFrame, cells: str = "cells") -> DataFrame:
     ``grade_10`` .. ``grade_7`` (0 when not counted), ``n_grades`` and the
     ``grades`` map.
     """
-    indexed = F.transform(
-        F.coalesce(F.col(cells), F.array().cast("array<string>")),
-        lambda x, i: F.struct((i + 1).alias("grade"), F.regexp_replace(x, ",", "").alias("v")),
-    )
-    counted = F.filter(indexed, lambda s: s["v"].rlike(r"^[0-9]+$") & s["v"].try_cast("bigint").isNotNull())
-    entries = F.transform(counted, lambda s: F.struct(s["grade"].alias("k"), s["v"].cast("bigint").alias("n")))
-    out = rows.withColumn("_grades", F.map_from_entries(entries))
-    out = out.withColumn(
-        "total", F.aggregate(F.map_values("_grades"), F.lit(0).cast("bigint"), lambda acc, n: acc + n)
-    )
-    for g in (10, 9, 8, 7):
-        out = out.withColumn(f"grade_{g}", F.coalesce(F.try_element_at("_grades", F.lit(g)), F.lit(0).cast("bigint")))
-    out = out.withColumn("n_grades", F.size("_grades").cast("int"))
+    # Cell i (1-based) counts as grade i when it is digits once commas go.
+    counted = (f"filter(transform(coalesce({cells}, array()), (x, i) -> "
+               f"named_struct('k', i + 1, 'v', regexp_replace(x, ',', ''))), "
+               f"s -> s.v RLIKE '^[0-9]+$' AND try_cast(s.v AS BIGINT) IS NOT NULL)")
+    grades = f"map_from_entries(transform({counted}, s -> named_struct('k', s.k, 'n', CAST(s.v AS BIGINT))))"
+    out = rows.withColumn("_grades", F.expr(grades))
+    out = out.withColumns({
+        "total": F.expr("aggregate(map_values(_grades), CAST(0 AS BIGINT), (acc, n) -> acc + n)"),
+        **{f"grade_{g}": F.expr(f"coalesce(try_element_at(_grades, {g}), CAST(0 AS BIGINT))") for g in (10, 9, 8, 7)},
+        "n_grades": F.expr("CAST(size(_grades) AS INT)"),
+    })
     return out.withColumnRenamed("_grades", "grades")
 
 

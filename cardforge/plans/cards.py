@@ -17,7 +17,7 @@ from cardforge.operators.reconcile import Sources, merge_sources as merge_operat
 from cardforge.operators.reconcile import merged_cards as merge_unpositioned
 from cardforge.operators.stats import population_stats as population_operator
 from cardforge.operators.stats import sold_price_stats as sold_operator
-from cardforge.sources.tables import clean_raw, nonempty_tables, read_optional
+from cardforge.sources.tables import clean_raw, nonempty_tables, read_optional, spread
 
 AS_OF = star.DEFAULT_AS_OF
 GROWTH_CUTOFF = dt.datetime(2026, 7, 1)
@@ -53,7 +53,7 @@ def load_sources(
         if name == "market_rows" and df is not None and (market is not None or market_filter is not None):
             df = market_filter(df) if market_filter is not None else df
             df = _present(df)
-        raw[name] = clean_raw(df, name) if df is not None else None
+        raw[name] = clean_raw(spread(df, ["row_seq"]) if name == "market_rows" else df, name) if df is not None else None
     queue = frames["search_queue"] if "search_queue" in present else None
     grades = frames["grade_rows"] if "grade_rows" in present else None
     listings = frames["sold_listings"] if "sold_listings" in present else None

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardforge import schemas
-from cardforge.functions.cleaning import canonical_number, null_tokens
+from cardforge.functions.cleaning import canonical_number_sql, null_tokens_sql, quoted
 from cardforge.sources import fs
 
 
@@ -29,6 +29,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, by: list[str]) -> DataFrame:
+    """Spread rows over the cores when a scan yields fewer partitions than
+    the session can run at once (a table stored as one small file or row
+    group).  Rows are hash-partitioned on ``by``, a key with many distinct
+    values, which needs no sort (round-robin would sort each task to stay
+    deterministic on retry).  Large tables already scan in many partitions
+    and pass through unchanged; the check itself only plans the scan."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *by)
+    return df
+
+
 def read_optional(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """Read a table, or None when it is missing."""
     if not table_exists(spark, folder, name):
@@ -42,20 +55,23 @@ def clean_raw(df: DataFrame, table: str) -> DataFrame:
     Columns are taken by name in the declared layout (plus ``row_seq`` when
     present).  String cells equal to a missing-value token become null, and
     all-digit card numbers lose their leading zeros.  Doubles and booleans
-    pass through.  Rows are kept as they are, repeats included.
+    pass through.  Rows are kept as they are, repeats included.  The layout
+    is one SQL projection, so building it costs one call however wide the
+    table is.
     """
     fields = schemas.RAW_TABLE_FIELDS[table]
     number_col = schemas.CARD_NUMBER_COLUMN.get(table)
     exprs = []
     for name, dtype in fields:
-        c = F.col(name).cast(dtype) if name in df.columns else F.lit(None).cast(dtype)
+        sql_type = dtype.simpleString()
+        src = f"CAST({quoted(name)} AS {sql_type})" if name in df.columns else f"CAST(NULL AS {sql_type})"
         if dtype == schemas.S:
-            c = null_tokens(c)
+            src = null_tokens_sql(src)
             if name == number_col:
-                c = canonical_number(c)
-        exprs.append(c.alias(name))
-    extras = [c for c in ("row_seq",) if c in df.columns]
-    return df.select(*exprs, *[F.col(c) for c in extras])
+                src = canonical_number_sql(f"({src})")
+        exprs.append(f"{src} AS {quoted(name)}")
+    extras = [quoted(c) for c in ("row_seq",) if c in df.columns]
+    return df.selectExpr(*exprs, *extras)
 
 
 def nonempty_tables(spark: SparkSession, folder: str, names: list[str],
