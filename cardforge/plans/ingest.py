@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cardforge import schemas
 from cardforge.operators import extract as X
 from cardforge.operators import progress as P
-from cardforge.operators import star
+from cardforge.operators import reports, star
 from cardforge.operators.ordering import with_position
 from cardforge.operators.stats import grade_totals
 from cardforge.operators.upsert import upsert
@@ -299,9 +299,11 @@ def normalize_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the feature table and return it as written."""
+    """Write the feature table and its quality report (rows, mean
+    completeness, priced rows); return the feature table as written."""
     store = TableStore(spark, fresh_workspace(spark, "features"))
     store.write_snapshot("features", card_jobs.feature_table(spark, tables_dir))
+    store.write_snapshot("feature_quality", reports.feature_quality(store.read("features")))
     return store.read("features")
 
 
@@ -324,10 +326,24 @@ def run_full_refresh(spark: SparkSession, tables_dir: str, skip_ingest: bool = F
     write_star_tables(store, merged)
     features = star.features_from_star(store.read("card_master"), store.read("card_attributes"),
                                        store.read("card_pricing"), card_jobs.AS_OF)
+    previous = store.read("features")
     store.write_snapshot("features", features)
+    current = store.read("features")
+    store.write_snapshot("feature_quality", reports.feature_quality(current))
+    store.write_snapshot("growth", growth(previous, current))
     if runs:
         record_runs(store, runs)
-    return store.read("features")
+    return current
+
+
+def growth(previous: DataFrame | None, current: DataFrame) -> DataFrame:
+    """Feature rows before and after a run and the difference (one row)."""
+    before = previous.select(F.lit(0).alias("_after")) if previous is not None else None
+    now = current.select(F.lit(1).alias("_after"))
+    stacked = now if before is None else before.unionByName(now)
+    agg = stacked.agg(F.count_if(F.col("_after") == 0).cast("bigint").alias("before_rows"),
+                      F.count_if(F.col("_after") == 1).cast("bigint").alias("after_rows"))
+    return agg.withColumn("added", F.col("after_rows") - F.col("before_rows"))
 
 
 def record_runs(store: TableStore, runs: list[tuple]) -> None:

@@ -36,6 +36,8 @@ def spread(df: DataFrame, by: list[str]) -> DataFrame:
     values, which needs no sort (round-robin would sort each task to stay
     deterministic on retry).  Large tables already scan in many partitions
     and pass through unchanged; the check itself only plans the scan."""
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target, *by)
