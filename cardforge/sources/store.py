@@ -64,14 +64,19 @@ class TableStore:
             return self.spark.read.parquet(seed)
         return None
 
-    def write_snapshot(self, table: str, df: DataFrame) -> int:
+    def write_snapshot(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and return its number.
 
         The new folder never equals one that exists, complete or not, so a
-        plan that reads the current version can safely produce the next."""
+        plan that reads the current version can safely produce the next.
+        ``partition_by`` lays the version out in folders by those columns,
+        so readers filtering on them skip the other folders."""
         versions = self._versions(table)
         nxt = (versions[-1][0] + 1) if versions else 1
-        df.write.mode("errorifexists").parquet(self.version_path(table, nxt))
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.version_path(table, nxt))
         return nxt
 
     # -- append-only logs -------------------------------------------------
@@ -83,8 +88,14 @@ class TableStore:
             parts.append(self.spark.read.parquet(seed))
         paths = [self.version_path(table, n) for n, done in self._versions(table) if done]
         if paths:
-            parts.append(self.spark.read.schema(schema).parquet(*paths) if schema is not None
-                         else self.spark.read.parquet(*paths))
+            # The table folder as base path: segments laid out by a column
+            # read back with it, and the version folder becomes a column "v"
+            # that is dropped.
+            seg = self.spark.read.option("basePath", self._table_dir(table)).parquet(*paths).drop("v")
+            if schema is not None:
+                seg = seg.select(*[(F.col(f.name) if f.name in seg.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                                   for f in schema.fields])
+            parts.append(seg)
         if not parts:
             return None
         out = parts[0]
@@ -92,6 +103,6 @@ class TableStore:
             out = out.unionByName(p.select(*[F.col(c).cast(t) for c, t in out.dtypes]), allowMissingColumns=True)
         return out
 
-    def append_log(self, table: str, df: DataFrame) -> int:
+    def append_log(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Append ``df`` as a new complete segment."""
-        return self.write_snapshot(table, df)
+        return self.write_snapshot(table, df, partition_by)
