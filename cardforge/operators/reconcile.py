@@ -125,7 +125,7 @@ def first_per_identity(df: DataFrame, order) -> DataFrame:
     return first_per_group(df, IDENTITY, order, rest).select(*df.columns)
 
 
-def merged_cards(src: Sources) -> DataFrame:
+def merged_cards(src: Sources, images: bool = True) -> DataFrame:
     """The merged card table before positions: MERGED_FIELDS + card_key and
     the order helpers _seg (1 base, 2 appended market, 3 and up user-defined
     sources, then unmatched statistics) and _seq (row_seq; null for
@@ -176,8 +176,10 @@ def merged_cards(src: Sources) -> DataFrame:
         fresh = new_keys_only(extra_keyed, cards).withColumns({"_seg": F.lit(rank), "_seq": F.col("row_seq")})
         cards = cards.unionByName(_pad(fresh, base_fields + [f for f in cards_extra_fields(cards)]))
     cards = first_per_identity(cards, ["_seg", "_seq"])
-    g = with_key(gallery) if gallery is not None else None
-    a = with_key(articles) if articles is not None else None
+    # Image columns feed no star table or feature, so callers that only
+    # need those skip the two image joins.
+    g = with_key(gallery) if gallery is not None and images else None
+    a = with_key(articles) if articles is not None and images else None
     for right in first_images(g, a).values():
         cards = cards.join(right, "card_key", "left")
 
@@ -194,7 +196,9 @@ def merged_cards(src: Sources) -> DataFrame:
     return _pad(cards, schemas.MERGED_FIELDS)
 
 
-def merge_sources(src: Sources) -> DataFrame:
-    """The merged card table with ``ord``, its 1-based position."""
-    positioned = with_position(merged_cards(src), ORDER, "ord")
+def merge_sources(src: Sources, images: bool = True) -> DataFrame:
+    """The merged card table with ``ord``, its 1-based position.  With
+    ``images`` false the image columns stay null (star tables and features
+    do not use them)."""
+    positioned = with_position(merged_cards(src, images), ORDER, "ord")
     return positioned.select(*MERGED_COLUMNS, "card_key", "ord")

@@ -65,8 +65,8 @@ def load_sources(
     )
 
 
-def merged_table(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return merge_operator(load_sources(spark, tables_dir, **kw))
+def merged_table(spark: SparkSession, tables_dir: str, images: bool = True, **kw) -> DataFrame:
+    return merge_operator(load_sources(spark, tables_dir, **kw), images)
 
 
 def merge_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,22 +77,22 @@ def merge_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 13 card identity columns of each merged row."""
-    return star.card_master(merged_table(spark, tables_dir))
+    return star.card_master(merged_table(spark, tables_dir, images=False))
 
 
 def card_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 13 card attribute columns of each merged row."""
-    return star.card_attributes(merged_table(spark, tables_dir))
+    return star.card_attributes(merged_table(spark, tables_dir, images=False))
 
 
 def card_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 18 pricing columns of each merged row."""
-    return star.card_pricing(merged_table(spark, tables_dir))
+    return star.card_pricing(merged_table(spark, tables_dir, images=False))
 
 
 def market_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best available market price per merged row, by column and by row."""
-    merged = merged_table(spark, tables_dir)
+    merged = merged_table(spark, tables_dir, images=False)
     return merged.select(
         "ord", star.market_price_column(merged).alias("market_price"),
         star.market_price_row(merged).alias("market_price_row"),
@@ -101,18 +101,18 @@ def market_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def days_since_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card age in whole days from release to a fixed as-of date."""
-    merged = merged_table(spark, tables_dir)
+    merged = merged_table(spark, tables_dir, images=False)
     return merged.select("ord", "release_date", star.days_since(F.col("release_date"), AS_OF).alias("days_since_release"))
 
 
 def feature_table(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return star.features_from_merged(merged_table(spark, tables_dir, **kw), AS_OF)
+    return star.features_from_merged(merged_table(spark, tables_dir, images=False, **kw), AS_OF)
 
 
 def feature_rows(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     """The feature rows without their positions, for aggregate reports:
     no sort and no numbering pass are needed when order does not matter."""
-    merged = merge_unpositioned(load_sources(spark, tables_dir, **kw))
+    merged = merge_unpositioned(load_sources(spark, tables_dir, **kw), images=False)
     return star.features_from_merged(merged.withColumn("ord", F.lit(None).cast("long")), AS_OF)
 
 

@@ -294,7 +294,7 @@ def normalize_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the present sources and write the three star tables; returns
     card_master as written."""
     store = TableStore(spark, fresh_workspace(spark, "normalize"))
-    write_star_tables(store, card_jobs.merged_table(spark, tables_dir))
+    write_star_tables(store, card_jobs.merged_table(spark, tables_dir, images=False))
     return store.read("card_master")
 
 
@@ -322,7 +322,7 @@ def run_full_refresh(spark: SparkSession, tables_dir: str, skip_ingest: bool = F
         except Exception as exc:  # a failing source is recorded and the run goes on
             runs.append(("market", started, False, 0, type(exc).__name__, str(exc)[:500]))
     market = store.read("market")
-    merged = card_jobs.merged_table(spark, tables_dir, market=market)
+    merged = card_jobs.merged_table(spark, tables_dir, images=False, market=market)
     write_star_tables(store, merged)
     features = star.features_from_star(store.read("card_master"), store.read("card_attributes"),
                                        store.read("card_pricing"), card_jobs.AS_OF)
@@ -388,7 +388,7 @@ def resume_run(spark: SparkSession, tables_dir: str, budget: int = RESUME_BUDGET
     events = [{"source": s, "kind": "set_offset", "offset_value": new, "event_time": _now()} for s, _, _, new in admitted]
     if events:
         store.append_log("crawl_events", P.new_events(spark, events, log))
-    merged = card_jobs.merged_table(spark, tables_dir, market=store.read("market"))
+    merged = card_jobs.merged_table(spark, tables_dir, images=False, market=store.read("market"))
     write_star_tables(store, merged)
     store.write_snapshot("features", star.features_from_star(
         store.read("card_master"), store.read("card_attributes"), store.read("card_pricing"), card_jobs.AS_OF))
