@@ -49,6 +49,15 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def number_after(rows: DataFrame, order: list, stored: DataFrame | None) -> DataFrame:
+    """Give new rows ``row_seq`` values after the stored table's, in
+    ``order``, so later upserts can rank stored rows by row_seq."""
+    top = stored.agg(F.max("row_seq")).first()[0] if stored is not None and "row_seq" in stored.columns else None
+    base = 0 if top is None else top + 1
+    positioned = with_position(rows, order, "_n")
+    return positioned.withColumn("row_seq", (F.col("_n") - 1 + base).cast("bigint")).drop("_n")
+
+
 def _state(store: TableStore, source: str):
     log = store.read_log("crawl_events", schemas.CRAWL_EVENT_SCHEMA)
     if log is None:
@@ -146,9 +155,13 @@ def ingest_catalog_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten landed catalog pages from the last recorded page on, skip ids
     already seen, upsert into the catalog table and record progress."""
     store = seeded_store(spark, tables_dir, "ingest-catalog")
+    return ingest_catalog_into(store, read_table(spark, tables_dir, "landed_pages"))
+
+
+def ingest_catalog_into(store: TableStore, pages: DataFrame) -> DataFrame:
+    """The catalog ingestion against a store; returns the catalog table."""
     log, row = _state(store, "catalog")
     start = max(1, int(row["last_page"]) if row is not None else 0)
-    pages = read_table(spark, tables_dir, "landed_pages")
     flat = X.flatten_catalog(X.catalog_cards_json(pages)).withColumn("page_no", F.col("work_key").cast("bigint"))
     flat = flat.filter(F.col("page_no") >= start)
     seen = P.seen_ids(log, "catalog").select(F.col("seen_id").alias("id")) if log is not None else None
@@ -158,13 +171,14 @@ def ingest_catalog_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = schemas.CATALOG_COLUMNS
     stored = store.read("catalog")
     stored_rows = stored.select(*cols, "row_seq") if stored is not None else None
-    new_rows = fresh.select(*cols, F.struct("page_no", "fetched_at", "page_id", "pos").alias("_o"))
+    new_rows = number_after(fresh.select(*cols, "page_no", "fetched_at", "page_id", "pos"),
+                            ["page_no", "fetched_at", "page_id", "pos"], stored).select(*cols, "row_seq")
     keyed_new = new_rows.filter(F.col("id").isNotNull())
     keyed_old = stored_rows.filter(F.col("id").isNotNull()) if stored_rows is not None else None
-    table = upsert(keyed_old, keyed_new, "id", cols, ["row_seq"], ["_o"])
-    nulls = new_rows.filter(F.col("id").isNull()).select(*cols)
+    table = upsert(keyed_old, keyed_new, "id", cols + ["row_seq"], ["row_seq"], ["row_seq"])
+    nulls = new_rows.filter(F.col("id").isNull())
     if stored_rows is not None:
-        nulls = stored_rows.filter(F.col("id").isNull()).select(*cols).unionByName(nulls)
+        nulls = stored_rows.filter(F.col("id").isNull()).unionByName(nulls)
     store.write_snapshot("catalog", table.unionByName(nulls))
 
     # One update event per page read: its new records, their ids, its number.
@@ -184,10 +198,11 @@ def ingest_catalog_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- gallery and articles ---------------------------------------------------
 
-def _ingest_sets(spark: SparkSession, tables_dir: str, source: str, table: str, records) -> DataFrame:
-    store = seeded_store(spark, tables_dir, f"ingest-{source}")
+def ingest_sets_into(store: TableStore, pages: DataFrame, source: str, table: str, records) -> DataFrame:
+    """Gallery or article ingestion against a store: pages of sets not yet
+    completed, upserted by card id; sets that gave rows are recorded as
+    completed.  Returns the source's table."""
     log, _ = _state(store, source)
-    pages = read_table(spark, tables_dir, "landed_pages")
     if log is not None:
         done = P.completed_sets(log, source).select("work_key")
         pages = pages.join(done.withColumn("_done", F.lit(True)), "work_key", "left").filter(
@@ -196,8 +211,8 @@ def _ingest_sets(spark: SparkSession, tables_dir: str, source: str, table: str,
     cols = schemas.GALLERY_COLUMNS if source == "gallery" else schemas.ARTICLE_COLUMNS
     stored = store.read(table)
     stored_rows = stored.select(*cols, "row_seq") if stored is not None else None
-    new_rows = recs.select(*cols, F.struct("fetched_at", "page_id", "pos").alias("_o"))
-    store.write_snapshot(table, upsert(stored_rows, new_rows, "card_id", cols, ["row_seq"], ["_o"]))
+    new_rows = number_after(recs, ["fetched_at", "page_id", "pos"], stored).select(*cols, "row_seq")
+    store.write_snapshot(table, upsert(stored_rows, new_rows, "card_id", cols + ["row_seq"], ["row_seq"], ["row_seq"]))
     done_now = recs.groupBy("work_key").agg(F.count(F.lit(1)).alias("records_added"),
                                             F.min("fetched_at").alias("_first"))
     events = done_now.select(F.lit(source).alias("source"), F.lit("update").alias("kind"), "records_added",
@@ -210,14 +225,17 @@ def _ingest_sets(spark: SparkSession, tables_dir: str, source: str, table: str,
 def ingest_gallery_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gallery cards of sets not yet completed, upserted; sets that gave rows
     are recorded as completed."""
-    return _ingest_sets(spark, tables_dir, "gallery", "gallery", X.gallery_records)
+    store = seeded_store(spark, tables_dir, "ingest-gallery")
+    return ingest_sets_into(store, read_table(spark, tables_dir, "landed_pages"), "gallery", "gallery", X.gallery_records)
 
 
 def ingest_article_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article cards of sets not yet completed, upserted; sets that gave rows
     are recorded as completed."""
     card_sets = read_table(spark, tables_dir, "card_sets")
-    return _ingest_sets(spark, tables_dir, "articles", "articles", lambda p: X.article_records(p, card_sets))
+    store = seeded_store(spark, tables_dir, "ingest-articles")
+    return ingest_sets_into(store, read_table(spark, tables_dir, "landed_pages"), "articles", "articles",
+                            lambda p: X.article_records(p, card_sets))
 
 
 # -- population and sold searches -------------------------------------------
@@ -246,9 +264,15 @@ def ingest_population_searches(spark: SparkSession, tables_dir: str) -> DataFram
     rows appended to the population table; every processed search is
     recorded as seen."""
     store = seeded_store(spark, tables_dir, "ingest-population")
-    log, pending = _pending_queries(store, read_table(spark, tables_dir, "search_queue"), "population")
+    return ingest_population_into(store, read_table(spark, tables_dir, "landed_pages"),
+                                  read_table(spark, tables_dir, "search_queue"))
+
+
+def ingest_population_into(store: TableStore, pages: DataFrame, queue: DataFrame) -> DataFrame:
+    """Population ingestion against a store; returns the population table."""
+    log, pending = _pending_queries(store, queue, "population")
     pending = pending.checkpoint(eager=True)
-    rows = X.population_rows(read_table(spark, tables_dir, "landed_pages")).join(
+    rows = X.population_rows(pages).join(
         pending.select("search_query"), "search_query")
     counted = grade_totals(rows).select(
         "search_query", "page_id", "row_pos", "card_name",
@@ -265,9 +289,14 @@ def ingest_sold_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     for searches with no valid sold row), appended as sold prices; every
     processed search is recorded as seen."""
     store = seeded_store(spark, tables_dir, "ingest-sold")
-    log, pending = _pending_queries(store, read_table(spark, tables_dir, "search_queue"), "sold")
+    return ingest_sold_into(store, read_table(spark, tables_dir, "landed_pages"),
+                            read_table(spark, tables_dir, "search_queue"))
+
+
+def ingest_sold_into(store: TableStore, pages: DataFrame, queue: DataFrame) -> DataFrame:
+    """Sold-listing ingestion against a store; returns the sold table."""
+    log, pending = _pending_queries(store, queue, "sold")
     pending = pending.checkpoint(eager=True)
-    pages = read_table(spark, tables_dir, "landed_pages")
     sold = X.sold_listing_rows(pages).join(pending.select("search_query"), "search_query")
     has_sold = sold.select("search_query").distinct()
     est = X.estimate_rows(pages).join(pending.select("search_query"), "search_query") \
