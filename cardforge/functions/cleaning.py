@@ -154,8 +154,3 @@ def card_key(name: str | Column, set_name: str | Column, number: str | Column) -
     num = col(number)
     num_part = F.when(num.isNull(), F.lit("nan")).otherwise(F.regexp_replace(strip(num), r"\.0$", ""))
     return F.concat(F.lower(strip(name)), F.lit("|"), F.lower(strip(set_name)), F.lit("|"), num_part)
-
-
-def round_half_up(c: Column, digits: int = 2) -> Column:
-    """Round half up at a decimal place, as a double."""
-    return F.round(c, digits)

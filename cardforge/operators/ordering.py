@@ -96,11 +96,6 @@ def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "ord
     return out.drop("_mid", "_pid", "_local")
 
 
-def dense_position(df: DataFrame, order: Sequence[str | Column], name: str = "pos") -> DataFrame:
-    """Alias of ``with_position`` for record-level slicing."""
-    return with_position(df, order, name)
-
-
 def slice_in_order(
     df: DataFrame,
     group: str,

@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 
 from cardforge import schemas
 
-FOLD_COLUMNS = ["source", "total_records", "offset", "last_record_id", "last_page",
-                "n_completed_sets", "n_seen_ids", "last_run"]
-
-
 def _global_reset(events: DataFrame) -> DataFrame:
     """The last reset of every source at once: a one-row table."""
     return events.filter((F.col("kind") == "reset") & F.col("source").isNull()).agg(

@@ -55,8 +55,3 @@ def feature_quality(features: DataFrame) -> DataFrame:
         F.avg("completeness_score").alias("mean_completeness"),
         F.count_if(any_price).cast("bigint").alias("priced_rows"),
     )
-
-
-def row_count(df: DataFrame | None) -> DataFrame:
-    """A one-row count, 0 for an absent table."""
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
