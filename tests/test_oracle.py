@@ -94,3 +94,23 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     for slug, rows, exact in duck(sf001).execute(P.APPROX_DISTINCT_ROWS_SQL).fetchall():
         assert got[slug][0] == rows
         assert abs(got[slug][1] - exact) <= 0.05 * exact
+
+
+def test_price_quantiles_within_one_percent_of_rank(spark, sf001):
+    import math
+
+    cur = duck(sf001).execute(
+        "SELECT set_slug, price_ungraded FROM (" + P.UPSERT_BY_ID_SQL + ") WHERE price_ungraded IS NOT NULL").fetchall()
+    by_set = {}
+    for slug, price in cur:
+        by_set.setdefault(slug, []).append(price)
+    for r in market.approx_price_quantiles(spark, sf001).collect():
+        values = sorted(by_set[r["set_slug"]])
+        n = len(values)
+        assert r["n"] == n
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"])):
+            target = math.ceil(q * n)
+            tol = max(1, math.ceil(0.01 * n))
+            lo = sum(v < got for v in values) + 1
+            hi = sum(v <= got for v in values)
+            assert got in values and lo - tol <= target <= hi + tol

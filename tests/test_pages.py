@@ -73,3 +73,70 @@ def test_catalog_json_flattening(spark, sf001):
     variants = pages.pick_price_variant(spark, sf001)
     assert variants.filter("variant is not null and variant not in "
                            "('normal','holofoil','reverseHolofoil','1stEditionHolofoil')").count() == 0
+
+
+def test_request_urls_match_python_quoting(spark, sf001):
+    from urllib.parse import quote, quote_plus
+
+    q = pq.read_table(f"{sf001}/search_queue.parquet").to_pandas()
+    sets = pq.read_table(f"{sf001}/card_sets.parquet").to_pandas()
+    expected = {("market", s, "https://prices.example.test/console/" + s) for s in sets.set_slug}
+    for r in q.itertuples():
+        if r.source == "population":
+            expected.add(("population", r.search_query, "https://grading.example.test/pop/search?search="
+                          + quote(r.search_query, safe="/") + "&category=cards"))
+        elif r.source == "sold":
+            form = quote_plus("cards " + r.search_query)
+            expected.add(("sold", r.search_query, "https://sold.example.test/search?q=" + form))
+            expected.add(("estimates", r.search_query, "https://estimates.example.test/search?q=" + form))
+    got = {(r["source"], r["work_key"], r["url"]) for r in pages.plan_requests(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_population_and_listing_extraction_match_direct_parsing(spark, sf001):
+    t = pq.read_table(f"{sf001}/landed_pages.parquet").to_pandas()
+    ok = t.body.notna() & t.http_status.notna() & (t.http_status < 400)
+    pop = t[ok & (t.source == "population") & ~t.body.fillna("").str.lower().str.contains("temporarily unavailable")]
+    want = {(int(r.page_id), rec[0], rec[1], tuple(rec[2])) for r in pop.itertuples() for rec in PF.population_table(r.body)}
+    got = {(r["page_id"], r["row_pos"], r["card_name"], tuple(r["cells"]))
+           for r in pages.extract_population_rows(spark, sf001).collect()}
+    assert got == want
+
+    def price(text):
+        import re
+        digits = re.sub(r"[^\d.]", "", text.strip()) if text else ""
+        try:
+            return float(digits) if digits else None
+        except ValueError:
+            return None
+
+    sold = t[ok & (t.source == "sold")]
+    want = set()
+    for r in sold.itertuples():
+        for pos, title, text in PF.sold_items(r.body):
+            p = price(text)
+            if p and p > 0:
+                want.add((int(r.page_id), pos, title[:100], p))
+    got = {(r["page_id"], r["item_pos"], r["listing_title"], r["sold_price"])
+           for r in pages.extract_sold_listings(spark, sf001).collect()}
+    assert got == want
+
+
+def test_gallery_extraction_matches_direct_parsing(spark, sf001):
+    import re
+
+    t = pq.read_table(f"{sf001}/landed_pages.parquet").to_pandas()
+    gal = t[t.body.notna() & (t.http_status < 400) & (t.source == "gallery")]
+    want = set()
+    for r in gal.itertuples():
+        for pos, caption, data_src, src, has_img, href in PF.gallery_cards(r.body):
+            m = re.match(r"#(\d+)\s*-\s*(.+)", caption or "")
+            if not m:
+                continue
+            image = (data_src or src) if has_img else None
+            image = image.replace(".thumb.png", ".png") if image else image
+            url = "https://gallery.example.test" + href if href is not None else None
+            want.add((int(r.page_id), pos, f"{r.work_key}-{m.group(1)}", m.group(2), image, url))
+    got = {(r["page_id"], r["pos"], r["card_id"], r["card_name"], r["image_url"], r["card_url"])
+           for r in pages.extract_gallery_cards(spark, sf001).collect()}
+    assert got == want and got
