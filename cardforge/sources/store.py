@@ -34,21 +34,40 @@ class TableStore:
     def _table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _versions(self, table: str) -> list[tuple[int, bool]]:
+    def _attempts(self, table: str) -> list[tuple[int, int, bool]]:
+        """(version, attempt, complete) of every folder of the table.  A
+        version folder is ``v=<n>``, or ``v=<n>.<k>`` for the k-th attempt
+        at a keyed append."""
         out = []
         for name in fs.list_dirs(self.spark, self._table_dir(table)):
             if name.startswith("v="):
-                n = int(name[2:])
+                n, _, k = name[2:].partition(".")
                 done = fs.exists(self.spark, f"{self._table_dir(table)}/{name}/{_MARK}")
-                out.append((n, done))
+                out.append((int(n), int(k or 0), done))
         return sorted(out)
 
+    def _versions(self, table: str) -> list[tuple[int, bool]]:
+        """Per version: whether one of its attempts is complete."""
+        seen: dict[int, bool] = {}
+        for n, _, done in self._attempts(table):
+            seen[n] = seen.get(n, False) or done
+        return sorted(seen.items())
+
+    def _complete_paths(self, table: str) -> list[str]:
+        """One complete folder per version (its first complete attempt)."""
+        chosen: dict[int, str] = {}
+        for n, k, done in self._attempts(table):
+            if done and n not in chosen:
+                chosen[n] = self.version_path(table, n, k)
+        return [chosen[n] for n in sorted(chosen)]
+
     def latest_version(self, table: str) -> int | None:
         complete = [n for n, done in self._versions(table) if done]
         return complete[-1] if complete else None
 
-    def version_path(self, table: str, version: int) -> str:
-        return f"{self._table_dir(table)}/v={version:06d}"
+    def version_path(self, table: str, version: int, attempt: int = 0) -> str:
+        suffix = f".{attempt}" if attempt else ""
+        return f"{self._table_dir(table)}/v={version:06d}{suffix}"
 
     def has(self, table: str) -> bool:
         return self.latest_version(table) is not None or table in self.seeds
@@ -56,9 +75,9 @@ class TableStore:
     # -- snapshots --------------------------------------------------------
     def read(self, table: str) -> DataFrame | None:
         """The latest complete snapshot, else the seed, else None."""
-        v = self.latest_version(table)
-        if v is not None:
-            return self.spark.read.parquet(self.version_path(table, v))
+        paths = self._complete_paths(table)
+        if paths:
+            return self.spark.read.parquet(paths[-1])
         seed = self.seeds.get(table)
         if seed is not None and fs.exists(self.spark, seed):
             return self.spark.read.parquet(seed)
@@ -86,7 +105,7 @@ class TableStore:
         seed = self.seeds.get(table)
         if seed is not None and fs.exists(self.spark, seed):
             parts.append(self.spark.read.parquet(seed))
-        paths = [self.version_path(table, n) for n, done in self._versions(table) if done]
+        paths = self._complete_paths(table)
         if paths:
             # The table folder as base path: segments laid out by a column
             # read back with it, and the version folder becomes a column "v"
@@ -103,6 +122,22 @@ class TableStore:
             out = out.unionByName(p.select(*[F.col(c).cast(t) for c, t in out.dtypes]), allowMissingColumns=True)
         return out
 
-    def append_log(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Append ``df`` as a new complete segment."""
-        return self.write_snapshot(table, df, partition_by)
+    def append_log(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
+                   batch_key: int | None = None) -> int:
+        """Append ``df`` as a new complete segment.
+
+        With ``batch_key`` (a micro-batch id) the append happens once per
+        key: the segment is version ``batch_key + 1``; if a complete attempt
+        exists the call does nothing, and a crashed attempt is left for
+        readers to skip while the next attempt gets its own folder."""
+        if batch_key is None:
+            return self.write_snapshot(table, df, partition_by)
+        n = batch_key + 1
+        tries = [(k, done) for v, k, done in self._attempts(table) if v == n]
+        if any(done for _, done in tries):
+            return n
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.version_path(table, n, len(tries)))
+        return n

@@ -151,3 +151,18 @@ def test_budget_admits_until_crossing(spark):
     df = spark.createDataFrame(rows, "run_id long, started_at timestamp, record_count long").withColumn("day", F.to_date("started_at"))
     got = running_total_before(df, ["day"], ["started_at", "run_id"], "record_count").orderBy("run_id")
     assert [r["before"] < 50 for r in got.collect()] == [True, True, True, False]
+
+
+def test_keyed_appends_happen_once(spark):
+    import os
+
+    root = fresh_workspace(spark, "test-keyed")
+    store = TableStore(spark, root)
+    store.append_log("log", spark.range(0, 3), batch_key=0)
+    store.append_log("log", spark.range(0, 3), batch_key=0)  # a replayed batch
+    # An attempt for batch 1 that stopped before committing leaves a folder
+    # without its completion mark; the next attempt writes beside it.
+    local = root[len("file:"):] if root.startswith("file:") else root
+    os.makedirs(f"{local}/log/v=000002")
+    store.append_log("log", spark.range(10, 12), batch_key=1)
+    assert sorted(r[0] for r in store.read_log("log").collect()) == [0, 1, 2, 10, 11]
