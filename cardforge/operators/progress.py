@@ -69,7 +69,7 @@ def fold_progress(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("_page"), F.lit(0)).cast("bigint").alias("last_page"),
         F.coalesce(F.col("n_completed_sets"), F.lit(0)).cast("bigint").alias("n_completed_sets"),
         F.coalesce(F.col("n_seen_ids"), F.lit(0)).cast("bigint").alias("n_seen_ids"),
-        F.col("last_run").cast("timestamp").alias("last_run"),
+        F.col("last_run"),
     )
 
 

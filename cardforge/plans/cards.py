@@ -6,7 +6,6 @@ The folder holds one Parquet table per name (see ``sources.tables``).
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from cardforge.operators.stats import sold_price_stats as sold_operator
 from cardforge.sources.tables import clean_raw, nonempty_tables, read_optional, spread
 
 AS_OF = star.DEFAULT_AS_OF
-GROWTH_CUTOFF = dt.datetime(2026, 7, 1)
+GROWTH_CUTOFF = "2026-07-01 00:00:00"  # start of the latest half-year, wall-clock time as stored
 
 
 def _present(df: DataFrame | None) -> DataFrame | None:
@@ -183,7 +182,7 @@ def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows before and after the latest half-year of market data."""
-    before = feature_rows(spark, tables_dir, market_filter=lambda m: m.filter(F.col("scraped_at") < F.lit(GROWTH_CUTOFF)))
+    before = feature_rows(spark, tables_dir, market_filter=lambda m: m.filter(F.col("scraped_at") < F.lit(GROWTH_CUTOFF).cast("timestamp_ntz")))
     after = feature_rows(spark, tables_dir)
     stacked = before.select(F.lit(0).alias("_after")).unionByName(after.select(F.lit(1).alias("_after")))
     agg = stacked.agg(

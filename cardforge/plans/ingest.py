@@ -382,7 +382,7 @@ def record_runs(store: TableStore, runs: list[tuple]) -> None:
     top = log.agg(F.max("run_id")).first()[0] if log is not None else None
     base = 0 if top is None else top + 1
     rows = [(base + i, src, t, _now(), ok, n, True, et, em) for i, (src, t, ok, n, et, em) in enumerate(runs)]
-    schema = "run_id bigint, source string, started_at timestamp, finished_at timestamp, success boolean, " \
+    schema = "run_id bigint, source string, started_at timestamp_ntz, finished_at timestamp_ntz, success boolean, " \
              "record_count bigint, file_exists boolean, error_type string, error_message string"
     store.append_log("run_log", spark.createDataFrame(rows, schema))
 

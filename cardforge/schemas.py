@@ -122,7 +122,7 @@ SOLD_LISTING_FIELDS = [
 
 # Progress events: the crawl bookkeeping as an append-only log.
 CRAWL_EVENT_SCHEMA = struct([
-    ("event_id", L), ("source", S), ("kind", S), ("event_time", T.TimestampType()),
+    ("event_id", L), ("source", S), ("kind", S), ("event_time", T.TimestampNTZType()),
     ("records_added", L), ("offset_value", L), ("last_record_id", S),
     ("last_page", L), ("completed_set", S), ("seen_ids", T.ArrayType(S)),
 ])

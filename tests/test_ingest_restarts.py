@@ -63,3 +63,29 @@ def test_searched_queries_are_not_repeated(spark, sf001):
     assert marked == expected
     assert ingest.ingest_population_into(store, pages, queue).count() == pop
     assert ingest.ingest_sold_into(store, pages, queue).count() == sold
+
+
+def test_reset_twice_equals_once(spark, sf001):
+    from cardforge.plans import progress
+
+    once = rows(progress.reset_progress(spark, sf001))
+    assert "market" not in {r[0] for r in once}
+    store = store_for(spark, sf001, "reset-twice", crawl_events="crawl_events")
+    for _ in range(2):
+        log = store.read_log("crawl_events", schemas.CRAWL_EVENT_SCHEMA)
+        store.append_log("crawl_events", P.new_events(spark, [
+            {"source": "market", "kind": "reset", "event_time": None}], log))
+    twice = rows(P.fold_progress(store.read_log("crawl_events", schemas.CRAWL_EVENT_SCHEMA)))
+    assert twice == once
+
+
+def test_empty_market_batch_changes_nothing(spark, sf001):
+    store = store_for(spark, sf001, "empty-batch", market="market_rows", crawl_events="crawl_events")
+    positioned = ingest.positioned_market_records(spark.read.parquet(table_path(sf001, "landed_pages")),
+                                                  spark.read.parquet(table_path(sf001, "card_sets")))
+    offset = ingest.market_offset(store)
+    total = positioned.count()
+    assert offset >= total  # the stored offset is past every extractable record
+    assert ingest.ingest_market_slice(store, positioned, offset, 100) == 0
+    assert store.latest_version("market") is None and store.latest_version("crawl_events") is None
+    assert ingest.market_offset(store) == offset

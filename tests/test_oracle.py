@@ -114,3 +114,17 @@ def test_price_quantiles_within_one_percent_of_rank(spark, sf001):
             lo = sum(v < got for v in values) + 1
             hi = sum(v <= got for v in values)
             assert got in values and lo - tol <= target <= hi + tol
+
+
+@pytest.mark.parametrize("job,sql", [
+    (progress.fold_progress, P.FOLD_PROGRESS_SQL), (progress.progress_report, P.PROGRESS_REPORT_SQL),
+    (progress.budget_cutoff, P.BUDGET_CUTOFF_SQL), (market.price_changes, P.PRICE_CHANGES_SQL),
+    (pages.usable_pages, P.USABLE_PAGES_SQL), (cards.growth_report, M.GROWTH_REPORT_SQL),
+], ids=["fold", "report", "budget", "changes", "usable", "growth"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(job(spark, sf001), duck(sf001), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
