@@ -139,6 +139,14 @@ def release_year(c: str | Column) -> Column:
     return F.year(lenient_date(c)).cast("int")
 
 
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a column whose values carry at most six decimals (prices,
+    scores), summed as exact decimals and divided once, so the result does
+    not depend on the order rows are added in.  An aggregate expression."""
+    c = col(c)
+    return F.sum(c.cast("decimal(32,6)")).cast("double") / F.count(c)
+
+
 def contains_word(c: str | Column, word: str) -> Column:
     """Case-insensitive substring test; null gives false."""
     return F.coalesce(F.lower(col(c)).contains(word.lower()), F.lit(False))

@@ -47,6 +47,10 @@ def lenient_date_sql(x: str) -> str:
             f"THEN try_strptime({x}, '%Y-%m-%d')::DATE END)")
 
 
+def exact_mean_sql(x: str) -> str:
+    return f"CAST(sum(CAST({x} AS DECIMAL(32,6))) AS DOUBLE) / count({x})"
+
+
 def first_listed_sql(x: str) -> str:
     return f"CASE WHEN {x} IS NULL OR {x} = '' THEN NULL ELSE split_part({x}, ',', 1) END"
 
@@ -124,7 +128,7 @@ keyed AS (
 SELECT card_key,
   arg_min_null(card_name, query_id) AS card_name, arg_min_null(set_name, query_id) AS set_name,
   arg_min_null(card_number, query_id) AS card_number,
-  avg(sold_price) AS avg_sold_price, min(sold_price) AS min_sold_price,
+  {exact_mean_sql('sold_price')} AS avg_sold_price, min(sold_price) AS min_sold_price,
   max(sold_price) AS max_sold_price, CAST(count(*) AS BIGINT) AS num_sales
 FROM keyed WHERE card_key IS NOT NULL GROUP BY card_key
 """
@@ -308,8 +312,8 @@ DATASET_STATS_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS total_cards, CAST(cou
 CARDS_BY_SET_SQL = f"""SELECT set_name, CAST(count(*) AS BIGINT) AS cards FROM ({BUILD_FEATURES_SQL})
 WHERE set_name IS NOT NULL GROUP BY set_name ORDER BY cards DESC, set_name"""
 SET_PRICE_SUMMARY_SQL = f"""SELECT set_name, CAST(count(*) AS BIGINT) AS cards, CAST(count(price_ungraded) AS BIGINT) AS priced,
-  avg(completeness_score) AS avg_completeness FROM ({BUILD_FEATURES_SQL}) WHERE set_name IS NOT NULL GROUP BY set_name"""
-FEATURE_QUALITY_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS rows, avg(completeness_score) AS mean_completeness,
+  {exact_mean_sql('completeness_score')} AS avg_completeness FROM ({BUILD_FEATURES_SQL}) WHERE set_name IS NOT NULL GROUP BY set_name"""
+FEATURE_QUALITY_SQL = f"""SELECT CAST(count(*) AS BIGINT) AS rows, {exact_mean_sql('completeness_score')} AS mean_completeness,
   CAST(count(*) FILTER (WHERE price_ungraded IS NOT NULL OR price_graded IS NOT NULL OR price_complete IS NOT NULL
     OR avg_sold_price IS NOT NULL OR min_sold_price IS NOT NULL OR max_sold_price IS NOT NULL
     OR market_price IS NOT NULL) AS BIGINT) AS priced_rows FROM ({BUILD_FEATURES_SQL})"""

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardforge.functions.cleaning import exact_mean
+
 PRICE_COLUMNS = [
     "price_ungraded", "price_graded", "price_complete", "avg_sold_price",
     "min_sold_price", "max_sold_price", "market_price",
@@ -41,7 +43,7 @@ def set_price_summary(features: DataFrame) -> DataFrame:
     return features.filter(F.col("set_name").isNotNull()).groupBy("set_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("cards"),
         F.count("price_ungraded").cast("bigint").alias("priced"),
-        F.avg("completeness_score").alias("avg_completeness"),
+        exact_mean("completeness_score").alias("avg_completeness"),
     )
 
 
@@ -52,6 +54,6 @@ def feature_quality(features: DataFrame) -> DataFrame:
         any_price = any_price | F.col(c).isNotNull()
     return features.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.avg("completeness_score").alias("mean_completeness"),
+        exact_mean("completeness_score").alias("mean_completeness"),
         F.count_if(any_price).cast("bigint").alias("priced_rows"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardforge.functions.cleaning import card_key, clean_price
+from cardforge.functions.cleaning import card_key, clean_price, exact_mean
 from cardforge.operators.ordering import first_per_group, top_n_per_group
 
 SOLD = "SOLD_LISTINGS"
@@ -108,7 +108,7 @@ def sold_price_stats(listings: DataFrame, queue: DataFrame) -> DataFrame:
     rows = rows.withColumn("card_key", card_key("card_name", "set_name", "card_number"))
     rows = rows.filter(F.col("card_key").isNotNull())
     agg = rows.groupBy("card_key").agg(
-        F.avg("sold_price").alias("avg_sold_price"),
+        exact_mean("sold_price").alias("avg_sold_price"),
         F.min("sold_price").alias("min_sold_price"),
         F.max("sold_price").alias("max_sold_price"),
         F.count(F.lit(1)).alias("num_sales"),
