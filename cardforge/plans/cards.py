@@ -38,12 +38,13 @@ def load_sources(
     search work list.  ``market`` replaces the stored market table;
     ``extra`` adds user-defined sources already adapted to the common card
     layout (see ``operators.custom``)."""
-    names = ["catalog_cards", "market_rows", "gallery_cards", "article_cards",
-             "search_queue", "grade_rows", "sold_listings"]
+    # Only the card sources need an emptiness probe (an empty one must not
+    # become the base); empty statistics inputs merge like absent ones.
+    names = ["catalog_cards", "market_rows", "gallery_cards", "article_cards"]
     frames: dict[str, DataFrame] = {}
     present = nonempty_tables(spark, tables_dir, names, frames)
     raw = {}
-    for name in names[:4]:
+    for name in names:
         df = None
         if name == "market_rows" and market is not None:
             df = market
@@ -53,9 +54,9 @@ def load_sources(
             df = market_filter(df) if market_filter is not None else df
             df = _present(df)
         raw[name] = clean_raw(spread(df, ["row_seq"]) if name == "market_rows" else df, name) if df is not None else None
-    queue = frames["search_queue"] if "search_queue" in present else None
-    grades = frames["grade_rows"] if "grade_rows" in present else None
-    listings = frames["sold_listings"] if "sold_listings" in present else None
+    queue = read_optional(spark, tables_dir, "search_queue")
+    grades = read_optional(spark, tables_dir, "grade_rows")
+    listings = read_optional(spark, tables_dir, "sold_listings")
     pop = population_operator(grades, queue) if grades is not None and queue is not None else None
     sold = sold_operator(listings, queue) if listings is not None and queue is not None else None
     return Sources(
