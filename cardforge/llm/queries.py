@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardforge.llm import benchmark_leaks, fingerprints, personal_data, piece_ids, repetition, token_files
+from cardforge.llm import benchmark_leaks, fingerprints, languages, personal_data, piece_ids, repetition, token_files
+from cardforge.llm import toxicity
+from cardforge.llm.texts import fold
 
 END_OF_DOCUMENT = 2
 
@@ -70,3 +72,24 @@ def benchmark_leaks_found(spark: SparkSession, folder: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     found = benchmark_leaks.find_leaks(documents(spark, folder), benchmark, keep=["doc_id"])
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.containment")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its toxicity, learned from the labels of the documents that are not held out."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold() % 4 != 2)
+    scored = toxicity.fit_toxicity(docs, labels).score(docs, ["doc_id"])
+    return scored.select(
+        "doc_id",
+        (fold() % 4 == 2).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language, learned from the documents that are not held out."""
+    docs = documents(spark, folder)
+    model = languages.fit_languages(docs.where(fold() % 5 != 0))
+    found = languages.identify_languages(docs, model, keep=["doc_id"])
+    return found.select("doc_id", (fold() % 5 == 0).alias("held_out"), "lang_pred", "score")

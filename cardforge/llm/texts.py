@@ -92,7 +92,7 @@ class Words:
         return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
 
 
-# For loose comparison: capitals become small letters, ASCII punctuation goes.
+# For loose comparison: capitals become small letters (also accented ones of Latin-1), ASCII punctuation goes.
 LOOSE = np.arange(256, dtype=np.uint8)
 LOOSE[65:91] += 32
 PUNCTUATION = np.zeros(256, dtype=bool)
@@ -125,8 +125,11 @@ def split_words(column: pa.Array, loose: bool = False) -> Words:
     else:
         np.cumsum(stops - starts, out=at[1:])
     kept = data[inside]
+    if loose:
+        kept = LOOSE[kept]
+        kept[1:][(kept[:-1] == 0xC3) & (kept[1:] < 0x9F) & (kept[1:] != 0x97)] += 32
     values = pa.Array.from_buffers(
-        pa.large_binary(), len(starts), [None, pa.py_buffer(at), pa.py_buffer(LOOSE[kept] if loose else kept)]
+        pa.large_binary(), len(starts), [None, pa.py_buffer(at), pa.py_buffer(kept)]
     )
     return Words(data, starts, stops, np.searchsorted(starts, offsets), values)
 
