@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardforge.llm import benchmark_leaks, fingerprints, languages, personal_data, piece_ids, repetition, token_files
-from cardforge.llm import toxicity
+from cardforge.llm import passages, toxicity
 from cardforge.llm.texts import fold
 
 END_OF_DOCUMENT = 2
@@ -93,3 +93,9 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = languages.fit_languages(docs.where(fold() % 5 != 0))
     found = languages.identify_languages(docs, model, keep=["doc_id"])
     return found.select("doc_id", (fold() % 5 == 0).alias("held_out"), "lang_pred", "score")
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, how many of them an earlier document has already, and the hash of the rest."""
+    cleaned = passages.remove_repeated_passages(documents(spark, folder), digest=True)
+    return cleaned.withColumnRenamed("kept", "kept_sha256")

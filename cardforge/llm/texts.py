@@ -41,11 +41,12 @@ def add_columns(
     compute: Callable[[pa.RecordBatch], list],
     fields: list[T.StructField],
     keep: list[str] | None = None,
+    read: list[str] | None = None,
 ) -> DataFrame:
     """Append columns that ``compute`` derives from each step of rows.
 
     Columns in ``keep`` (default: all) pass through; one that bears the name of a new column
-    gives way to it.
+    gives way to it.  ``compute`` sees those, ``text``, and the columns in ``read``.
     """
     added = {f.name.lower() for f in fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in added]
@@ -59,7 +60,7 @@ def add_columns(
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    needed = list(dict.fromkeys([*kept, "text"]))
+    needed = list(dict.fromkeys([*kept, "text", *(read or [])]))
     return docs.select(*needed).mapInArrow(run, schema)
 
 
