@@ -116,3 +116,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = N
         out = add_columns(out, compute, [T.StructField("more", T.ArrayType(found))], list(dict.fromkeys([*columns, "leaks", *(["text"] if k + 1 < passes else [])])))
         out = out.withColumn("leaks", F.concat("leaks", "more")).drop("more")
     return out.select(*columns, "leaks")
+
+
+def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows whose text contains no benchmark item, with their columns."""
+    # The row stays in one column meanwhile, so no name of its own can clash.
+    rows = find_leaks(docs.select(F.struct(*docs.columns).alias("row"), "text"), benchmark, keep=["row"])
+    return rows.where(F.size("leaks") == 0).select("row.*")

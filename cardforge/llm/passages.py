@@ -48,7 +48,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, digest: bool
     def survey(part):
         _, bounds, (_, doc, anchors) = _windows(part, window)
         whole = [_render(t.split(), digest) for t in part.column("text").cast(pa.binary()).to_pylist()]
-        return [np.diff(bounds), pa.array(whole, pa.string()), anchor_lists(doc, anchors, part.num_rows, window)]
+        return [np.diff(bounds), pa.array(whole, pa.string()), anchor_lists(doc, anchors, part.num_rows)]
 
     fields = [
         T.StructField("n_words", T.LongType()),

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardforge.llm import benchmark_leaks, fingerprints, languages, personal_data, piece_ids, repetition, token_files
-from cardforge.llm import passages, toxicity
+from cardforge.llm import benchmark_leaks, byte_repeats, fingerprints, languages, passages, personal_data
+from cardforge.llm import piece_ids, repetition, token_files, toxicity
 from cardforge.llm.texts import fold
 
 END_OF_DOCUMENT = 2
@@ -99,3 +99,9 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, how many of them an earlier document has already, and the hash of the rest."""
     cleaned = passages.remove_repeated_passages(documents(spark, folder), digest=True)
     return cleaned.withColumnRenamed("kept", "kept_sha256")
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its bytes, how many of them stand in repeated strings, and the hash of the rest."""
+    cleaned = byte_repeats.remove_repeated_bytes(documents(spark, folder), digest=True)
+    return cleaned.withColumnRenamed("kept", "kept_sha256")

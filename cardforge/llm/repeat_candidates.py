@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardforge.llm.texts import mix
+
 # Rows without a doc_id come after all others.
 LAST_ID = (1 << 63) - 1
 
@@ -51,14 +53,29 @@ def window_anchors(runs: np.ndarray, bounds: np.ndarray, run: int, window: int)
     return starts, doc, sliding_min(runs, window - run + 1)[starts].view(np.int64)
 
 
-def anchor_lists(doc: np.ndarray, anchors: np.ndarray, texts: int, longest: int) -> pa.Array:
-    """Each text's anchors, one for every stretch of windows that share it.
-
-    A stretch of over ``longest`` windows has its anchor in several places and lists it twice.
-    """
-    new = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1]))) if len(doc) else np.zeros(0, np.int64)
-    times = 1 + (np.diff(np.append(new, len(doc))) > longest)
-    values, owners = np.repeat(anchors[new], times), np.repeat(doc[new], times)
+def anchor_lists(
+    doc: np.ndarray, anchors: np.ndarray, texts: int, places: tuple[np.ndarray, np.ndarray] | None = None
+) -> pa.Array:
+    """Each text's anchors.  With ``places`` (run hashes, text bounds), one that stands at several
+    places of its text is listed twice, because windows may repeat within the text."""
+    if not len(doc):
+        return pa.array([[]] * texts, pa.list_(pa.int64()))
+    new = np.append(True, (anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1]))
+    values, owners = anchors[new], doc[new]
+    order = np.lexsort((values, owners))
+    values, owners = values[order], owners[order]
+    new = np.append(True, (values[1:] != values[:-1]) | (owners[1:] != owners[:-1]))
+    values, owners = values[new], owners[new]
+    if places:
+        runs, bounds = places
+        low = np.uint64((1 << 20) - 1)
+        listed = np.zeros(1 << 20, bool)
+        listed[values.view(np.uint64) & low] = True
+        at = np.flatnonzero(listed[runs & low])
+        found = np.sort(runs[at] + mix((np.searchsorted(bounds, at, side="right") - 1).astype(np.uint64)))
+        wanted = values.view(np.uint64) + mix(owners.astype(np.uint64))
+        times = np.searchsorted(found, wanted, side="right") - np.searchsorted(found, wanted)
+        values, owners = np.repeat(values, np.minimum(times, 2)), np.repeat(owners, np.minimum(times, 2))
     return pa.ListArray.from_arrays(
         pa.array(np.searchsorted(owners, np.arange(texts + 1)), pa.int32()), pa.array(values)
     )
