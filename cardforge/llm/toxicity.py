@@ -179,7 +179,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     if not 0 < prior < 1:
         return ToxicityModel(lexicon, prior=prior)
     frame = spark.createDataFrame(
-        [(float(t), f.tolist(), i % 3 == 2) for i, (t, f) in enumerate(zip(rows["toxic"], rows["features"]))],
+        [(float(t), list(map(float, f)), i % 3 == 2) for i, (t, f) in enumerate(zip(rows["toxic"], rows["features"]))],
         "label double, features array<double>, calibrates boolean",
     ).select("label", array_to_vector("features").alias("features"), "calibrates").coalesce(4)
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=7, maxBins=64).fit(frame.where("not calibrates"))
