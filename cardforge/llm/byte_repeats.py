@@ -20,11 +20,11 @@ from cardforge.llm.repeat_candidates import anchor_lists, repeated_anchors, wind
 from cardforge.llm.texts import add_columns, flat_bytes, mix, save, steps
 
 WINDOW = 200
-RUN = 32
+RUN = 64
 
 # Bytes that one transform covers, and the most distinct contexts of an anchor that go into one.
 # Anchors with more are spread by whole windows, which are counted before they are shuffled.
-TRANSFORM_BYTES = 2 << 20
+TRANSFORM_BYTES = 1 << 17
 MOST_CONTEXTS = 5_000
 
 BASE = 0x9E3779B97F4A7C15
