@@ -17,8 +17,8 @@ MISSING_TOKENS = [
     "nan", "null",
 ]
 
-# White space at either end of a text, tabs and line breaks included.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space at either end of a text: tabs, line breaks and no-break spaces included.
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def sql_literal(text: str) -> str:
@@ -91,8 +91,8 @@ def listing_name(full_name: str | Column) -> Column:
     Each bracket group with its padding becomes one space, a trailing
     '#digits' goes, and the result is trimmed.
     """
-    no_tags = F.regexp_replace(col(full_name), r"\s*\[.*?\]\s*", " ")
-    no_number = F.regexp_replace(no_tags, r"\s*#[0-9]+\s*$", "")
+    no_tags = F.regexp_replace(col(full_name), r"(?U)\s*\[.*?\]\s*", " ")
+    no_number = F.regexp_replace(no_tags, r"(?U)\s*#[0-9]+\s*$", "")
     return strip(no_number)
 
 

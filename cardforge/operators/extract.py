@@ -22,7 +22,6 @@ from cardforge import schemas, sites
 from cardforge.functions import cleaning as C
 from cardforge.functions import html as _html
 from cardforge.functions import page_fields as _fields
-from cardforge.sources.tables import spread
 
 # Executors need the page helpers whatever their working directory; shipping
 # them by value inside the task closure avoids depending on an install.
@@ -37,11 +36,16 @@ def unavailable(body: str | Column = "body") -> Column:
     return F.coalesce(F.lower(body).contains("temporarily unavailable"), F.lit(False))
 
 
-def usable_pages(pages: DataFrame, source: str | None = None) -> DataFrame:
-    """Pages fetched successfully with content; population pages that say
-    the service is temporarily unavailable are dropped too."""
+def is_usable() -> Column:
+    """Whether a page was fetched successfully with content; population pages
+    that say the service is temporarily unavailable are not usable."""
     ok = F.col("body").isNotNull() & F.col("http_status").isNotNull() & (F.col("http_status") < 400)
-    ok = ok & ~((F.col("source") == "population") & unavailable())
+    return ok & ~((F.col("source") == "population") & unavailable())
+
+
+def usable_pages(pages: DataFrame, source: str | None = None) -> DataFrame:
+    """The usable pages, of one source or all."""
+    ok = is_usable()
     if source is not None:
         ok = ok & (F.col("source") == source)
     return pages.filter(ok)
@@ -51,11 +55,12 @@ def pick_records(pages: DataFrame, picker, keys: list[str], fields: list[tuple])
     """Run a per-page picker (body -> list of tuples matching ``fields``)
     over the pages in Arrow batches; each output row starts with ``keys``.
     Select and filter pages before calling: the picker is opaque to the
-    optimizer."""
+    optimizer.  Pages are dealt out by their first key before they are
+    parsed; adaptive execution picks the number of partitions."""
     schema = T.StructType([T.StructField(k, pages.schema[k].dataType, True) for k in keys] +
                           [T.StructField(n, t, True) for n, t in fields])
     mapper = _fields.arrow_mapper(picker, keys, to_arrow_schema(schema))
-    return spread(pages.select(*keys, "body"), [keys[0]]).mapInArrow(mapper, schema)
+    return pages.select(*keys, "body").repartition(keys[0]).mapInArrow(mapper, schema)
 
 
 def _pick(pages: DataFrame, picker: str, keys: list[str], fields: list[tuple]) -> DataFrame:
@@ -198,7 +203,7 @@ def estimate_rows(pages: DataFrame) -> DataFrame:
 # Catalog API page: a list of cards with nested set, images and prices.
 _PRICE = T.StructType([T.StructField(n, D) for n in ("low", "mid", "high", "market")])
 CATALOG_PAGE_SCHEMA = T.StructType([
-    T.StructField("totalCount", L),
+    T.StructField("totalCount", L), T.StructField("pageSize", L),
     T.StructField("data", T.ArrayType(T.StructType([
         T.StructField("id", S), T.StructField("name", S), T.StructField("supertype", S),
         T.StructField("subtypes", T.ArrayType(S)), T.StructField("hp", S),

@@ -122,12 +122,16 @@ def ingest_market_batch(spark: SparkSession, tables_dir: str, limit: int = MARKE
     return current_market(store)
 
 
+def latest_market(store: TableStore) -> DataFrame:
+    """The market table with its row order, one row per id (the stored table
+    may still hold several rows of an id before its first upsert)."""
+    cols = schemas.MARKET_COLUMNS + ["batch_id", "row_seq", "scraped_at"]
+    return upsert(None, store.read("market").select(*cols), "pricecharting_id", cols, ["row_seq"], ["row_seq"])
+
+
 def current_market(store: TableStore) -> DataFrame:
-    """The market table, one row per id (the stored table may still hold
-    several rows of an id before its first upsert)."""
-    cols = schemas.MARKET_COLUMNS + ["batch_id", "row_seq"]
-    table = upsert(None, store.read("market").select(*cols), "pricecharting_id", cols, ["row_seq"], ["row_seq"])
-    return table.select(*schemas.MARKET_COLUMNS)
+    """The market table's record columns, one row per id."""
+    return latest_market(store).select(*schemas.MARKET_COLUMNS)
 
 
 def drain_backlog(spark: SparkSession, tables_dir: str, limit: int = MARKET_LIMIT) -> DataFrame:
@@ -252,6 +256,19 @@ def _pending_queries(store: TableStore, queue: DataFrame, source: str):
     return log, ident
 
 
+def _pages_of(pages: DataFrame, pending: DataFrame) -> DataFrame:
+    """The pages of pending searches, chosen before any page is parsed."""
+    return pages.join(pending.select(F.col("search_query").alias("work_key")), "work_key", "left_semi")
+
+
+def _append_new(store: TableStore, table: str, rows: DataFrame, position: str) -> None:
+    """Append rows whose search, page and position the table has not yet, so
+    a run repeated after a stop before its progress adds nothing twice."""
+    stored = store.read_log(table)
+    key = ["search_query", "page_id", position]
+    store.append_log(table, rows if stored is None else rows.join(stored.select(*key), key, "left_anti").select(*rows.columns))
+
+
 def _mark_searched(store: TableStore, log, queries: DataFrame, source: str) -> None:
     events = queries.select(F.lit(source).alias("source"), F.lit("update").alias("kind"),
                             F.array("search_query").alias("seen_ids"), "query_id")
@@ -272,14 +289,13 @@ def ingest_population_into(store: TableStore, pages: DataFrame, queue: DataFrame
     """Population ingestion against a store; returns the population table."""
     log, pending = _pending_queries(store, queue, "population")
     pending = pending.checkpoint(eager=True)
-    rows = X.population_rows(pages).join(
-        pending.select("search_query"), "search_query")
+    rows = X.population_rows(_pages_of(pages, pending))
     counted = grade_totals(rows).select(
         "search_query", "page_id", "row_pos", "card_name",
         F.col("total").alias("psa_population_total"), F.col("grade_10").alias("psa_population_grade_10"),
         F.col("grade_9").alias("psa_population_grade_9"), F.col("grade_8").alias("psa_population_grade_8"),
         F.col("grade_7").alias("psa_population_grade_7"), "data_source")
-    store.append_log("population", counted)
+    _append_new(store, "population", counted, "row_pos")
     _mark_searched(store, log, pending, "population")
     return store.read_log("population")
 
@@ -297,14 +313,14 @@ def ingest_sold_into(store: TableStore, pages: DataFrame, queue: DataFrame) -> D
     """Sold-listing ingestion against a store; returns the sold table."""
     log, pending = _pending_queries(store, queue, "sold")
     pending = pending.checkpoint(eager=True)
-    sold = X.sold_listing_rows(pages).join(pending.select("search_query"), "search_query")
+    wanted = _pages_of(pages, pending)
+    sold = X.sold_listing_rows(wanted).checkpoint(eager=True)
     has_sold = sold.select("search_query").distinct()
-    est = X.estimate_rows(pages).join(pending.select("search_query"), "search_query") \
-        .join(has_sold, "search_query", "left_anti")
+    est = X.estimate_rows(wanted).join(has_sold, "search_query", "left_anti")
     rows = sold.unionByName(est).join(pending, "search_query").select(
         "search_query", "page_id", "item_pos", F.col("_id.card_name").alias("card_name"),
         F.col("_id.set_name").alias("set_name"), "listing_title", "sold_price", "data_source")
-    store.append_log("sold", rows)
+    _append_new(store, "sold", rows, "item_pos")
     _mark_searched(store, log, pending, "sold")
     return store.read_log("sold")
 
@@ -336,10 +352,14 @@ def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("features")
 
 
-def run_full_refresh(spark: SparkSession, tables_dir: str, skip_ingest: bool = False) -> DataFrame:
+def run_full_refresh(spark: SparkSession, tables_dir: str, skip_ingest: bool = False,
+                     store: TableStore | None = None) -> DataFrame:
     """Ingest the next market batch (unless skipped), merge, write the star
-    tables and the feature table, and report; returns the feature table."""
-    store = seeded_store(spark, tables_dir, "refresh")
+    tables and the feature table, and report; returns the feature table.
+
+    Given the store of an earlier run, it continues from that run's market
+    table and offset and reports growth against that run's feature table."""
+    store = store or seeded_store(spark, tables_dir, "refresh")
     runs = []
     if not skip_ingest:
         started = _now()
@@ -349,8 +369,8 @@ def run_full_refresh(spark: SparkSession, tables_dir: str, skip_ingest: bool = F
             taken = ingest_market_slice(store, positioned, market_offset(store), MARKET_LIMIT)
             runs.append(("market", started, True, taken, None, None))
         except Exception as exc:  # a failing source is recorded and the run goes on
-            runs.append(("market", started, False, 0, type(exc).__name__, str(exc)[:500]))
-    market = store.read("market")
+            runs.append(("market", started, False, 0, type(exc).__name__, str(exc)))
+    market = None if skip_ingest else latest_market(store)
     merged = card_jobs.merged_table(spark, tables_dir, images=False, market=market)
     write_star_tables(store, merged)
     features = star.features_from_star(store.read("card_master"), store.read("card_attributes"),
@@ -391,35 +411,58 @@ RESUME_BUDGET = 50
 RESUME_ORDER = ["market", "catalog", "gallery", "articles", "population", "sold"]
 
 
-def resume_run(spark: SparkSession, tables_dir: str, budget: int = RESUME_BUDGET) -> DataFrame:
-    """Run each source once more from its stored progress under a shared
-    record budget: sources in a fixed order are admitted while the records
-    of the sources before them stay below the budget (the one crossing it
-    is admitted).  A source adds what its latest successful run added.
-    Progress of admitted sources moves after their data, and the star and
+def resume_run(spark: SparkSession, tables_dir: str, budget: int = RESUME_BUDGET,
+               store: TableStore | None = None) -> DataFrame:
+    """Run each source's own ingestion once more from its stored progress.
+
+    Sources come in a fixed order; one is admitted while those before it added
+    fewer than ``budget`` records together, and then runs whole.  Returns what
+    each admitted source added and its offset before and after.  The star and
     feature tables are rebuilt afterwards."""
-    store = seeded_store(spark, tables_dir, "resume")
-    runs = read_table(spark, tables_dir, "run_log")
-    latest = runs.filter(F.col("success")).groupBy("source").agg(
-        F.max_by("record_count", F.struct("started_at", "run_id")).alias("n"))
-    counts = {r["source"]: int(r["n"] or 0) for r in latest.collect()}  # one row per source
-    log, _ = _state(store, "market")
-    state = P.fold_progress(log) if log is not None else None
-    offsets = {r["source"]: int(r["offset"]) for r in state.select("source", "offset").collect()} if state is not None else {}
+    store = store or seeded_store(spark, tables_dir, "resume")
+    landed, card_sets = read_table(spark, tables_dir, "landed_pages"), read_table(spark, tables_dir, "card_sets")
+    queue = read_table(spark, tables_dir, "search_queue")
+
+    def offset(source: str) -> int:
+        _, row = _state(store, source)
+        return int(row["offset"] or 0) if row is not None else 0
+
+    def market() -> int:
+        return ingest_market_slice(store, positioned_market_records(landed, card_sets), market_offset(store), MARKET_LIMIT)
+
+    def recorded(source: str, ingest) -> int:
+        """Records that the run's own progress events report."""
+        log = store.read_log("crawl_events", schemas.CRAWL_EVENT_SCHEMA)
+        top = log.agg(F.max("event_id")).first()[0] if log is not None else None
+        ingest()
+        log = store.read_log("crawl_events", schemas.CRAWL_EVENT_SCHEMA)
+        new = log.filter((F.col("source") == source) & (F.col("event_id") > (-1 if top is None else top))) if log is not None else None
+        return int(new.agg(F.sum("records_added")).first()[0] or 0) if new is not None else 0
+
+    def appended(table: str, ingest) -> int:
+        before = store.read_log(table)
+        n = before.count() if before is not None else 0
+        return ingest().count() - n
+
+    runs = {
+        "market": market,
+        "catalog": lambda: recorded("catalog", lambda: ingest_catalog_into(store, landed)),
+        "gallery": lambda: recorded("gallery", lambda: ingest_sets_into(store, landed, "gallery", "gallery", X.gallery_records)),
+        "articles": lambda: recorded("articles", lambda: ingest_sets_into(
+            store, landed, "articles", "articles", lambda p: X.article_records(p, card_sets))),
+        "population": lambda: appended("population", lambda: ingest_population_into(store, landed, queue)),
+        "sold": lambda: appended("sold", lambda: ingest_sold_into(store, landed, queue)),
+    }
     admitted, total = [], 0
-    for src in RESUME_ORDER:
+    for source in RESUME_ORDER:
         if total >= budget:
             break
-        n = counts.get(src, 0)
-        old = offsets.get(src, 0)
-        admitted.append((src, n, old, old + n))
-        total += n
-    events = [{"source": s, "kind": "set_offset", "offset_value": new, "event_time": _now()} for s, _, _, new in admitted]
-    if events:
-        store.append_log("crawl_events", P.new_events(spark, events, log))
-    merged = card_jobs.merged_table(spark, tables_dir, images=False, market=store.read("market"))
+        old = offset(source)
+        added = runs[source]()
+        admitted.append((source, added, old, offset(source)))
+        total += added
+    merged = card_jobs.merged_table(spark, tables_dir, images=False, market=latest_market(store))
     write_star_tables(store, merged)
     store.write_snapshot("features", star.features_from_star(
         store.read("card_master"), store.read("card_attributes"), store.read("card_pricing"), card_jobs.AS_OF))
-    schema = "source string, records_added bigint, old_offset bigint, new_offset bigint"
-    return spark.createDataFrame(admitted, schema)
+    return spark.createDataFrame(admitted, "source string, records_added bigint, old_offset bigint, new_offset bigint")

@@ -193,3 +193,15 @@ def export_table_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_csv(df, target, mode="overwrite")
     cols = write_csv(df, target, mode="overwrite")
     return read_csv(spark, target, cols)
+
+
+def price_history_by_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per set and month: how many products have an ungraded price, the median
+    of their latest prices that month, and the distance between the quartiles."""
+    rows = read_table(spark, tables_dir, "market_rows").filter("pricecharting_id <> '' AND price_ungraded IS NOT NULL")
+    month = F.trunc(F.to_date("scraped_at"), "month").alias("month")
+    latest = rows.groupBy("set_slug", month, "pricecharting_id").agg(F.max_by("price_ungraded", "row_seq").alias("price"))
+    return latest.groupBy("set_slug", "month").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.percentile("price", 0.5).alias("median_price"),
+        (F.percentile("price", 0.75) - F.percentile("price", 0.25)).alias("price_spread"))

@@ -20,7 +20,6 @@ REPORT_LIMIT = 100
 DAILY_BUDGET = 500
 RESUME_BUDGET = 50
 RESUME_ORDER = ["market", "catalog", "gallery", "articles", "population", "sold"]
-CATALOG_PAGE_SIZE = 50
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,12 +69,12 @@ def skip_completed_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("page_id", "source", "work_key")
 
 
-def catalog_pages_to_read(pages: DataFrame, events: DataFrame, page_size: int = CATALOG_PAGE_SIZE) -> DataFrame:
+def catalog_pages_to_read(pages: DataFrame, events: DataFrame) -> DataFrame:
     """Usable catalog pages a resumed crawl reads.
 
     The walk starts at max(1, last recorded page) and goes up one page
     number at a time; it stops before a number with no usable page or with
-    no cards, and stops after the page whose number times the page size
+    no cards, and stops after the page whose number times its own page size
     reaches the listing's total count.  Instead of walking, the last page
     read is the smallest of those stopping points, found with one aggregate
     over a summary with one row per page number; repeated fetches of an
@@ -86,14 +85,14 @@ def catalog_pages_to_read(pages: DataFrame, events: DataFrame, page_size: int =
         "page_id", F.col("work_key").cast("bigint").alias("page_no"),
         F.from_json("body", X.CATALOG_PAGE_SCHEMA).alias("_p"))
     per_page = parsed.select("page_id", "page_no", F.coalesce(F.size("_p.data"), F.lit(0)).alias("_n"),
-                             F.col("_p.totalCount").alias("_total")).filter(F.col("page_no") >= start)
+                             F.col("_p.totalCount").alias("_total"), F.col("_p.pageSize").alias("_size")).filter(F.col("page_no") >= start)
     per_no = per_page.groupBy("page_no").agg(
-        F.max(F.col("_n") > 0).alias("_cards"), F.max("_total").alias("_total"))
+        F.max(F.col("_n") > 0).alias("_cards"), F.max(F.col("page_no") * F.col("_size") >= F.col("_total")).alias("_last"))
     nxt = per_no.select((F.col("page_no") - 1).alias("page_no")).withColumn("_next", F.lit(True))
     walk = per_no.join(nxt, "page_no", "left")
     candidate = F.least(
         F.when(~F.col("_cards"), F.col("page_no") - 1),
-        F.when(F.col("_cards") & (F.col("page_no") * page_size >= F.col("_total")), F.col("page_no")),
+        F.when(F.col("_cards") & F.col("_last"), F.col("page_no")),
         F.when(F.col("_next").isNull(), F.col("page_no")),
     )
     bounds = walk.agg(F.min(candidate).alias("_end"), F.min("page_no").alias("_first")).first()
@@ -130,16 +129,28 @@ def outcome_labels(runs: DataFrame) -> DataFrame:
         .when(low.contains("maintenance"), F.lit("✗ Under maintenance"))
         .otherwise(F.concat(F.lit("✗ "), F.substring(msg, 1, 40)))
     )
-    ok = F.col("success") & ((n > 0) | F.col("file_exists"))
-    return runs.select("run_id", "source", label.alias("label"), F.coalesce(ok, F.lit(False)).alias("ok"))
-
-
-def outcome_totals(labels: DataFrame, runs: DataFrame) -> DataFrame:
-    """Successes, failures and records over all runs."""
-    j = labels.join(runs.select("run_id", "record_count"), "run_id")
-    return j.agg(F.count_if("ok").cast("bigint").alias("successes"),
-                 F.count_if(~F.col("ok")).cast("bigint").alias("failures"),
-                 F.sum(F.when(F.col("ok"), F.col("record_count")).otherwise(0)).cast("bigint").alias("records"))
+    return runs.select("run_id", "source", label.alias("label"), run_ok().alias("ok"))
+
+
+def run_ok():
+    """Whether a run brought records or found its file up to date."""
+    ok = F.col("success") & ((F.col("record_count") > 0) | F.col("file_exists"))
+    return F.coalesce(ok, F.lit(False))
+
+
+def source_run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs, successes, failures and records of each source, and of all
+    sources together in the row whose source is null."""
+    runs = read_table(spark, tables_dir, "run_log").withColumn("ok", run_ok())
+    totals = [
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if("ok").alias("successes"),
+        F.count_if(~F.col("ok")).alias("failures"),
+        F.coalesce(F.sum(F.when(F.col("ok"), F.col("record_count"))), F.lit(0)).cast("bigint").alias("records"),
+        F.max(F.when(F.col("ok"), F.col("started_at"))).alias("last_success"),
+    ]
+    by_source = runs.groupBy("source").agg(*totals)
+    return by_source.unionByName(runs.agg(*totals).withColumn("source", F.lit(None).cast("string")))
 
 
 def budget_cutoff(spark: SparkSession, tables_dir: str, budget: int = DAILY_BUDGET) -> DataFrame:

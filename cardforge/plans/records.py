@@ -196,9 +196,9 @@ def attach_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Adapted catalog rows then adapted market rows, aligned by name."""
+    """Adapted catalog rows then adapted market rows, aligned by name; repeated rows stay."""
     cat = adapters.adapt_catalog(_t(spark, tables_dir, "catalog_cards")).withColumn("source_rank", F.lit(1))
-    mk = adapters.adapt_market(_t(spark, tables_dir, "market_rows")).withColumn("source_rank", F.lit(2))
+    mk = adapters.adapt_market(_t(spark, tables_dir, "market_rows"), distinct_rows=False).withColumn("source_rank", F.lit(2))
     out = cat.unionByName(mk, allowMissingColumns=True)
     cols = schemas.COMMON_COLUMNS + schemas.MARKET_EXTRA_COLUMNS
     return out.select(*cols, "source_rank", "row_seq")

@@ -135,3 +135,25 @@ done AS (SELECT DISTINCT source, completed_set FROM live WHERE kind = 'update' A
 SELECT p.page_id, p.source, p.work_key FROM landed_pages p
 WHERE p.source IN ('gallery', 'articles') AND p.body IS NOT NULL AND p.http_status < 400
   AND NOT EXISTS (SELECT 1 FROM done d WHERE d.source = p.source AND d.completed_set = p.work_key)"""
+
+SOURCE_RUN_TOTALS_SQL = """WITH runs AS (
+  SELECT *, coalesce(success AND (record_count > 0 OR file_exists), false) AS ok FROM run_log)
+SELECT source, count(*) AS runs, count(*) FILTER (WHERE ok) AS successes, count(*) FILTER (WHERE NOT ok) AS failures,
+  CAST(coalesce(sum(record_count) FILTER (WHERE ok), 0) AS BIGINT) AS records, max(started_at) FILTER (WHERE ok) AS last_success
+FROM runs GROUP BY GROUPING SETS ((source), ())"""
+
+STALE_PAGES_SQL = """WITH pages AS (
+  SELECT *, coalesce(body IS NOT NULL AND http_status < 400
+    AND NOT (source = 'population' AND contains(lower(body), 'temporarily unavailable')), false) AS usable FROM landed_pages)
+SELECT source, work_key, max(fetched_at) FILTER (WHERE usable) AS last_usable_at,
+  first(url ORDER BY fetched_at DESC NULLS LAST, page_id DESC) AS url
+FROM pages GROUP BY source, work_key
+HAVING last_usable_at IS NULL OR last_usable_at < TIMESTAMP '2026-10-03'"""
+
+PRICE_HISTORY_BY_SET_SQL = """WITH latest AS (
+  SELECT set_slug, CAST(date_trunc('month', scraped_at) AS DATE) AS month, arg_max(price_ungraded, row_seq) AS price
+  FROM market_rows WHERE pricecharting_id <> '' AND price_ungraded IS NOT NULL
+  GROUP BY set_slug, month, pricecharting_id)
+SELECT set_slug, month, count(*) AS products, quantile_cont(price, 0.5) AS median_price,
+  quantile_cont(price, 0.75) - quantile_cont(price, 0.25) AS price_spread
+FROM latest GROUP BY set_slug, month"""

@@ -24,6 +24,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> list[str
     (df.select(*cols).write.mode(mode)
        .option("header", True).option("encoding", "UTF-8")
        .option("quote", '"').option("escape", '"').option("emptyValue", "")
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
     return cols
 

@@ -29,21 +29,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, by: list[str]) -> DataFrame:
-    """Spread rows over the cores when a scan yields fewer partitions than
-    the session can run at once (a table stored as one small file or row
-    group).  Rows are hash-partitioned on ``by``, a key with many distinct
-    values, which needs no sort (round-robin would sort each task to stay
-    deterministic on retry).  Large tables already scan in many partitions
-    and pass through unchanged; the check itself only plans the scan."""
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *by)
-    return df
-
-
 def read_optional(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """Read a table, or None when it is missing."""
     if not table_exists(spark, folder, name):

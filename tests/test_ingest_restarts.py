@@ -89,3 +89,29 @@ def test_empty_market_batch_changes_nothing(spark, sf001):
     assert ingest.ingest_market_slice(store, positioned, offset, 100) == 0
     assert store.latest_version("market") is None and store.latest_version("crawl_events") is None
     assert ingest.market_offset(store) == offset
+
+
+def test_a_stop_between_data_and_progress_repeats_nothing(spark, sf001, monkeypatch):
+    pages = spark.read.parquet(table_path(sf001, "landed_pages"))
+    queue = spark.read.parquet(table_path(sf001, "search_queue"))
+    for ingest_into, table in ((ingest.ingest_population_into, "population"), (ingest.ingest_sold_into, "sold")):
+        store = store_for(spark, sf001, f"stopped-{table}")
+        with monkeypatch.context() as stopped:
+            stopped.setattr(ingest, "_mark_searched", lambda *a: None)
+            first = rows(ingest_into(store, pages, queue))
+        assert first and rows(ingest_into(store, pages, queue)) == first
+
+
+def test_resume_runs_the_sources_and_refresh_continues(spark, sf001):
+    store = ingest.seeded_store(spark, sf001, "resume-test")
+    before = store.read("gallery").count()
+    totals = {s: state(store, s)["total_records"] for s in ("market", "gallery")}
+    ran = {r["source"]: r for r in ingest.resume_run(spark, sf001, store=store).collect()}
+    assert list(ran)[0] == "market" and ran["gallery"]["records_added"] > 0
+    assert store.read("gallery").count() > 0 and before > 0
+    assert state(store, "market")["total_records"] == totals["market"] + ran["market"]["records_added"]
+    assert state(store, "gallery")["total_records"] == totals["gallery"] + ran["gallery"]["records_added"]
+    features = ingest.run_full_refresh(spark, sf001, store=store)
+    growth = store.read("growth").first()
+    # No market record is left to take, so the second table is as large as the first.
+    assert growth["before_rows"] == growth["after_rows"] == features.count() > 0

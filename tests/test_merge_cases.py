@@ -79,10 +79,9 @@ def test_no_base_source_fails(spark, folder):
 
 
 def price_page(ids):
-    rows = "".join(
-        f'<tr><td class="title" title="pc_{i}"><a href="/g/{i}">Pokemon {i} #{i}</a></td>'
-        f'<td class="used_price"><span class="js-price">${10 + i}.00</span></td></tr>' for i in ids)
-    return f"<html><body><table>{rows}</table></body></html>"
+    """A made-up price list; paging only needs the ids to differ."""
+    cells = '<td class="title" title="pc_{0}"><a href="/item/{0}">Lantern Moth</a></td><td class="used_price"><span class="js-price">$2.40</span></td>'
+    return "<table>" + "".join(f"<tr>{cells.format(i)}</tr>" for i in ids) + "</table>"
 
 
 def test_market_paging_through_the_store(spark, folder):

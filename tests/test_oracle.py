@@ -37,6 +37,9 @@ SINGLE_TABLE = [
     (market.orphan_stats_keys, R.ORPHAN_STATS_KEYS_SQL),
     (market.source_coverage, R.SOURCE_COVERAGE_SQL),
     (market.slice_by_offset, P.SLICE_BY_OFFSET_SQL),
+    (market.price_history_by_set, P.PRICE_HISTORY_BY_SET_SQL),
+    (pages.stale_pages, P.STALE_PAGES_SQL),
+    (progress.source_run_totals, P.SOURCE_RUN_TOTALS_SQL),
     (market.raw_inventory, P.RAW_INVENTORY_SQL),
     (pages.usable_pages, P.USABLE_PAGES_SQL),
     (pages.page_failure_report, P.PAGE_FAILURE_REPORT_SQL),

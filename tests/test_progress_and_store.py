@@ -68,25 +68,27 @@ def test_progress_report_text(spark):
     assert (rep["market"]["last_run_text"], rep["market"]["next_from"], rep["market"]["next_to"]) == ("2026-01-01T12:30", 101, 200)
 
 
-def market_batch(spark, start, count, batch):
-    rows = [(f"pc_{i}", "MARKET", f"Pokemon {i}", f"Pokemon {i} #{i}", "pokemon-base-set", "Base Set", str(i),
-             f"https://example.com/{i}", False, False, 10.0 + i, 50.0 + i, None, batch, start + i)
-            for i in range(start, start + count)]
-    cols = schemas.MARKET_FIELDS + [("batch_id", schemas.L), ("row_seq", schemas.L)]
-    return spark.createDataFrame(rows, schemas.struct(cols))
+def prices(spark, batch, **by_id):
+    """A batch of made-up products that differ only in id and price."""
+    blank = dict.fromkeys(n for n, _ in schemas.MARKET_FIELDS)
+    rows = [tuple((blank | {"pricecharting_id": k, "price_ungraded": v}).values()) + (batch, 100 * batch + i)
+            for i, (k, v) in enumerate(by_id.items())]
+    return spark.createDataFrame(rows, schemas.struct(schemas.MARKET_FIELDS + [("batch_id", schemas.L), ("row_seq", schemas.L)]))
 
 
-def test_upsert_appends_and_is_idempotent(spark):
+def test_upsert_appends_replaces_and_repeats_without_change(spark):
     cols = schemas.MARKET_COLUMNS + ["batch_id", "row_seq"]
-    first = upsert(None, market_batch(spark, 0, 5, 0), "pricecharting_id", cols, ["row_seq"], ["row_seq"])
-    assert first.count() == 5
-    second = upsert(first, market_batch(spark, 5, 5, 1), "pricecharting_id", cols, ["row_seq"], ["row_seq"])
-    assert second.count() == 10
-    again = upsert(second, market_batch(spark, 5, 5, 1), "pricecharting_id", cols, ["row_seq"], ["row_seq"])
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, second.collect()))
-    changed = market_batch(spark, 0, 1, 2).withColumn("price_ungraded", F.lit(99.0))
-    top = upsert(second, changed, "pricecharting_id", cols, ["row_seq"], ["row_seq"])
-    assert top.filter("pricecharting_id = 'pc_0'").first()["price_ungraded"] == 99.0
+
+    def put(stored, batch):
+        return upsert(stored, batch, "pricecharting_id", cols, ["row_seq"], ["row_seq"])
+
+    def held(table):
+        return {r["pricecharting_id"]: r["price_ungraded"] for r in table.collect()}
+
+    stored = put(put(None, prices(spark, 1, moth=3.5, heron=0.25)), prices(spark, 2, heron=0.75, newt=8.0))
+    assert held(stored) == {"moth": 3.5, "heron": 0.75, "newt": 8.0} and stored.count() == 3
+    again = put(stored, prices(spark, 2, heron=0.75, newt=8.0))
+    assert sorted(map(str, again.collect())) == sorted(map(str, stored.collect()))
 
 
 def test_snapshots_never_overwrite(spark):
@@ -120,14 +122,14 @@ def test_slices_tile_the_order(spark, limit):
 
 def test_csv_round_trip(spark):
     # Made-up rows with commas, quotes, line breaks, empty text and nulls.
-    rows = [("a,b", 'say "hi"', "line\nbreak", ["x"]), ("", None, "é", []), ("plain", "x", "y", None)]
+    rows = [("a,b", 'say "hi"', "line\nbreak", ["x"]), ("", None, "é", []), (" edge\t", "x", "y ", None)]
     df = spark.createDataFrame(rows, "a string, b string, c string, cells array<string>")
     path = fresh_workspace(spark, "test-csv") + "/out"
     write_csv(df, path, mode="overwrite")
     cols = write_csv(df, path, mode="overwrite")
     assert cols == ["a", "b", "c"]
     back = sorted((tuple(r) for r in read_csv(spark, path, cols).collect()), key=str)
-    assert back == sorted([("a,b", 'say "hi"', "line\nbreak"), (None, None, "é"), ("plain", "x", "y")], key=str)
+    assert back == sorted([("a,b", 'say "hi"', "line\nbreak"), (None, None, "é"), (" edge\t", "x", "y ")], key=str)
 
 
 def test_running_total_splits_a_hot_group(spark):
