@@ -12,9 +12,6 @@ import re
 
 import numpy as np
 
-# Distinct chunks that one Python worker remembers before it starts afresh.
-TABLE_SIZE = 600_000
-
 # White space before a space: the two may form one token, so the text is encoded whole.
 _JOINED_SPACE = re.compile(r"[^\S ] ")
 
@@ -24,6 +21,8 @@ _loaded: dict[tuple, "ChunkTable"] = {}
 class ChunkTable:
     """Ids of distinct chunks for one tokenizer, as little-endian unsigned integers."""
 
+    # Distinct chunks that one Python worker remembers before it starts afresh.
+    most = 600_000
     dtype = np.dtype("<u4")
     whole = staticmethod(lambda text: True)
 
@@ -49,7 +48,7 @@ class ChunkTable:
         rest = [i for i in range(len(texts)) if out[i] is None]
         split = [texts[i].split(" ") for i in rest]
         heads = self.encode_first([words[0] for words in split])
-        if len(self.known) > TABLE_SIZE:
+        if len(self.known) > self.most:
             self.known.clear()
         known = self.known
         missing = list({word for words in split for word in words[1:] if word not in known})
@@ -103,6 +102,8 @@ class ByteLevelTable(ChunkTable):
 class PieceTable(ChunkTable):
     """SentencePiece: spaces become markers, which begin pieces but never end or split them."""
 
+    most = 200_000
+
     def __init__(self, model: bytes):
         import sentencepiece
 

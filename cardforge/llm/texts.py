@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from cardforge.session import fresh_workspace
 
 # Text bytes that one Python step works on at a time; a longer text is a step of its own.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 3 << 19
 
 # The ASCII white space that separates words: tab to carriage return, and space.
 WHITE = np.zeros(256, dtype=bool)
@@ -59,6 +59,8 @@ def add_columns(
                     x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x) for x in compute(part)
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        # The worker lives on for other tasks; it need not hold this one's buffers.
+        pa.default_memory_pool().release_unused()
 
     needed = list(dict.fromkeys([*kept, "text", *(read or [])]))
     return docs.select(*needed).mapInArrow(run, schema)
