@@ -60,7 +60,12 @@ def new_keys_only(market_keyed: DataFrame, base_keyed: DataFrame) -> DataFrame:
 def backfill_prices(base_keyed: DataFrame, market_keyed: DataFrame) -> DataFrame:
     """Base rows get the pc_* values of the first market row of their key;
     values already present win."""
-    first = first_market_prices(market_keyed)
+    return fill_prices(base_keyed, first_market_prices(market_keyed))
+
+
+def fill_prices(base_keyed: DataFrame, first: DataFrame) -> DataFrame:
+    """Base rows take the pc_* values they lack from ``first``, which has one
+    row per key."""
     renamed = first.select("card_key", *[F.col(c).alias(f"_new_{c}") for c in PC_COLUMNS])
     joined = base_keyed.join(renamed, "card_key", "left")
     for c in PC_COLUMNS:
@@ -169,12 +174,13 @@ def merged_cards(src: Sources, images: bool = True) -> DataFrame:
     else:
         raise ValueError("no base source: catalog, market, gallery and articles are all absent")
 
-    # User-defined sources follow the market, each adding cards whose key no
-    # earlier source has.
+    # User-defined sources follow the market.  Each fills in prices that
+    # earlier cards lack, and adds cards whose key no earlier source has.
     for rank, extra in enumerate(src.extra or [], start=3):
         extra_keyed = with_key(extra)
         fresh = new_keys_only(extra_keyed, cards).withColumns({"_seg": F.lit(rank), "_seq": F.col("row_seq")})
-        cards = cards.unionByName(_pad(fresh, base_fields + [f for f in cards_extra_fields(cards)]))
+        first = first_per_group(extra_keyed.filter(F.col("card_key").isNotNull()), ["card_key"], ["row_seq"], PC_COLUMNS)
+        cards = fill_prices(cards, first).unionByName(_pad(fresh, base_fields + [f for f in cards_extra_fields(cards)]))
     cards = first_per_identity(cards, ["_seg", "_seq"])
     # Image columns feed no star table or feature, so callers that only
     # need those skip the two image joins.

@@ -103,8 +103,12 @@ def sold_rows(listings: DataFrame) -> DataFrame:
 
 def sold_price_stats(listings: DataFrame, queue: DataFrame) -> DataFrame:
     """Average, lowest and highest sold price and number of sales per key."""
-    prices = sold_rows(listings).select("search_query", "sold_price")
-    rows = prices.join(queue_identity(queue, "sold"), "search_query")
+    return price_stats(sold_rows(listings), queue)
+
+
+def price_stats(sold: DataFrame, queue: DataFrame) -> DataFrame:
+    """The same figures from sold rows that already have their price."""
+    rows = sold.select("search_query", "sold_price").join(queue_identity(queue, "sold"), "search_query")
     rows = rows.withColumn("card_key", card_key("card_name", "set_name", "card_number"))
     rows = rows.filter(F.col("card_key").isNotNull())
     agg = rows.groupBy("card_key").agg(

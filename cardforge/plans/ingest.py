@@ -124,7 +124,10 @@ def ingest_market_batch(spark: SparkSession, tables_dir: str, limit: int = MARKE
 
 def latest_market(store: TableStore) -> DataFrame:
     """The market table with its row order, one row per id (the stored table
-    may still hold several rows of an id before its first upsert)."""
+    may still hold several rows of an id before its first upsert); no rows
+    before the first record is taken."""
+    if store.read("market") is None:
+        return store.spark.createDataFrame([], schemas.struct(schemas.MARKET_FIELDS + [("row_seq", schemas.L)]))
     cols = schemas.MARKET_COLUMNS + ["batch_id", "row_seq", "scraped_at"]
     return upsert(None, store.read("market").select(*cols), "pricecharting_id", cols, ["row_seq"], ["row_seq"])
 
@@ -353,19 +356,21 @@ def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_full_refresh(spark: SparkSession, tables_dir: str, skip_ingest: bool = False,
-                     store: TableStore | None = None) -> DataFrame:
+                     store: TableStore | None = None, positioned: DataFrame | None = None) -> DataFrame:
     """Ingest the next market batch (unless skipped), merge, write the star
     tables and the feature table, and report; returns the feature table.
 
     Given the store of an earlier run, it continues from that run's market
-    table and offset and reports growth against that run's feature table."""
+    table and offset and reports growth against that run's feature table.
+    Given ``positioned`` market records, it parses no page."""
     store = store or seeded_store(spark, tables_dir, "refresh")
     runs = []
     if not skip_ingest:
         started = _now()
         try:
-            positioned = positioned_market_records(read_table(spark, tables_dir, "landed_pages"),
-                                                   read_table(spark, tables_dir, "card_sets"))
+            if positioned is None:
+                positioned = positioned_market_records(read_table(spark, tables_dir, "landed_pages"),
+                                                       read_table(spark, tables_dir, "card_sets"))
             taken = ingest_market_slice(store, positioned, market_offset(store), MARKET_LIMIT)
             runs.append(("market", started, True, taken, None, None))
         except Exception as exc:  # a failing source is recorded and the run goes on
@@ -385,6 +390,25 @@ def run_full_refresh(spark: SparkSession, tables_dir: str, skip_ingest: bool = F
     return current
 
 
+def refresh_series(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """A crawl from nothing, refreshed several times in a row.
+
+    The market table, progress and feature table start empty and pass from run
+    to run; market pages are parsed once for all of them.  Returns per run the
+    records it took, the offset it reached, and the feature rows before and after."""
+    store = TableStore(spark, fresh_workspace(spark, "series"))
+    positioned = positioned_market_records(read_table(spark, tables_dir, "landed_pages"),
+                                           read_table(spark, tables_dir, "card_sets"))
+    rows, offset = [], 0
+    for run_no in range(1, runs + 1):
+        run_full_refresh(spark, tables_dir, store=store, positioned=positioned)
+        reached = market_offset(store)
+        rows.append((run_no, reached - offset, reached, *store.read("growth").select("before_rows", "after_rows", "added").first()))
+        offset = reached
+    return spark.createDataFrame(rows, "run_no int, records_taken bigint, new_offset bigint, before_rows bigint, "
+                                       "after_rows bigint, added bigint")
+
+
 def growth(previous: DataFrame | None, current: DataFrame) -> DataFrame:
     """Feature rows before and after a run and the difference (one row)."""
     before = previous.select(F.lit(0).alias("_after")) if previous is not None else None

@@ -5,7 +5,7 @@ import datetime as dt
 from cardforge import schemas
 from cardforge.functions import html as H
 from cardforge.operators.custom import CustomSource, ingest_custom_batch
-from cardforge.plans import cards
+from cardforge.plans import cards, dealer
 from cardforge.session import fresh_workspace
 from cardforge.sources.store import TableStore
 
@@ -61,3 +61,21 @@ def test_custom_source_ingests_and_merges(spark):
     merged = merge_sources(cards.load_sources(spark, folder, extra=[SHOP.adapt(table)])).orderBy("ord").collect()
     assert [r["card_id"] for r in merged] == ["m1"] + [f"s{i}" for i in range(10) if i != 1]
     assert [r["ord"] for r in merged] == list(range(1, 11))
+
+
+def test_dealer_fills_missing_prices_and_adds_cards(spark):
+    """Made-up stock: the first row of a key gives its prices, the last row of a sku stays."""
+    folder = fresh_workspace(spark, "test-dealer")
+    market = [("m1", "MARKET", "Card 1", "Card 1 #1", "pokemon-base-set", "Base Set", "1", None, False, False,
+               None, None, 20.0, 1, 0, dt.datetime(2026, 1, 1))]
+    spark.createDataFrame(market, schemas.struct(schemas.MARKET_FIELDS + [
+        ("batch_id", schemas.L), ("row_seq", schemas.L), ("scraped_at", schemas.T.TimestampType())])) \
+        .write.parquet(f"{folder}/market_rows.parquet")
+    stock = [("a", "CARD 1 ", "base set", "001", None, 9.0, 0), ("b", "Card 1", "Base Set", "1", 7.0, 8.0, 1),
+             ("c", "Card 2", "Base Set", "N/A", 3.0, None, 2), ("c", "Card 2", "Base Set", "N/A", 4.0, None, 3)]
+    spark.createDataFrame(stock, "sku string, title string, expansion string, collector_no string, asking_price double, "
+                                 "graded_price double, row_seq long").write.parquet(f"{folder}/dealer_cards.parquet")
+    for batch in (1, 3, 100):
+        rows = dealer.merge_with_dealer(spark, folder, batch).orderBy("ord").collect()
+        assert [(r["card_id"], r["data_source"], r["card_number"], r["pc_price_ungraded"], r["pc_price_graded"], r["pc_price_complete"])
+                for r in rows] == [("m1", "MARKET", "1", None, 9.0, 20.0), ("c", "DEALER", None, 4.0, None, None)]

@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same, duck
 from cardforge.operators import merge_sql as M
-from cardforge.plans import cards, ingest, market, pages, progress, records
+from cardforge.plans import cards, forecasts, ingest, linking, market, pages, progress, records
 from cardforge.plans import records_sql as R
 from cardforge.plans import reports_sql as P
 
@@ -39,6 +39,8 @@ SINGLE_TABLE = [
     (market.slice_by_offset, P.SLICE_BY_OFFSET_SQL),
     (market.price_history_by_set, P.PRICE_HISTORY_BY_SET_SQL),
     (pages.stale_pages, P.STALE_PAGES_SQL),
+    (linking.card_crosswalk, linking.CARD_CROSSWALK_SQL),
+    (forecasts.price_training_set, forecasts.PRICE_TRAINING_SET_SQL),
     (progress.source_run_totals, P.SOURCE_RUN_TOTALS_SQL),
     (market.raw_inventory, P.RAW_INVENTORY_SQL),
     (pages.usable_pages, P.USABLE_PAGES_SQL),
