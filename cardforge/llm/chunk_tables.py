@@ -11,10 +11,15 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # White space before a space: the two may form one token, so the text is encoded whole.
 _JOINED_SPACE = re.compile(r"[^\S ] ")
 
+# Latin letters, then what begins with another ASCII character: byte-level pre-tokens end between the two.
+_LETTERS_FIRST = r"(?s)^(?P<letters>[A-Za-zÀ-ÖØ-öø-ɏ]+)(?P<rest>[\x00-@\[-`{-\x7f].*)$"
+
 _loaded: dict[tuple, "ChunkTable"] = {}
 
 
@@ -27,7 +32,7 @@ class ChunkTable:
     whole = staticmethod(lambda text: True)
 
     def __init__(self):
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         raise NotImplementedError
@@ -46,18 +51,34 @@ class ChunkTable:
         for i, ids in zip(whole, self.encode_whole([texts[i] for i in whole])):
             out[i] = ids
         rest = [i for i in range(len(texts)) if out[i] is None]
-        split = [texts[i].split(" ") for i in rest]
-        heads = self.encode_first([words[0] for words in split])
-        if len(self.known) > self.most:
-            self.known.clear()
-        known = self.known
-        missing = list({word for words in split for word in words[1:] if word not in known})
-        known.update(zip(missing, self.encode_chunks(missing)))
-        ids_of = known.__getitem__
-        for i, head, words in zip(rest, heads, split):
-            out[i] = head + b"".join(map(ids_of, words[1:]))
+        heads, tails = [], []
+        for i in rest:
+            head, _, tail = texts[i].partition(" ")
+            heads.append(head)
+            tails.append(tail)
+        # Arrow finds the batch's distinct words and lays their ids end to end; a text is one slice of them.
+        split = pc.split_pattern(pa.array(tails, pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        coded = self.ids_of(words.dictionary).take(words.indices)
+        _, offsets, data = coded.buffers()
+        edges = np.frombuffer(offsets, np.int64, len(coded) + 1)[split.offsets.to_numpy()].tolist() if rest else []
+        data = memoryview(data or b"")
+        for i, head, start, end in zip(rest, self.encode_first(heads), edges, edges[1:]):
+            out[i] = head + data[start:end]
         return out
 
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of words that follow a space; the empty word has none."""
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, distinct))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if len(self.known) > self.most:
+            self.known = {"": b""}
+        for i, ids in zip(missing, self.encode_chunks([distinct[i] for i in missing])):
+            found[i] = self.known[distinct[i]] = ids
+        return pa.array(found, pa.large_binary()).take(words.indices)
+
 
 class ByteLevelTable(ChunkTable):
     """Byte-level BPE whose pre-tokens begin with at most one space."""
@@ -81,7 +102,22 @@ class ByteLevelTable(ChunkTable):
 
     encode_first = encode_whole
 
+    def ids_of(self, words):
+        """Words often differ only in what follows their letters, so each distinct half is encoded once."""
+        halves = pc.extract_regex(words, _LETTERS_FIRST)
+        none = pa.scalar("", words.type)
+        # A space, which no word has, marks second halves.
+        rest = pc.binary_join_element_wise(pa.scalar(" ", words.type), pc.struct_field(halves, "rest"), none)
+        first = super().ids_of(pc.coalesce(pc.struct_field(halves, "letters"), words))
+        return pc.binary_join_element_wise(first, super().ids_of(pc.coalesce(rest, none)), pa.scalar(b"", first.type))
+
     def encode_chunks(self, words):
+        """Second halves are encoded behind a letter, whose ids are then taken off."""
+        coded = self.encode_joined(["a" + word[1:] if word[0] == " " else word for word in words])
+        letter = len(self.encode_whole([" a"])[0])
+        return [ids[letter:] if word[0] == " " else ids for word, ids in zip(words, coded)]
+
+    def encode_joined(self, words: list[str]) -> list[bytes]:
         """Many chunks at a time: each begins at the one token that leads with a space."""
         out: list[bytes] = []
         for at in range(0, len(words), 256):

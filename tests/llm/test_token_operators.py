@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cardforge.llm import token_files
+from cardforge.llm.chunk_tables import ByteLevelTable, PieceTable, read_model
 from cardforge.llm.piece_ids import encode_pieces
 
 
@@ -52,3 +53,16 @@ def test_pieces_equal_the_library(odd_docs, no_docs):
         assert np.frombuffer(r["token_ids"], "<u4").tolist() == want
         assert (r["n_tokens"], r["decoded"]) == (len(want), library.decode(want))
     assert encode_pieces(no_docs, path("piece_bpe_32k.model")).count() == 0
+
+
+def test_words_split_at_their_letters_have_the_library_s_ids():
+    texts = [
+        "", "a", " a", "one", "don't stop. The end.", "x\n\nThe y.\n\nZed", "a naïve× word÷ ɏa. ʰb,x aª, µm,",
+        "12ab, ab12 a_b it'S we'll''", "a <|endoftext|>b c,<|endoftext|>", "日本, 語a b,日本", "a\x00b c\x00 d\x7f.", "a \t b",
+    ]
+    for kind, file in ((ByteLevelTable, "byte_bpe_50k.json"), (PieceTable, "piece_bpe_32k.model")):
+        table = kind(read_model(path(file)))
+        assert table.encode([]) == []
+        assert table.encode(texts) == table.encode_whole(texts)
+        table.most = 1  # the table starts afresh between batches
+        assert [table.encode([text])[0] for text in texts] == table.encode_whole(texts)
