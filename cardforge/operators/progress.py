@@ -6,10 +6,10 @@ the record total to it) and ``reset`` (forgets a source, or every source
 when the source is null).  The log is ordered by ``event_id``; event times
 can be late and never decide the order.
 
-The fold is two aggregations over the log, never a per-event loop: the
+The fold is a few aggregations over the log, never a per-event loop: the
 first finds, per source, the last reset and the last offset event; the
-second sums and picks the latest values after them.  Both aggregate with
-partial aggregation, so one busy source does not end up in one task.
+others sum, count and pick the latest values after them.  All aggregate
+partially before a shuffle, so one busy source does not end up in one task.
 """
 
 from __future__ import annotations
@@ -19,25 +19,25 @@ from pyspark.sql import functions as F
 
 from cardforge import schemas
 
-def _global_reset(events: DataFrame) -> DataFrame:
-    """The last reset of every source at once: a one-row table."""
-    return events.filter((F.col("kind") == "reset") & F.col("source").isNull()).agg(
-        F.max("event_id").alias("_global_reset")).withColumn("_one", F.lit(1))
-
 
 def live_events(events: DataFrame) -> DataFrame:
     """Events of each source that come after its last reset, tagged with the
-    id of the source's last offset event."""
-    ev = events.filter(F.col("source").isNotNull())
-    per_source = ev.groupBy("source").agg(
-        F.max(F.when(F.col("kind") == "reset", F.col("event_id"))).alias("_reset"))
-    g = _global_reset(events)
-    ev = ev.join(per_source, "source").withColumn("_one", F.lit(1)).join(F.broadcast(g), "_one", "left")
-    cut = F.greatest(F.coalesce("_reset", F.lit(-1)), F.coalesce("_global_reset", F.lit(-1)))
-    live = ev.filter((F.col("event_id") > cut) & (F.col("kind") != "reset"))
-    last_offset = live.filter(F.col("kind") == "set_offset").groupBy("source").agg(
-        F.max("event_id").alias("_last_offset_id"))
-    return live.join(last_offset, "source", "left").drop("_reset", "_global_reset", "_one")
+    id of the source's last offset event.
+
+    One aggregate finds both ids; its result has one row per source, so it is
+    broadcast and the log itself is not shuffled."""
+    def last(kind: str):
+        return F.max(F.when(F.col("kind") == kind, F.col("event_id")))
+
+    marks = events.groupBy("source").agg(last("reset").alias("_reset"), last("set_offset").alias("_last_offset_id"))
+    # A reset without a source holds for every source.
+    marks = marks.agg(F.max(F.when(F.col("source").isNull(), F.col("_reset"))).alias("_all"),
+                      F.collect_list(F.struct("source", "_reset", "_last_offset_id")).alias("_marks"))
+    marks = marks.select("_all", F.inline("_marks")).select(
+        "source", "_last_offset_id", F.coalesce(F.greatest("_reset", "_all"), F.lit(-1)).alias("_cut"))
+    live = events.filter(F.col("source").isNotNull() & (F.col("kind") != "reset")).join(F.broadcast(marks), "source")
+    return live.filter(F.col("event_id") > F.col("_cut")).withColumn(
+        "_last_offset_id", F.when(F.col("_last_offset_id") > F.col("_cut"), F.col("_last_offset_id"))).drop("_cut")
 
 
 def fold_progress(events: DataFrame) -> DataFrame:
@@ -48,18 +48,21 @@ def fold_progress(events: DataFrame) -> DataFrame:
     rid = F.when(is_update & F.col("last_record_id").isNotNull() & (F.col("last_record_id") != ""),
                  F.col("event_id"))
     page = F.when(is_update & F.col("last_page").isNotNull(), F.col("event_id"))
-    agg = live.groupBy("source").agg(
+    state = live.groupBy("source").agg(
         F.max_by("offset_value", F.when(F.col("kind") == "set_offset", F.col("event_id"))).alias("_offset"),
         F.sum(F.when(is_update & after_offset, F.coalesce("records_added", F.lit(0)))).alias("_added"),
         F.max_by("last_record_id", rid).alias("last_record_id"),
         F.max_by("last_page", page).alias("_page"),
         F.max_by("event_time", F.col("event_id")).alias("last_run"),
     )
-    sets = live.filter((F.col("kind") == "update") & F.col("completed_set").isNotNull() & (F.col("completed_set") != "")) \
-        .groupBy("source").agg(F.count_distinct("completed_set").alias("n_completed_sets"))
-    ids = live.filter(F.col("kind") == "update").select("source", F.explode("seen_ids").alias("_id")) \
-        .filter(F.col("_id").isNotNull()).groupBy("source").agg(F.count_distinct("_id").alias("n_seen_ids"))
-    out = agg.join(sets, "source", "left").join(ids, "source", "left")
+    # Completed sets and seen ids are counted together, each distinct value once.
+    done = live.filter(is_update).select("source", F.explode(F.concat(
+        F.array(F.struct(F.lit(True).alias("is_set"), F.nullif("completed_set", F.lit("")).alias("value"))),
+        F.transform(F.coalesce("seen_ids", F.array().cast("array<string>")),
+                    lambda i: F.struct(F.lit(False).alias("is_set"), i.alias("value"))))).alias("_d"))
+    done = done.select("source", "_d.*").filter(F.col("value").isNotNull()).distinct().groupBy("source").agg(
+        F.count_if("is_set").alias("n_completed_sets"), F.count_if(~F.col("is_set")).alias("n_seen_ids"))
+    out = state.join(F.broadcast(done), "source", "left")
     offset = F.coalesce(F.col("_offset"), F.lit(0)).cast("bigint")
     return out.select(
         "source",

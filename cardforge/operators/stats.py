@@ -8,7 +8,7 @@ validation, and estimates count only for searches with no valid sold row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardforge.functions.cleaning import card_key, clean_price, exact_mean
@@ -50,7 +50,9 @@ def queue_identity(queue: DataFrame, source: str) -> DataFrame:
 
 def population_stats(grade_rows: DataFrame, queue: DataFrame) -> DataFrame:
     """Graded population per card key: totals, 10s, 9s and the share of 10s."""
-    totals = grade_totals(grade_rows).select("search_query", "total", "grade_10", "grade_9")
+    # Summed per search first, so a search with many rows is small before the join.
+    totals = grade_totals(grade_rows).groupBy("search_query").agg(
+        *[F.sum(c).alias(c) for c in ("total", "grade_10", "grade_9")])
     rows = totals.join(queue_identity(queue, "population"), "search_query")
     rows = rows.withColumn("card_key", card_key("card_name", "set_name", "card_number"))
     rows = rows.filter(F.col("card_key").isNotNull())
@@ -87,12 +89,16 @@ def valid_listings(listings: DataFrame) -> DataFrame:
 
 def fallback_source(valid: DataFrame) -> DataFrame:
     """Per search: its sold-listing rows if it has any, else its estimates,
-    whose missing titles become the search text."""
-    sold = valid.filter(F.col("data_source") == SOLD)
-    has_sold = sold.select("search_query").distinct()
-    estimates = valid.filter(F.col("data_source") == ESTIMATES).join(has_sold, "search_query", "left_anti")
-    estimates = estimates.withColumn("listing_title", F.coalesce("listing_title", "search_query"))
-    return sold.unionByName(estimates)
+    whose missing titles become the search text.
+
+    Takes listings already cut to a few per search and site, so that no
+    search is large; they are read once."""
+    is_sold = F.col("data_source") == SOLD
+    has_sold = F.max(is_sold).over(Window.partitionBy("search_query"))
+    kept = valid.filter(F.col("data_source").isin(SOLD, ESTIMATES)).withColumn("_has_sold", has_sold)
+    kept = kept.filter(is_sold | ~F.col("_has_sold") | F.col("search_query").isNull()).drop("_has_sold")
+    return kept.withColumn("listing_title", F.when(is_sold, F.col("listing_title")).otherwise(
+        F.coalesce("listing_title", "search_query")))
 
 
 def sold_rows(listings: DataFrame) -> DataFrame:

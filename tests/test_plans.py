@@ -56,3 +56,18 @@ def test_first_per_key_aggregates_before_the_shuffle(spark, sf001):
 def test_top_n_limits_groups_before_the_shuffle(spark, sf001):
     plan = plan_of(market.top_cards_by_set(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_progress_fold_reads_the_log_four_times_and_never_shuffles_it_by_source(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(progress.fold_progress(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("FileScan parquet") <= 4
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_sold_rows_read_the_listings_once(spark, sf001):
+    assert plan_of(records.fallback_source(spark, sf001)).count("FileScan parquet") == 1
