@@ -6,6 +6,7 @@ label's probability at each word, and a text's language is the one with most wor
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +19,11 @@ from cardforge.llm.texts import add_columns, hash_distinct, mix, split_words, st
 
 UNKNOWN = "und"
 
-# Bounds of the training sample: rows, by a hash of their id, and characters of them.
-TRAINING_ROWS = 1_500
+# Bounds of the training sample: texts of each language, and characters, which the languages share equally.
+LANGUAGE_TEXTS = 400
 TRAINING_CHARS = 2_500_000
+# The part of its language's characters that one text may take; a longer text is read up to there.
+TEXT_SHARE = 0.1
 
 # Features are hashed into this many weights per label.
 BUCKETS = 1 << 18
@@ -125,20 +128,40 @@ class LanguageModel:
         return out
 
 
+def draw_texts(docs: DataFrame) -> list[tuple[str, str]]:
+    """Texts and their languages to learn from: of every language the same number, or all it has.
+
+    Texts are drawn by a hash, so equal texts count once and the order of rows does not matter.
+    """
+    known = docs.where("text is not null and lang is not null").where(F.col("text").rlike(r"\p{L}"))
+    known = known.select("lang", F.xxhash64("text").alias("key"), "text")
+    sizes = known.select("lang", "key").distinct().groupBy("lang").count().collect()
+    if not sizes:
+        return []
+    share = max(1, TRAINING_CHARS // len(sizes))
+    most = max(1, int(share * TEXT_SHARE))
+    # Keys are spread evenly, so those up to this one are about twice the texts needed.
+    last = [(r["lang"], min(2**63 - 1, 2**64 * 2 * LANGUAGE_TEXTS // r["count"] - 2**63)) for r in sizes]
+    lasts = docs.sparkSession.createDataFrame(last, "lang string, last long")
+    drawn = known.join(F.broadcast(lasts), "lang").where("key <= last").groupBy("lang", "key")
+    texts = drawn.agg(F.min(F.substring("text", 1, most)).alias("text"))
+    rows, left, taken = [], {r["lang"]: share for r in sizes}, Counter()
+    for row in texts.orderBy(F.xxhash64("key"), "key", "lang").toLocalIterator():
+        lang, text = row["lang"], row["text"][: left[row["lang"]]]
+        if text and taken[lang] < LANGUAGE_TEXTS:
+            rows.append((text, lang))
+            left[lang] -= len(text)
+            taken[lang] += 1
+    return rows
+
+
 def fit_languages(docs: DataFrame) -> LanguageModel | None:
     """Learn from documents with a text and a language (``lang``); None where there are none.
 
     Every word of a training text bears the text's language.  The texts stand end to end, so the
     transitions between languages are learned where one text ends and the next begins.
     """
-    known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    chosen = known.select("doc_id", "lang").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "lang").limit(TRAINING_ROWS)
-    rows, chars = [], 0
-    for row in known.join(F.broadcast(chosen), ["doc_id", "lang"]).orderBy(F.xxhash64("doc_id"), "doc_id", "lang", "text").toLocalIterator():
-        chars += len(row["text"])
-        if rows and chars > TRAINING_CHARS:
-            break
-        rows.append((row["text"], row["lang"]))
+    rows = draw_texts(docs)
     words = split_words(pa.array([text for text, _ in rows], pa.string()), loose=True)
     ids, distinct = words.ids()
     if not len(ids):

@@ -78,6 +78,19 @@ def test_languages_on_held_out_documents(tables, odd_docs, no_docs):
     assert languages.identify_languages(odd_docs, None).where("lang_pred = 'und'").count() == odd_docs.count()
 
 
+def test_long_texts_and_rare_languages_are_learned(spark):
+    # Made-up sentences; one text is longer than the whole sample, and one language has 3 texts of 3,000.
+    english, german, finnish = "the cat sat on the wall", "der hund liegt unter dem tisch", "kissa istuu pienen talon katolla"
+    rows = [(i, f"{english if i % 2 else german} {i}", "en" if i % 2 else "de") for i in range(3_000)]
+    rows += [(-i, f"{finnish} {i}", "fi") for i in range(1, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    long = spark.range(5_000, 5_006).select("id", F.expr(f"repeat('{english} ', 120000 + cast(id as int))"), F.lit("en"))
+    model = languages.fit_languages(docs.union(long))
+    assert model.labels == ["de", "en", "fi"]
+    asked = spark.createDataFrame([(0, english), (1, german), (2, finnish)], "doc_id long, text string")
+    assert [r["lang_pred"] for r in languages.identify_languages(asked, model).orderBy("doc_id").collect()] == ["en", "de", "fi"]
+
+
 def test_long_texts_join_their_runs_exactly():
     import numpy as np
 
