@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardforge.llm.texts import add_columns, hash_distinct, mix, split_words, strings
+from cardforge.llm.texts import Words, add_columns, flat_bytes, hash_distinct, mix, split_words, strings
 
 UNKNOWN = "und"
 
@@ -213,16 +213,43 @@ def fit_languages(docs: DataFrame) -> LanguageModel | None:
     return model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, keep: list[str] | None = None) -> DataFrame:
+PARTS = T.ArrayType(
+    T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("lang", T.StringType())])
+)
+
+
+def _parts(column: pa.Array, words: Words, best: np.ndarray, known: np.ndarray, labels: list[str]) -> pa.Array:
+    """Runs of words with the same ``best`` label, for the texts that are ``known``; code points, end exclusive."""
+    doc = np.repeat(np.arange(len(known)), np.diff(words.bounds))
+    edge = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(best, prepend=-1) != 0))
+    last = np.append(edge[1:], len(doc))[: len(edge)] - 1
+    edge, last = edge[known[doc[edge]]], last[known[doc[edge]]]
+    points = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+    begin = points[flat_bytes(column)[1][doc[edge]]]
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(doc[edge], minlength=len(known)))])
+    columns = [points[words.starts[edge]] - begin, points[words.ends[last]] - begin]
+    names = pa.array(labels, pa.string()).take(pa.array(best[edge]))
+    runs = pa.StructArray.from_arrays([*(pa.array(c, pa.int64()) for c in columns), names], names=["start", "end", "lang"])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs)
+
+
+def identify_languages(
+    docs: DataFrame, model: LanguageModel | None, keep: list[str] | None = None, parts: bool = True
+) -> DataFrame:
     """Append ``lang_pred`` and ``score``, the mean probability of that language over the words.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is every text without a
-    model.  Existing columns with these names are replaced.
+    With ``parts``, also append ``lang_parts``: start, end and language of each run of words in one
+    language, so a text that changes its language has several.
+
+    A text that is null or has no letter is ``und`` with score 0 and has no parts, and so is every
+    text without a model.  Existing columns with these names are replaced.
     """
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    fields += [T.StructField("lang_parts", PARTS)] if parts else []
     if model is None:
-        rest = [c for c in (docs.columns if keep is None else keep) if c.lower() not in ("lang_pred", "score")]
-        return docs.select(*rest, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        rest = [c for c in (docs.columns if keep is None else keep) if c.lower() not in {f.name for f in fields}]
+        none = [F.lit(UNKNOWN), F.lit(0.0), F.array().cast(PARTS)]
+        return docs.select(*rest, *(value.alias(f.name) for value, f in zip(none, fields)))
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(part):
@@ -230,16 +257,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, keep: list[
         words = split_words(part.column("text"), loose=True)
         sizes = np.diff(words.bounds)
         ids, distinct = words.ids()
-        share = np.zeros((len(sizes), len(model.labels)))
+        share, chances = np.zeros((len(sizes), len(model.labels))), np.zeros((0, len(model.labels)))
         if len(ids):
             chances = model.posteriors(model.emissions(distinct)[ids], words.bounds)
             full = np.flatnonzero(sizes)
             share[full] = np.add.reduceat(chances, words.bounds[full], axis=0) / sizes[full, None]
         best = share.argmax(axis=1)
         known = [n > 0 and any(map(str.isalpha, text)) for n, text in zip(sizes.tolist(), strings(part.column("text")))]
-        return [
+        columns = [
             pa.array([model.labels[b] if k else UNKNOWN for b, k in zip(best.tolist(), known)], pa.string()),
             np.where(known, share.max(axis=1), 0.0).clip(0, 1),
         ]
+        if parts:
+            columns.append(_parts(part.column("text"), words, chances.argmax(axis=1), np.array(known, bool), model.labels))
+        return columns
 
     return add_columns(docs, compute, fields, keep)

@@ -91,7 +91,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its language, learned from the documents that are not held out."""
     docs = documents(spark, folder)
     model = languages.fit_languages(docs.where(fold() % 5 != 0))
-    found = languages.identify_languages(docs, model, keep=["doc_id"])
+    found = languages.identify_languages(docs, model, keep=["doc_id"], parts=False)
     return found.select("doc_id", (fold() % 5 == 0).alias("held_out"), "lang_pred", "score")
 
 

@@ -91,6 +91,19 @@ def test_long_texts_and_rare_languages_are_learned(spark):
     assert [r["lang_pred"] for r in languages.identify_languages(asked, model).orderBy("doc_id").collect()] == ["en", "de", "fi"]
 
 
+def test_parts_of_a_text_that_changes_its_language(spark, odd_docs):
+    # Made-up sentences.
+    english, german = "the cat sat on the wall and the dog slept", "der müde hund liegt unter dem tisch und schläft"
+    rows = [(i, english if i % 2 else german + f" {i}", "en" if i % 2 else "de") for i in range(40)]
+    model = languages.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    text = f" {german}. {english}!"
+    asked = spark.createDataFrame([(0, text), (1, "12 34"), (2, None), (3, english)], "doc_id long, text string")
+    found = [r["lang_parts"] for r in languages.identify_languages(asked, model).orderBy("doc_id").collect()]
+    assert [(text[p["start"] : p["end"]], p["lang"]) for p in found[0]] == [(german + ".", "de"), (english + "!", "en")]
+    assert found[1] == found[2] == [] and [tuple(p) for p in found[3]] == [(0, len(english), "en")]
+    assert languages.identify_languages(odd_docs, None).where("size(lang_parts) = 0").count() == odd_docs.count()
+
+
 def test_long_texts_join_their_runs_exactly():
     import numpy as np
 
