@@ -38,12 +38,27 @@ LEAST_SCORE = 0.5
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]*+")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DIGIT = re.compile("[0-9]")
 
+# Countries by the length of their bank numbers, spaces not counted.
+IBAN_SIZES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+# What follows the country and check digits: groups of four and a shorter last one, with or without spaces.
+IBAN_RESTS = {
+    country: re.compile(rf"(?: ?[A-Z0-9]{{4}}){{{size // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{size % 4}}}" if size % 4 else "") + "(?![A-Za-z0-9])")
+    for size, countries in IBAN_SIZES.items()
+    for country in countries.split()
+}
+OTHER_IBAN_REST = re.compile(r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+
 
 def luhn(digits: str) -> bool:
     """Every second digit from the right doubled, digits summed: a multiple of ten."""
@@ -71,6 +86,18 @@ def emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def bank_numbers(text: str) -> list[tuple[int, int]]:
+    """Spans of bank numbers, each as long as its country's are, whatever words or numbers follow."""
+    found, free = [], 0
+    for head in IBAN.finditer(text):
+        start = head.start()
+        rest = IBAN_RESTS.get(head[0][:2], OTHER_IBAN_REST).match(text, head.end())
+        if start >= free and rest and mod_97(head[0] + rest[0]):
+            free = rest.end()
+            found.append((start, free))
+    return found
+
+
 def _digits(span: str) -> str:
     return re.sub("[^0-9]", "", span)
 
@@ -83,7 +110,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         found += [("card", *m.span()) for m in CARD.finditer(text) if 13 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
         if "+" in text:
             found += [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
-        found += [("iban", *m.span()) for m in IBAN.finditer(text) if mod_97(m[0])]
+        found += [("iban", *span) for span in bank_numbers(text)]
         found += [("national_id", *m.span()) for m in NATIONAL_ID.finditer(text)]
     scored = []
     for kind, start, end in found:

@@ -18,6 +18,10 @@ CASES = {
     "call +1 (555) 010-9999 today": ["phone"],
     "bank account GB82 WEST 1234 5698 7654 32 ok": ["iban"],
     "bank account GB83 WEST 1234 5698 7654 32 ok": [],
+    "IBAN BE68 5390 0754 7034 BIC GKCCBEBB": ["iban"],
+    "IBAN ES91 2100 0418 4502 0005 1332 2024 PAID": ["iban"],
+    "IBAN AT611904300234573201 EUR 50": ["iban"],
+    "account DE12 ABCD BE68 5390 0754 7034 ok": ["iban"],
     "her ssn is 078-05-1120": ["national_id"],
     "part 078-05-1120 fits": [],
 }
