@@ -161,13 +161,24 @@ def near_duplicates(docs: DataFrame, words_each: int = 3, most_bits: int = 2) ->
 
 
 def drop_near_duplicates(docs: DataFrame, words_each: int = 3, most_bits: int = 2) -> DataFrame:
-    """One row from each group of near duplicates: that with the smallest doc_id.
+    """One row from each group of near duplicates: that with the smallest doc_id, then fingerprint, then text.
 
-    Of rows that share that doc_id one stays, and so does one of a group without any doc_id.
+    Rows without a doc_id come last.  Rows that share a doc_id stay if they are of different groups.
     """
-    judged = save(docs.sparkSession, near_duplicates(docs, words_each, most_bits), "near-duplicates")
-    firsts = judged.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(firsts, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    groups = judged.where("component_id is null").select("fingerprint", "first_fingerprint").distinct()
-    unnamed = fingerprint(docs.where("doc_id is null"), words_each).join(groups, "fingerprint")
-    return kept.union(unnamed.dropDuplicates(["first_fingerprint"]).select(docs.columns))
+    spark = docs.sparkSession
+    judged = save(spark, near_duplicates(docs, words_each, most_bits), "near-duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint")).alias("first")
+    firsts = judged.groupBy("first_fingerprint").agg(first).select("first.doc_id", "first.fingerprint")
+    single = judged.where("doc_id is not null").groupBy("doc_id").count().where("count = 1")
+    kept = docs.join(firsts.join(single, "doc_id", "left_semi"), "doc_id", "left_semi").select(docs.columns)
+    # Where a doc_id does not tell rows apart, their fingerprints do.
+    shared = save(spark, firsts.join(single, "doc_id", "left_anti"), "shared-ids")
+    if shared.isEmpty():
+        return kept
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
+    ids = shared.select(F.col("doc_id").alias("id")).distinct()
+    rows = fingerprint(rows.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi"), words_each)
+    wanted = shared.select(F.col("doc_id").alias("id"), F.col("fingerprint").alias("print"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("fingerprint") == F.col("print"))
+    chosen = rows.join(wanted, same, "left_semi").groupBy("doc_id", "fingerprint")
+    return kept.union(chosen.agg(F.min_by("row", F.coalesce("text", F.lit(""))).alias("row")).select("row.*"))

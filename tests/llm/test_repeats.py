@@ -119,6 +119,13 @@ def test_near_duplicates_and_their_removal(odd_docs):
     assert {r["fingerprint"] for r in rows if r["doc_id"] in (2, 3, 4)} == {0}
 
 
+def test_unrelated_texts_with_one_id_all_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("ash", "birch", "cedar", "elm")]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (2, texts[2]), (None, texts[2]), (None, texts[3]), (3, texts[0])]
+    kept = fingerprints.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [(texts[0], 1), (texts[1], 1), (texts[2], 2), (texts[3], None)]
+
+
 def test_leaks_are_found_whole_and_inside_long_texts(spark, make_docs, no_docs):
     item = " ".join(f"item{i}" for i in range(40))
     other = " ".join(f"other{i}" for i in range(12))
