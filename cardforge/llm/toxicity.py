@@ -40,10 +40,11 @@ FEATURES = [
 ]
 
 
-def term_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the terms that each distinct word has, 0 where it has none, and whether it mixes letters and digits.
+def term_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the terms that each distinct word has, 0 where it has none, whether it mixes letters and digits, and its hash.
 
-    The first key stands for the whole word, the others for its beginnings.
+    The first key stands for the whole word, the others for its beginnings.  Words too short for a
+    term have a hash all the same.
     """
     n = len(words)
     offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + n + 1]
@@ -53,14 +54,15 @@ def term_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     digits = digit[offsets[1:]] - digit[offsets[:-1]]
     keys = np.zeros((n, 1 + len(STEMS)), np.uint64)
     low = np.uint64(0xFF)
-    keys[:, 0] = np.where(sizes >= STEMS[0], hash_distinct(words) & ~low, 0)
+    hashes = hash_distinct(words)
+    keys[:, 0] = np.where(sizes >= STEMS[0], hashes & ~low, 0)
     start = np.zeros(n, np.uint64)
     for k in range(max(STEMS)):
         inside = sizes > k
         start[inside] |= LETTERS[data[offsets[:-1][inside] + k]].astype(np.uint64) << np.uint64(56 - 8 * k)
         if k + 1 in STEMS:
             keys[:, 1 + STEMS.index(k + 1)] = np.where(inside, start | np.uint64(k + 1), 0)
-    return keys, (digits > 0) & (digits < sizes)
+    return keys, (digits > 0) & (digits < sizes), hashes
 
 
 def learn_lexicon(sample: DataFrame) -> dict[int, float]:
@@ -72,7 +74,7 @@ def learn_lexicon(sample: DataFrame) -> dict[int, float]:
             words = split_words(batch.column("text"), loose=True)
             ids, distinct = words.ids()
             doc = np.repeat(np.arange(len(toxic)), np.diff(words.bounds))
-            keys, _ = term_keys(distinct)
+            keys, _, _ = term_keys(distinct)
             pairs = np.unique(doc * max(1, len(distinct)) + ids)
             doc, word = np.divmod(pairs, max(1, len(distinct)))
             names, number = np.unique(keys, return_inverse=True)
@@ -105,7 +107,7 @@ def add_features(rows: DataFrame, lexicon: dict[int, float], keep: list[str]) ->
     """Append ``features``, one number for each of ``FEATURES``."""
     known = np.array(sorted(lexicon) or [0], np.int64)
     shipped = rows.sparkSession.sparkContext.broadcast((known, np.array([lexicon.get(k, 0.0) for k in known.tolist()])))
-    persons = hash_distinct(pa.array([w.encode() for w in SECOND_PERSON])) & ~np.uint64(0xFF)
+    persons = hash_distinct(pa.array([w.encode() for w in SECOND_PERSON]))
 
     def compute(part):
         known, strength = shipped.value
@@ -113,10 +115,10 @@ def add_features(rows: DataFrame, lexicon: dict[int, float], keep: list[str]) ->
         ids, distinct = words.ids()
         n = np.diff(words.bounds)
         doc = np.repeat(np.arange(len(n)), n)
-        keys, mixed = term_keys(distinct)
+        keys, mixed, hashes = term_keys(distinct)
         at = np.minimum(np.searchsorted(known, keys.view(np.int64)), len(known) - 1)
         weight = np.where(known[at] == keys.view(np.int64), strength[at], 0.0).max(axis=1)
-        weights, persons_at, data = weight[ids], np.isin(keys[:, 0], persons)[ids], words.data
+        weights, persons_at, data = weight[ids], np.isin(hashes, persons)[ids], words.data
         hit = weights > 0
 
         def total(x):

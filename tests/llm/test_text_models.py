@@ -65,6 +65,12 @@ def test_toxicity_on_held_out_documents(tables, odd_docs):
     assert len(odd) == odd_docs.count() and all(0 <= r["score"] <= 1 for r in odd)
 
 
+def test_short_words_count_as_second_person(make_docs):
+    rows = toxicity.add_features(make_docs([f"{w} xx" for w in toxicity.SECOND_PERSON] + ["it xx"]), {}, ["doc_id"]).orderBy("doc_id").collect()
+    density = [r["features"][toxicity.FEATURES.index("second person density")] for r in rows]
+    assert density == [0.5] * len(toxicity.SECOND_PERSON) + [0.0]
+
+
 def test_toxicity_without_examples(spark, odd_docs):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.drop_toxic(odd_docs, none).count() == odd_docs.count()
