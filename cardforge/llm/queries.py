@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardforge.llm import benchmark_leaks, byte_repeats, fingerprints, languages, passages, personal_data
-from cardforge.llm import piece_ids, repetition, token_files, toxicity
+from cardforge.llm import benchmark_leaks, byte_repeats, fingerprints, languages, manifest, passages, personal_data
+from cardforge.llm import nearest, piece_ids, repetition, token_files, toxicity
 from cardforge.llm.texts import fold
 
 END_OF_DOCUMENT = 2
@@ -105,3 +105,28 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its bytes, how many of them stand in repeated strings, and the hash of the rest."""
     cleaned = byte_repeats.remove_repeated_bytes(documents(spark, folder), digest=True)
     return cleaned.withColumnRenamed("kept", "kept_sha256")
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its leaf in the manifest, and whether its proof still leads to the root.
+
+    Of one document in seven, ``n_chars`` is raised by one before its proof is tried, which must fail.
+    """
+    docs = documents(spark, folder)
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    raised = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in fields]
+    docs = docs.withColumn("tampered", F.when(fold() % 7 == 0, manifest.row_hash(raised)))
+    proofs = manifest.build_manifest(docs, fields, branch="lang", order="doc_id", keep=["doc_id", "tampered"])
+    folded = manifest.fold_proof(F.coalesce("tampered", "leaf"), F.col("proof"))
+    siblings = F.array_join(F.transform("proof", lambda s: s["hash"]), "")
+    digests = proofs.select("doc_id", "leaf", "subroot", "root", manifest.digest(siblings).alias("proof_sha256"), folded.alias("folded_root"))
+    return digests.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def closest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five closest other embeddings of every fiftieth one, by inner product of 256ths."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    rounded = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vectors = table.select("vec_id", F.when(usable, rounded).alias("vector"))
+    return nearest.top_matches(vectors, vectors.where("vec_id % 50 = 0"))
