@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardforge.llm import benchmark_leaks, byte_repeats, fingerprints, languages, manifest, passages, personal_data
+from cardforge.llm import benchmark_leaks, byte_repeats, collocations, fingerprints, languages, manifest, passages, personal_data
 from cardforge.llm import nearest, piece_ids, repetition, token_files, toxicity
 from cardforge.llm.texts import fold
 
@@ -130,3 +130,8 @@ def closest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     vectors = table.select("vec_id", F.when(usable, rounded).alias("vector"))
     return nearest.top_matches(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language, the phrases whose words stand together more often than their parts suggest."""
+    return collocations.mine_phrases(documents(spark, folder), branch="lang").withColumnRenamed("branch", "lang")
