@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +18,9 @@ from cardforge.llm.texts import flat_bytes, hash_distinct, mix, save, steps, win
 from cardforge.llm.tries import DoubleArrayTrie
 from cardforge.operators.ordering import top_n_per_group
 
-# Phrases in one trie; more phrases take more tries, and each trie another pass over the texts.
-PHRASES_EACH = 500_000
+# Hashes that are looked for, and phrases that are counted, in one pass over the texts; more take more passes.
+HASHES_EACH = 4_000_000
+PHRASES_EACH = 600_000
 
 # Words longer than this are spelled by their hash, which keeps tries shallow.
 LONG_WORD = 24
@@ -65,10 +66,10 @@ def phrase_hashes(part: pa.RecordBatch, most_words: int):
 
 def spelled(words: list[bytes]) -> list[bytes]:
     """Words as a trie has them, each with a space behind it."""
-    if max(map(len, words), default=0) <= LONG_WORD:
-        return [w + b" " for w in words]
-    codes = hash_distinct(pa.array(words, pa.binary())).tolist()
-    return [b"\x01%016x " % h if len(w) > LONG_WORD else w + b" " for w, h in zip(words, codes)]
+    out = [w + b" " for w in words]
+    for i in np.flatnonzero(np.fromiter(map(len, words), np.int64, len(words)) > LONG_WORD).tolist():
+        out[i] = b"\x01%016x " % xxhash.xxh3_64_intdigest(words[i])
+    return out
 
 
 def possible_phrases(texts: DataFrame, most_words: int, least: int) -> DataFrame:
@@ -85,35 +86,44 @@ def possible_phrases(texts: DataFrame, most_words: int, least: int) -> DataFrame
     return save(texts.sparkSession, sums.where(F.col("n") >= least).select("hash"), "phrases-possible")
 
 
-def name_phrases(texts: DataFrame, hashes: np.ndarray, most_words: int) -> DataFrame:
-    """The phrases that have one of the (sorted) hashes: number, branch, phrase and its spelling."""
+def name_phrases(texts: DataFrame, possible: DataFrame, most_words: int) -> DataFrame:
+    """The phrases that have one of the hashes: number, branch, phrase and its spelling."""
     spark = texts.sparkSession
-    shipped = spark.sparkContext.broadcast(hashes)
-
-    def name(batches):
-        wanted = shipped.value
-        new = np.ones(len(wanted), bool)
-        for batch in batches:
-            for part in steps(batch):
-                found, ids, distinct, doc = phrase_hashes(part, most_words)
-                branches, rows = part.column("branch"), []
-                for width, (at, values) in enumerate(found, 1):
-                    place = np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)
-                    hit = np.flatnonzero((wanted[place] == values) & new[place])
-                    place, first = np.unique(place[hit], return_index=True)
-                    new[place] = False
-                    for i in at[hit[first]].tolist():
-                        words = distinct.take(pa.array(ids[i : i + width])).to_pylist()
-                        rows.append((branches[int(doc[i])].as_py(), b" ".join(words).decode(), b"".join(spelled(words))))
-                columns = list(zip(*rows)) or [[], [], []]
-                types = (pa.string(), pa.string(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["branch", "phrase", "spelling"])
-
-    named = texts.mapInArrow(name, "branch string, phrase string, spelling binary").groupBy("branch", "spelling").agg(F.min("phrase").alias("phrase"))
+    passes = possible.count() // HASHES_EACH + 1
+    named = None
+    for k in range(passes):
+        hashes = possible.where(F.pmod("hash", F.lit(passes)) == k).toArrow()["hash"].to_numpy()
+        shipped = spark.sparkContext.broadcast(np.sort(hashes.view(np.uint64)))
+
+        def name(batches, shipped=shipped):
+            wanted = np.append(shipped.value, np.uint64(0))
+            new = np.ones(len(wanted), bool)
+            for batch in batches:
+                for part in steps(batch):
+                    found, ids, distinct, doc = phrase_hashes(part, most_words)
+                    words, branches = distinct.to_pylist(), part.column("branch").to_pylist()
+                    rows = []
+                    for width, (at, values) in enumerate(found, 1):
+                        place = np.searchsorted(wanted[:-1], values)
+                        hit = np.flatnonzero((wanted[place] == values) & new[place])
+                        place, first = np.unique(place[hit], return_index=True)
+                        new[place] = False
+                        at = at[hit[first]]
+                        for owner, run in zip(doc[at].tolist(), ids[at[:, None] + np.arange(width)].tolist()):
+                            run = [words[i] for i in run]
+                            rows.append((branches[owner], b" ".join(run).decode(), b"".join(spelled(run)) if max(map(len, run)) > LONG_WORD else None))
+                    columns = list(zip(*rows)) or [[], [], []]
+                    types = (pa.string(), pa.string(), pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["branch", "phrase", "spelling"])
+
+        found = texts.mapInArrow(name, "branch string, phrase string, spelling binary").distinct()
+        found = save(spark, found, "phrases-named")
+        named = found if named is None else named.union(found)
     # The empty phrase stands wherever a word does, and so counts the words of its branch.
-    every = named.select("branch").distinct().select("branch", F.lit(b"").alias("spelling"), F.lit("").alias("phrase"))
-    numbered = save(spark, named.union(every), "phrases-named").withColumn("number", F.monotonically_increasing_id())
-    return save(spark, numbered, "phrases-numbered")
+    every = named.select("branch", F.lit("").alias("phrase"), F.lit(b"").alias("spelling")).distinct()
+    plain = F.concat("phrase", F.lit(" ")).cast("binary")
+    rows = named.union(every).select("branch", "phrase", F.coalesce("spelling", plain).alias("spelling"))
+    return save(spark, rows.withColumn("number", F.monotonically_increasing_id()), "phrases-numbered")
 
 
 class PhraseCounter:
@@ -194,14 +204,11 @@ def mine_phrases(
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(branch).cast("string"), F.lit("und")).alias("branch"), "text")
-    possible = possible_phrases(texts, most_words, least)
-    tries = possible.count() // PHRASES_EACH + 1
-    counted = None
-    for k in range(tries):
-        hashes = possible.where(F.pmod("hash", F.lit(tries)) == k).toArrow()["hash"].to_numpy().view(np.uint64)
-        if len(hashes) or counted is None:
-            found = count_phrases(texts, name_phrases(texts, np.sort(hashes), most_words))
-            counted = found if counted is None else counted.union(found)
+    named = name_phrases(texts, possible_phrases(texts, most_words, least), most_words)
+    tries = named.count() // PHRASES_EACH + 1
+    counted = count_phrases(texts, named.where(F.pmod(F.xxhash64("number"), F.lit(tries)) == 0))
+    for k in range(1, tries):
+        counted = counted.union(count_phrases(texts, named.where(F.pmod(F.xxhash64("number"), F.lit(tries)) == k)))
     words = counted.where("phrase = ''").groupBy("branch").agg(F.max("n").alias("n"))
     counts = counted.where(f"phrase != '' and n >= {least}").selectExpr("branch", "phrase", "n as a", "split(phrase, ' ') as words")
     phrases = counts.where("size(words) > 1")
