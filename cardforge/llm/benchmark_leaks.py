@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardforge.llm.texts import add_columns, hash_distinct, split_words, window_hashes
+from cardforge.llm.texts import add_columns, hash_distinct, ship, split_words, window_hashes
 
 WORDS_EACH = 5
 LEAST_CONTAINMENT = 0.8
@@ -23,21 +23,27 @@ FACTORS = np.random.default_rng(48).integers(0, 1 << 63, FUNCTIONS, dtype=np.uin
 ITEMS_EACH = 16_000_000
 
 
-def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all five-word runs of all texts, end to end, and where each text's begin."""
-    words = split_words(column, loose=True)
-    ids, distinct = words.ids()
-    sizes = np.maximum(np.diff(words.bounds) - WORDS_EACH + 1, 0)
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    at = np.arange(bounds[-1]) + np.repeat(words.bounds[:-1] - bounds[:-1], sizes)
-    return window_hashes(hash_distinct(distinct)[ids], WORDS_EACH)[at], bounds
+class Shingles:
+    """Hashes of the word runs of all texts, end to end, and where each text's begin."""
+
+    def __init__(self, column: pa.Array):
+        words = split_words(column, loose=True)
+        ids, distinct = words.ids()
+        self.words, self.bounds = hash_distinct(distinct)[ids], words.bounds
+
+    def runs(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.maximum(np.diff(self.bounds) - width + 1, 0)
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.arange(bounds[-1]) + np.repeat(self.bounds[:-1] - bounds[:-1], sizes)
+        return window_hashes(self.words, width)[at], bounds
 
 
 class ItemIndex:
-    """MinHash values of items by size class."""
+    """MinHash values of items by size class, and the hashes of items too short for them."""
 
     def __init__(self, texts: list[str]):
-        flat, bounds = shingles(pa.array(texts, pa.string()))
+        words = Shingles(pa.array(texts, pa.string()))
+        flat, bounds = words.runs(WORDS_EACH)
         self.items = [np.unique(flat[a:b]) for a, b in zip(bounds, bounds[1:])]
         by_class: dict[int, list[int]] = {}
         for i, size in enumerate(np.diff(bounds).tolist()):
@@ -48,6 +54,15 @@ class ItemIndex:
             least = np.array([[(self.items[i] * f).min() for i in members] for f in FACTORS])
             order = np.argsort(least, axis=1, kind="stable")
             self.classes[1 << k] = (np.take_along_axis(least, order, 1), np.array(members)[order])
+        # An item of fewer words is a single run of its own length.
+        self.short = {}
+        sizes = np.diff(words.bounds)
+        for width in range(1, WORDS_EACH):
+            members = np.flatnonzero(sizes == width)
+            if len(members):
+                hashes = window_hashes(words.words, width)[words.bounds[members]]
+                order = np.argsort(hashes, kind="stable")
+                self.short[width] = (hashes[order], members[order])
 
     def candidates(self, flat: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
         """(document, item) pairs where a window of the document shares a MinHash value with the item."""
@@ -77,13 +92,20 @@ class ItemIndex:
 
     def search(self, column: pa.Array) -> list[list[tuple[int, float]]]:
         """For each text, the items it contains and how much of each."""
-        flat, bounds = shingles(column)
+        words = Shingles(column)
+        flat, bounds = words.runs(WORDS_EACH)
         out: list[list[tuple[int, float]]] = [[] for _ in range(len(column))]
         if len(flat) and self.classes:
             for doc, item in sorted(self.candidates(flat, bounds)):
                 share = float(np.isin(self.items[item], flat[bounds[doc] : bounds[doc + 1]]).mean())
                 if share >= LEAST_CONTAINMENT:
                     out[doc].append((item, share))
+        for width, (hashes, members) in self.short.items():
+            runs, bounds = words.runs(width)
+            hit = np.flatnonzero(np.isin(runs, hashes))
+            for doc, run in sorted(set(zip((np.searchsorted(bounds, hit, side="right") - 1).tolist(), runs[hit].tolist()))):
+                a, b = np.searchsorted(hashes, np.uint64(run)), np.searchsorted(hashes, np.uint64(run), side="right")
+                out[doc].extend((item, 1.0) for item in members[a:b].tolist())
         return out
 
 
@@ -91,35 +113,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = N
     """Append ``leaks``: item_id and containment of each benchmark item that a document contains.
 
     Containment is the share of the item's distinct five-word runs, compared without case and
-    punctuation.  Items under five words have none and are never found, nor is a null text.
-    Repeated items are found each.  An existing column ``leaks`` is replaced.
+    punctuation.  A shorter item counts as one run, so the document must have its words in a row.  An
+    item without words is never found, and a null or empty text contains none.  Repeated items are found
+    each, and repeated rows are judged alike.  An existing column ``leaks`` is replaced.
     """
     spark = docs.sparkSession
     numbered = isinstance(benchmark.schema["item_id"].dataType, T.IntegralType)
     id_type = T.LongType() if numbered else T.StringType()
     arrow_type = pa.list_(pa.struct([("item_id", pa.int64() if numbered else pa.string()), ("containment", pa.float64())]))
-    found = T.StructType([T.StructField("item_id", id_type), T.StructField("containment", T.DoubleType())])
+    found = T.ArrayType(T.StructType([T.StructField("item_id", id_type), T.StructField("containment", T.DoubleType())]))
     items = benchmark.select(F.col("item_id").cast(id_type), "text").where("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = size // ITEMS_EACH + 1
     columns = [c for c in (docs.columns if keep is None else keep) if c.lower() != "leaks"]
-    out = docs.withColumn("leaks", F.array().cast(T.ArrayType(found)))
+    # The row stays in one column meanwhile, so no name of its own can clash.
+    out = docs.select(F.struct(*columns).alias("row"), "text", F.array().cast(found).alias("leaks"))
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        shipped = spark.sparkContext.broadcast((ItemIndex([r["text"] for r in rows]), [r["item_id"] for r in rows]))
+        index = ship(spark, (ItemIndex([r["text"] for r in rows]), [r["item_id"] for r in rows]))
 
-        def compute(part, shipped=shipped):
-            index, ids = shipped.value
-            hits = index.search(part.column("text"))
+        def compute(part, index=index):
+            known, ids = index()
+            hits = known.search(part.column("text"))
             return [pa.array([[{"item_id": ids[i], "containment": share} for i, share in found] for found in hits], arrow_type)]
 
-        out = add_columns(out, compute, [T.StructField("more", T.ArrayType(found))], list(dict.fromkeys([*columns, "leaks", *(["text"] if k + 1 < passes else [])])))
-        out = out.withColumn("leaks", F.concat("leaks", "more")).drop("more")
-    return out.select(*columns, "leaks")
+        passed = ["row", "leaks", *(["text"] if k + 1 < passes else [])]
+        out = add_columns(out, compute, [T.StructField("more", found)], passed).withColumn("leaks", F.concat("leaks", "more")).drop("more")
+    return out.select("row.*", "leaks")
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows whose text contains no benchmark item, with their columns."""
-    # The row stays in one column meanwhile, so no name of its own can clash.
+    """The rows whose text contains no benchmark item, with their columns; null and empty texts stay."""
     rows = find_leaks(docs.select(F.struct(*docs.columns).alias("row"), "text"), benchmark, keep=["row"])
     return rows.where(F.size("leaks") == 0).select("row.*")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardforge.llm.texts import Words, add_columns, flat_bytes, hash_distinct, mix, split_words, strings
+from cardforge.llm.texts import Words, add_columns, flat_bytes, hash_distinct, mix, ship, split_words, strings
 
 UNKNOWN = "und"
 
@@ -250,10 +250,10 @@ def identify_languages(
         rest = [c for c in (docs.columns if keep is None else keep) if c.lower() not in {f.name for f in fields}]
         none = [F.lit(UNKNOWN), F.lit(0.0), F.array().cast(PARTS)]
         return docs.select(*rest, *(value.alias(f.name) for value, f in zip(none, fields)))
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = ship(docs.sparkSession, model)
 
     def compute(part):
-        model = shipped.value
+        model = shipped()
         words = split_words(part.column("text"), loose=True)
         sizes = np.diff(words.bounds)
         ids, distinct = words.ids()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,6 +183,18 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary"))
 
 
+def ship(spark: SparkSession, value: object) -> Callable[[], object]:
+    """A function by which tasks get ``value``, sent to each executor once and with its class."""
+    sent, held = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []
+
+    def get():
+        if not held:
+            held.append(pickle.loads(sent.value))
+        return held[0]
+
+    return get
+
+
 def save(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back, which cuts its lineage."""
     path = f"{fresh_workspace(spark, label)}/table"

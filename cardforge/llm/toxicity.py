@@ -128,8 +128,10 @@ def add_features(rows: DataFrame, lexicon: dict[int, float], keep: list[str]) ->
             before = np.concatenate([[0], np.cumsum(mask)])
             return total(before[words.ends] - before[words.starts])
 
-        around = np.concatenate([np.zeros(NEAR, np.int64), np.cumsum(persons_at), np.full(NEAR + 1, persons_at.sum())])
-        near = around[2 * NEAR : 2 * NEAR + len(ids)] - np.concatenate([[0], around])[: len(ids)] > 0
+        before = np.concatenate([[0], np.cumsum(persons_at)])
+        place = np.arange(len(ids))
+        first, last = np.maximum(place - NEAR, words.bounds[doc]), np.minimum(place + NEAR + 1, words.bounds[doc + 1])
+        near = before[last] > before[first]
         pairs = np.unique(doc[hit] * (len(distinct) + 1) + ids[hit])
         strongest = np.zeros(len(n))
         np.maximum.at(strongest, doc, weights)
@@ -149,7 +151,7 @@ def add_features(rows: DataFrame, lexicon: dict[int, float], keep: list[str]) ->
 class ToxicityModel:
     """A lexicon, boosted trees over its features, and the calibration of their output.
 
-    Without examples of both classes there are no trees, and every score is ``prior``.
+    With too few examples there are no trees, and every score is ``prior``, the share of toxic ones.
     """
 
     lexicon: dict[int, float]
@@ -158,7 +160,11 @@ class ToxicityModel:
     prior: float = 0.0
 
     def score(self, docs: DataFrame, keep: list[str]) -> DataFrame:
-        """The columns ``keep`` and ``score``, from 0 to 1; a null text is scored as an empty one."""
+        """The columns ``keep`` and ``score``, from 0 to 1, which depends on the text alone.
+
+        A null text is scored as an empty one.  An existing column ``score`` is replaced.
+        """
+        keep = [c for c in keep if c.lower() != "score"]
         if self.trees is None:
             return docs.select(*keep).withColumn("score", F.lit(self.prior))
         # The row stays in one column meanwhile, so no name of its own can clash.
@@ -169,19 +175,24 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on documents with a label ``toxic``; labels of the same doc_id count as toxic if one is."""
+    """Fit on documents with a label ``toxic``; labels of the same doc_id count as toxic if one is.
+
+    A third of the documents is kept from the lexicon and the trees, and calibrates their output.
+    """
     spark = docs.sparkSession
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    chosen = chosen.withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit("calibrates")), F.lit(3)) == 2)
     # The sample has a fixed size, so it is sent to the documents, not they to it.
     sample = save(spark, docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
-    lexicon = learn_lexicon(sample)
-    rows = add_features(sample, lexicon, ["doc_id", "toxic"]).orderBy(F.xxhash64("doc_id"), "doc_id").toPandas()
+    lexicon = learn_lexicon(sample.where("not calibrates"))
+    rows = add_features(sample, lexicon, ["doc_id", "toxic", "calibrates"]).orderBy(F.xxhash64("doc_id"), "doc_id").toPandas()
     prior = float(rows["toxic"].mean()) if len(rows) else 0.0
-    if not 0 < prior < 1:
+    # Both shares need examples of both classes.
+    if not len(rows) or (rows.groupby("calibrates")["toxic"].nunique().reindex([False, True], fill_value=0) < 2).any():
         return ToxicityModel(lexicon, prior=prior)
     frame = spark.createDataFrame(
-        [(float(t), list(map(float, f)), i % 3 == 2) for i, (t, f) in enumerate(zip(rows["toxic"], rows["features"]))],
+        [(float(t), list(map(float, f)), bool(c)) for t, f, c in zip(rows["toxic"], rows["features"], rows["calibrates"])],
         "label double, features array<double>, calibrates boolean",
     ).select("label", array_to_vector("features").alias("features"), "calibrates").coalesce(4)
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=7, maxBins=64).fit(frame.where("not calibrates"))
@@ -191,7 +202,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below ``THRESHOLD``, with their columns; repeated rows are judged alike."""
+    """The documents that score below ``THRESHOLD``, with their columns.
+
+    Null and empty texts score as texts without words, which stay unless most labelled ones are toxic;
+    repeated rows are judged alike.
+    """
     model = fit_toxicity(docs, labels)
     row = docs.select(F.struct(*docs.columns).alias("row"), "text")
     return model.score(row, ["row"]).where(F.col("score") < THRESHOLD).select("row.*")
