@@ -40,7 +40,7 @@ def null_tokens_sql(expr: str) -> str:
 
 def canonical_number_sql(expr: str) -> str:
     """SQL form of ``canonical_number``."""
-    return f"CASE WHEN {expr} RLIKE '^[0-9]+$' THEN regexp_replace({expr}, '^0+(?=[0-9])', '') ELSE {expr} END"
+    return f"CASE WHEN {expr} RLIKE '^[0-9]+\\\\z' THEN regexp_replace({expr}, '^0+(?=[0-9])', '') ELSE {expr} END"
 
 
 def col(c: str | Column) -> Column:
@@ -61,7 +61,7 @@ def null_tokens(c: str | Column) -> Column:
 def canonical_number(c: str | Column) -> Column:
     """All-digit card numbers lose leading zeros ('004' -> '4', '000' -> '0')."""
     c = col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), F.regexp_replace(c, r"^0+(?=[0-9])", "")).otherwise(c)
+    return F.when(c.rlike(r"^[0-9]+\z"), F.regexp_replace(c, r"^0+(?=[0-9])", "")).otherwise(c)
 
 
 def clean_price(c: str | Column) -> Column:

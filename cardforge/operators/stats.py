@@ -31,7 +31,7 @@ def grade_totals(rows: DataFrame, cells: str = "cells") -> DataFrame:
     # Cell i (1-based) counts as grade i when it is digits once commas go.
     counted = (f"filter(transform(coalesce({cells}, array()), (x, i) -> "
                f"named_struct('k', i + 1, 'v', regexp_replace(x, ',', ''))), "
-               f"s -> s.v RLIKE '^[0-9]+$' AND try_cast(s.v AS BIGINT) IS NOT NULL)")
+               f"s -> s.v RLIKE '^[0-9]+\\\\z' AND try_cast(s.v AS BIGINT) IS NOT NULL)")
     grades = f"map_from_entries(transform({counted}, s -> named_struct('k', s.k, 'n', CAST(s.v AS BIGINT))))"
     out = rows.withColumn("_grades", F.expr(grades))
     out = out.withColumns({
@@ -49,9 +49,12 @@ def queue_identity(queue: DataFrame, source: str) -> DataFrame:
 
 
 def population_stats(grade_rows: DataFrame, queue: DataFrame) -> DataFrame:
-    """Graded population per card key: totals, 10s, 9s and the share of 10s."""
+    """Graded population per card key: totals, 10s, 9s and the share of 10s.
+
+    Rows whose grades are counted already (a column ``total``) are taken as they are."""
+    counted = grade_rows if "total" in grade_rows.columns else grade_totals(grade_rows)
     # Summed per search first, so a search with many rows is small before the join.
-    totals = grade_totals(grade_rows).groupBy("search_query").agg(
+    totals = counted.groupBy("search_query").agg(
         *[F.sum(c).alias(c) for c in ("total", "grade_10", "grade_9")])
     rows = totals.join(queue_identity(queue, "population"), "search_query")
     rows = rows.withColumn("card_key", card_key("card_name", "set_name", "card_number"))
@@ -81,8 +84,13 @@ def first_candidates(listings: DataFrame, n: int = ITEMS_PER_SEARCH) -> DataFram
 
 
 def valid_listings(listings: DataFrame) -> DataFrame:
-    """Candidates priced above 0, with titles cut to 100 characters."""
-    priced = listings.withColumn("sold_price", clean_price("price_text"))
+    """Candidates priced above 0, with titles cut to 100 characters.
+
+    A ``sold_price`` that a candidate has already wins over its price text."""
+    price = clean_price("price_text")
+    if "sold_price" in listings.columns:
+        price = F.coalesce("sold_price", price)
+    priced = listings.withColumn("sold_price", price)
     priced = priced.filter(F.col("sold_price") > 0)
     return priced.withColumn("listing_title", F.substring("listing_title", 1, TITLE_LIMIT))
 

@@ -32,16 +32,19 @@ def load_sources(
     market_filter: Callable[[DataFrame], DataFrame] | None = None,
     market: DataFrame | None = None,
     extra: list[DataFrame] | None = None,
+    tables: dict[str, DataFrame] | None = None,
 ) -> Sources:
     """Read the sources that are present, cleaned as raw tables, and the two
     statistics tables derived from population rows, sold listings and the
-    search work list.  ``market`` replaces the stored market table;
+    search work list.  ``market`` replaces the stored market table, and
+    ``tables`` replaces tables of the folder by name;
     ``extra`` adds user-defined sources already adapted to the common card
     layout (see ``operators.custom``)."""
     # Only the card sources need an emptiness probe (an empty one must not
     # become the base); empty statistics inputs merge like absent ones.
     names = ["catalog_cards", "market_rows", "gallery_cards", "article_cards"]
-    frames: dict[str, DataFrame] = {}
+    tables = tables or {}
+    frames = {name: df for name, df in tables.items() if name in names}
     present = nonempty_tables(spark, tables_dir, names, frames)
     raw = {}
     for name in names:
@@ -54,9 +57,9 @@ def load_sources(
             df = market_filter(df) if market_filter is not None else df
             df = _present(df)
         raw[name] = clean_raw(df, name) if df is not None else None
-    queue = read_optional(spark, tables_dir, "search_queue")
-    grades = read_optional(spark, tables_dir, "grade_rows")
-    listings = read_optional(spark, tables_dir, "sold_listings")
+    queue, grades, listings = (
+        tables[name] if name in tables else read_optional(spark, tables_dir, name)
+        for name in ("search_queue", "grade_rows", "sold_listings"))
     pop = population_operator(grades, queue) if grades is not None and queue is not None else None
     sold = sold_operator(listings, queue) if listings is not None and queue is not None else None
     return Sources(

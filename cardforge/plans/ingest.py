@@ -15,21 +15,22 @@ so the given tables are never modified.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardforge import schemas
 from cardforge.operators import extract as X
 from cardforge.operators import progress as P
 from cardforge.operators import reports, star
-from cardforge.operators.ordering import with_position
+from cardforge.operators.ordering import first_per_group, running_total_before, with_position
 from cardforge.operators.stats import grade_totals
 from cardforge.operators.upsert import upsert
 from cardforge.plans import cards as card_jobs
 from cardforge.session import fresh_workspace
 from cardforge.sources.store import TableStore
-from cardforge.sources.tables import read_table, table_path
+from cardforge.sources.tables import read_optional, read_table, table_path
 
 MARKET_LIMIT = 100
 UNKNOWN_SET = 2**31 - 1
@@ -45,7 +46,7 @@ def seeded_store(spark: SparkSession, tables_dir: str, label: str) -> TableStore
     return TableStore(spark, fresh_workspace(spark, label), seeds)
 
 
-def _now() -> dt.datetime:
+def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -79,6 +80,42 @@ def positioned_market_records(pages: DataFrame, card_sets: DataFrame) -> DataFra
     return with_position(recs, ["_g", "fetched_at", "page_id", "pos"], "_rank")
 
 
+def market_page_places(store: TableStore, pages: DataFrame, card_sets: DataFrame) -> DataFrame:
+    """Usable market pages in crawl order: how many records each has, and how many lie before it.
+
+    The counts are kept in the store, so only pages that it has not seen are parsed."""
+    usable = X.usable_pages(pages, "market").select("page_id", "fetched_at", X.url_last_segment("url").alias("set_slug"))
+    known = store.read_log("market_pages")
+    unseen = usable if known is None else usable.join(known, "page_id", "left_anti")
+    if not unseen.isEmpty():
+        found = X.market_records(pages.join(unseen.select("page_id"), "page_id", "left_semi"), slug_from_url=True)
+        counts = found.groupBy("page_id").agg(F.count(F.lit(1)).alias("records"))
+        store.append_log("market_pages", unseen.select("page_id").join(counts, "page_id", "left").fillna(0, "records"))
+        known = store.read_log("market_pages")
+    elif known is None:
+        return usable.select("page_id", F.lit(0).cast("bigint").alias("records"), F.lit(0).cast("bigint").alias("before"))
+    placed = usable.join(known, "page_id").join(card_sets.select("set_slug", "list_seq"), "set_slug", "left")
+    placed = placed.select("page_id", "fetched_at", "records", F.coalesce("list_seq", F.lit(UNKNOWN_SET)).alias("_g"), F.lit(0).alias("_all"))
+    return running_total_before(placed, ["_all"], ["_g", "fetched_at", "page_id"], "records").select("page_id", "records", "before")
+
+
+def market_records_between(store: TableStore, pages: DataFrame, card_sets: DataFrame, offset: int, limit: int) -> DataFrame:
+    """The market records at positions ``offset+1`` to ``offset+limit`` of the crawl order; only the pages
+    that hold them are parsed.  Checkpointed."""
+    places = market_page_places(store, pages, card_sets)
+    held = places.filter((F.col("before") < offset + limit) & (F.col("before") + F.col("records") > offset)).checkpoint()
+    recs = X.market_records(pages.join(held.select("page_id"), "page_id", "left_semi"), slug_from_url=True).join(held, "page_id")
+    on_page = Window.partitionBy("page_id").orderBy("pos")
+    ranked = recs.withColumn("_rank", (F.col("before") + F.row_number().over(on_page)).cast("bigint"))
+    return ranked.filter((F.col("_rank") > offset) & (F.col("_rank") <= offset + limit)).checkpoint()
+
+
+def ingest_next_market_records(store: TableStore, pages: DataFrame, card_sets: DataFrame, limit: int) -> int:
+    """Take the next ``limit`` market records after the stored offset; returns the number taken."""
+    offset = market_offset(store)
+    return ingest_market_slice(store, market_records_between(store, pages, card_sets, offset, limit), offset, limit)
+
+
 def ingest_market_slice(store: TableStore, positioned: DataFrame, offset: int, limit: int) -> int:
     """Upsert records ``offset+1 .. offset+limit`` into the market table and
     move the market offset; returns the number of rows taken (0 writes
@@ -102,7 +139,7 @@ def ingest_market_slice(store: TableStore, positioned: DataFrame, offset: int, l
     store.write_snapshot("market", table)
     log = store.read_log("crawl_events", schemas.CRAWL_EVENT_SCHEMA)
     event = P.new_events(spark, [{"source": "market", "kind": "set_offset", "offset_value": offset + taken,
-                                  "event_time": _now()}], log)
+                                  "event_time": now()}], log)
     store.append_log("crawl_events", event)
     return taken
 
@@ -116,9 +153,7 @@ def ingest_market_batch(spark: SparkSession, tables_dir: str, limit: int = MARKE
     """Take the next slice of market records from landed market pages, upsert
     it into the market table and advance the market offset."""
     store = seeded_store(spark, tables_dir, "ingest-market")
-    positioned = positioned_market_records(read_table(spark, tables_dir, "landed_pages"),
-                                           read_table(spark, tables_dir, "card_sets"))
-    ingest_market_slice(store, positioned, market_offset(store), limit)
+    ingest_next_market_records(store, read_table(spark, tables_dir, "landed_pages"), read_table(spark, tables_dir, "card_sets"), limit)
     return current_market(store)
 
 
@@ -199,7 +234,7 @@ def ingest_catalog_into(store: TableStore, pages: DataFrame) -> DataFrame:
         F.coalesce("seen_ids", F.array().cast("array<string>")).alias("seen_ids"),
         "page_id", "fetched_at")
     if not per_page.isEmpty():
-        store.append_log("crawl_events", P.as_events(per_page, ["last_page", "fetched_at", "page_id"], log, _now()))
+        store.append_log("crawl_events", P.as_events(per_page, ["last_page", "fetched_at", "page_id"], log, now()))
     return store.read("catalog").select(*cols)
 
 
@@ -225,7 +260,7 @@ def ingest_sets_into(store: TableStore, pages: DataFrame, source: str, table: st
     events = done_now.select(F.lit(source).alias("source"), F.lit("update").alias("kind"), "records_added",
                              F.col("work_key").alias("completed_set"), "_first")
     if not events.isEmpty():
-        store.append_log("crawl_events", P.as_events(events, ["_first", "completed_set"], log, _now()))
+        store.append_log("crawl_events", P.as_events(events, ["_first", "completed_set"], log, now()))
     return store.read(table).select(*cols)
 
 
@@ -276,7 +311,7 @@ def _mark_searched(store: TableStore, log, queries: DataFrame, source: str) -> N
     events = queries.select(F.lit(source).alias("source"), F.lit("update").alias("kind"),
                             F.array("search_query").alias("seen_ids"), "query_id")
     if not events.isEmpty():
-        store.append_log("crawl_events", P.as_events(events, ["query_id"], log, _now()))
+        store.append_log("crawl_events", P.as_events(events, ["query_id"], log, now()))
 
 
 def ingest_population_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,6 +363,42 @@ def ingest_sold_into(store: TableStore, pages: DataFrame, queue: DataFrame) -> D
     return store.read_log("sold")
 
 
+def latest_by_place(stored: DataFrame | None, taken: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """The last whole record of each place on a result page: later fetches beat earlier ones, and all beat
+    stored rows.  Records with a null in ``key`` all stay, and ``row_seq`` keeps that order."""
+    rows = taken.select(*columns, F.struct(F.lit(1).alias("taken"), F.col("page_id").alias("page")).alias("_order"))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*columns, F.struct(F.lit(0).alias("taken"), F.col("row_seq").alias("page")).alias("_order")))
+    whole = " AND ".join(f"{c} IS NOT NULL" for c in key)
+    kept = first_per_group(rows.filter(whole), key, ["_order"], [*columns, "_order"], last=True).unionByName(rows.filter(f"NOT ({whole})"))
+    # New records follow all stored ones.
+    return kept.withColumn("row_seq", F.col("_order.taken") * F.lit(1 << 62) + F.col("_order.page")).drop("_order")
+
+
+def gathered_tables(store: TableStore, tables_dir: str) -> dict[str, DataFrame]:
+    """The record tables with everything that ingestion has added to them, by table name.
+
+    A table that it has not touched is left out, or is as the store was given it."""
+    spark = store.spark
+    tables = {"catalog_cards": store.read("catalog"), "gallery_cards": store.read("gallery"), "article_cards": store.read("articles"),
+              "market_rows": latest_market(store)}
+    searched, found = store.read_log("population"), store.read_log("sold")
+    if searched is not None:
+        grades = read_optional(spark, tables_dir, "grade_rows")
+        names = {"psa_population_total": "total", **{f"psa_population_grade_{g}": f"grade_{g}" for g in (10, 9, 8, 7)}}
+        tables["grade_rows"] = latest_by_place(
+            grade_totals(grades) if grades is not None else None, searched.withColumnsRenamed(names),
+            ["search_query", "row_pos"], ["search_query", "row_pos", *names.values()])
+    if found is not None:
+        listings = read_optional(spark, tables_dir, "sold_listings")
+        tables["sold_listings"] = latest_by_place(
+            listings.withColumn("sold_price", F.lit(None).cast("double")) if listings is not None else None,
+            found.withColumn("price_text", F.lit(None).cast("string")),
+            ["search_query", "data_source", "item_pos"],
+            ["search_query", "data_source", "item_pos", "listing_title", "price_text", "sold_price"])
+    return {name: df for name, df in tables.items() if df is not None}
+
+
 # -- star tables, features and whole runs -----------------------------------
 
 def write_star_tables(store: TableStore, merged: DataFrame) -> None:
@@ -356,8 +427,9 @@ def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_full_refresh(spark: SparkSession, tables_dir: str, skip_ingest: bool = False,
-                     store: TableStore | None = None, positioned: DataFrame | None = None) -> DataFrame:
-    """Ingest the next market batch (unless skipped), merge, write the star
+                     store: TableStore | None = None, positioned: DataFrame | None = None,
+                     limit: int = MARKET_LIMIT) -> DataFrame:
+    """Ingest the next market batch of ``limit`` records (unless skipped), merge, write the star
     tables and the feature table, and report; returns the feature table.
 
     Given the store of an earlier run, it continues from that run's market
@@ -366,17 +438,14 @@ def run_full_refresh(spark: SparkSession, tables_dir: str, skip_ingest: bool = F
     store = store or seeded_store(spark, tables_dir, "refresh")
     runs = []
     if not skip_ingest:
-        started = _now()
-        try:
-            if positioned is None:
-                positioned = positioned_market_records(read_table(spark, tables_dir, "landed_pages"),
-                                                       read_table(spark, tables_dir, "card_sets"))
-            taken = ingest_market_slice(store, positioned, market_offset(store), MARKET_LIMIT)
-            runs.append(("market", started, True, taken, None, None))
-        except Exception as exc:  # a failing source is recorded and the run goes on
-            runs.append(("market", started, False, 0, type(exc).__name__, str(exc)))
-    market = None if skip_ingest else latest_market(store)
-    merged = card_jobs.merged_table(spark, tables_dir, images=False, market=market)
+        def take() -> int:
+            if positioned is not None:
+                return ingest_market_slice(store, positioned, market_offset(store), limit)
+            return ingest_next_market_records(
+                store, read_table(spark, tables_dir, "landed_pages"), read_table(spark, tables_dir, "card_sets"), limit)
+
+        runs.append(attempt("market", take))
+    merged = card_jobs.merged_table(spark, tables_dir, images=False, tables=None if skip_ingest else gathered_tables(store, tables_dir))
     write_star_tables(store, merged)
     features = star.features_from_star(store.read("card_master"), store.read("card_attributes"),
                                        store.read("card_pricing"), card_jobs.AS_OF)
@@ -419,74 +488,26 @@ def growth(previous: DataFrame | None, current: DataFrame) -> DataFrame:
     return agg.withColumn("added", F.col("after_rows") - F.col("before_rows"))
 
 
+def attempt(source: str, run: Callable[[], int]) -> tuple:
+    """Run one source and describe how it went: source, start, end, success, records, error type and message.
+
+    A failing source is recorded, and the run goes on."""
+    started = now()
+    try:
+        taken = run()
+        return source, started, now(), True, taken, None, None
+    except Exception as exc:
+        return source, started, now(), False, 0, type(exc).__name__, str(exc)
+
+
 def record_runs(store: TableStore, runs: list[tuple]) -> None:
     """Append one run-log row per source run of this job."""
     spark = store.spark
     log = store.read_log("run_log")
     top = log.agg(F.max("run_id")).first()[0] if log is not None else None
     base = 0 if top is None else top + 1
-    rows = [(base + i, src, t, _now(), ok, n, True, et, em) for i, (src, t, ok, n, et, em) in enumerate(runs)]
+    rows = [(base + i, source, start, end, ok, n, True, error, message)
+            for i, (source, start, end, ok, n, error, message) in enumerate(runs)]
     schema = "run_id bigint, source string, started_at timestamp_ntz, finished_at timestamp_ntz, success boolean, " \
              "record_count bigint, file_exists boolean, error_type string, error_message string"
     store.append_log("run_log", spark.createDataFrame(rows, schema))
-
-
-RESUME_BUDGET = 50
-RESUME_ORDER = ["market", "catalog", "gallery", "articles", "population", "sold"]
-
-
-def resume_run(spark: SparkSession, tables_dir: str, budget: int = RESUME_BUDGET,
-               store: TableStore | None = None) -> DataFrame:
-    """Run each source's own ingestion once more from its stored progress.
-
-    Sources come in a fixed order; one is admitted while those before it added
-    fewer than ``budget`` records together, and then runs whole.  Returns what
-    each admitted source added and its offset before and after.  The star and
-    feature tables are rebuilt afterwards."""
-    store = store or seeded_store(spark, tables_dir, "resume")
-    landed, card_sets = read_table(spark, tables_dir, "landed_pages"), read_table(spark, tables_dir, "card_sets")
-    queue = read_table(spark, tables_dir, "search_queue")
-
-    def offset(source: str) -> int:
-        _, row = _state(store, source)
-        return int(row["offset"] or 0) if row is not None else 0
-
-    def market() -> int:
-        return ingest_market_slice(store, positioned_market_records(landed, card_sets), market_offset(store), MARKET_LIMIT)
-
-    def recorded(source: str, ingest) -> int:
-        """Records that the run's own progress events report."""
-        log = store.read_log("crawl_events", schemas.CRAWL_EVENT_SCHEMA)
-        top = log.agg(F.max("event_id")).first()[0] if log is not None else None
-        ingest()
-        log = store.read_log("crawl_events", schemas.CRAWL_EVENT_SCHEMA)
-        new = log.filter((F.col("source") == source) & (F.col("event_id") > (-1 if top is None else top))) if log is not None else None
-        return int(new.agg(F.sum("records_added")).first()[0] or 0) if new is not None else 0
-
-    def appended(table: str, ingest) -> int:
-        before = store.read_log(table)
-        n = before.count() if before is not None else 0
-        return ingest().count() - n
-
-    runs = {
-        "market": market,
-        "catalog": lambda: recorded("catalog", lambda: ingest_catalog_into(store, landed)),
-        "gallery": lambda: recorded("gallery", lambda: ingest_sets_into(store, landed, "gallery", "gallery", X.gallery_records)),
-        "articles": lambda: recorded("articles", lambda: ingest_sets_into(
-            store, landed, "articles", "articles", lambda p: X.article_records(p, card_sets))),
-        "population": lambda: appended("population", lambda: ingest_population_into(store, landed, queue)),
-        "sold": lambda: appended("sold", lambda: ingest_sold_into(store, landed, queue)),
-    }
-    admitted, total = [], 0
-    for source in RESUME_ORDER:
-        if total >= budget:
-            break
-        old = offset(source)
-        added = runs[source]()
-        admitted.append((source, added, old, offset(source)))
-        total += added
-    merged = card_jobs.merged_table(spark, tables_dir, images=False, market=latest_market(store))
-    write_star_tables(store, merged)
-    store.write_snapshot("features", star.features_from_star(
-        store.read("card_master"), store.read("card_attributes"), store.read("card_pricing"), card_jobs.AS_OF))
-    return spark.createDataFrame(admitted, "source string, records_added bigint, old_offset bigint, new_offset bigint")

@@ -98,7 +98,7 @@ def catalog_pages_to_read(pages: DataFrame, events: DataFrame) -> DataFrame:
     bounds = walk.agg(F.min(candidate).alias("_end"), F.min("page_no").alias("_first")).first()
     if bounds is None or bounds["_first"] is None or bounds["_first"] != start or bounds["_end"] is None:
         return per_page.limit(0).select("page_id", "page_no")
-    chosen = per_page.filter((F.col("page_no") <= bounds["_end"]) & (F.col("_n") > 0))
+    chosen = per_page.filter(F.col("page_no") <= bounds["_end"])
     return chosen.select("page_id", "page_no")
 
 

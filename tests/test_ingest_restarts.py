@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cardforge import schemas
 from cardforge.operators import extract as X
 from cardforge.operators import progress as P
-from cardforge.plans import ingest
+from cardforge.plans import ingest, recrawl
 from cardforge.session import fresh_workspace
 from cardforge.sources.store import TableStore
 from cardforge.sources.tables import table_path
@@ -106,7 +106,7 @@ def test_resume_runs_the_sources_and_refresh_continues(spark, sf001):
     store = ingest.seeded_store(spark, sf001, "resume-test")
     before = store.read("gallery").count()
     totals = {s: state(store, s)["total_records"] for s in ("market", "gallery")}
-    ran = {r["source"]: r for r in ingest.resume_run(spark, sf001, store=store).collect()}
+    ran = {r["source"]: r for r in recrawl.resume_run(spark, sf001, store=store).collect()}
     assert list(ran)[0] == "market" and ran["gallery"]["records_added"] > 0
     assert store.read("gallery").count() > 0 and before > 0
     assert state(store, "market")["total_records"] == totals["market"] + ran["market"]["records_added"]
