@@ -33,6 +33,7 @@ from cardforge.sources.store import TableStore
 from cardforge.sources.tables import read_optional, read_table, table_path
 
 MARKET_LIMIT = 100
+KEPT_VERSIONS = 3  # of a market table that many batches in a row go into
 UNKNOWN_SET = 2**31 - 1
 STORE_TABLES = {
     "market": "market_rows", "catalog": "catalog_cards", "gallery": "gallery_cards",
@@ -133,10 +134,7 @@ def ingest_market_slice(store: TableStore, positioned: DataFrame, offset: int, l
         *schemas.MARKET_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"),
         (F.col("_rank") - offset - 1 + seq0).cast("bigint").alias("row_seq"),
         F.col("fetched_at").alias("scraped_at"))
-    cols = schemas.MARKET_COLUMNS + ["batch_id", "row_seq", "scraped_at"]
-    stored_rows = stored.select(*cols) if stored is not None else None
-    table = upsert(stored_rows, new_rows, "pricecharting_id", cols, ["row_seq"], ["row_seq"])
-    store.write_snapshot("market", table)
+    store.upsert("market", new_rows, "pricecharting_id", ["row_seq"])
     log = store.read_log("crawl_events", schemas.CRAWL_EVENT_SCHEMA)
     event = P.new_events(spark, [{"source": "market", "kind": "set_offset", "offset_value": offset + taken,
                                   "event_time": now()}], log)
@@ -186,6 +184,7 @@ def drain_backlog(spark: SparkSession, tables_dir: str, limit: int = MARKET_LIMI
             break
         iterations += 1
         offset += taken
+        store.parted("market").prune(KEPT_VERSIONS)
     rows = current_market(store).agg(F.count(F.lit(1)).cast("bigint").alias("table_rows"))
     return rows.select(F.lit(iterations).cast("bigint").alias("iterations"),
                        F.lit(offset).cast("bigint").alias("final_offset"), "table_rows")

@@ -7,16 +7,19 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardforge import schemas
 from cardforge.operators import stats
-from cardforge.operators.ordering import slice_in_order, top_n_per_group
+from cardforge.operators.ordering import slice_in_order, top_n_per_group, with_position
 from cardforge.operators.reconcile import distinct_keys, with_key
 from cardforge.operators.upsert import latest_per_id
 from cardforge.session import fresh_workspace
 from cardforge.sources.csv_io import read_csv, write_csv
+from cardforge.sources.parts import PartedTable
 from cardforge.sources.store import TableStore
 from cardforge.sources.tables import read_table, table_exists
 
@@ -44,6 +47,22 @@ def upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(store.version_path("market", version))
 
 
+def prune_versions(spark: SparkSession, tables_dir: str, commits: int = 10, keep: int = 3) -> DataFrame:
+    """Market batches upserted in up to ``commits`` steps, of whose versions the newest ``keep`` remain.
+
+    Returns the price of each product in each version that is left."""
+    market = _t(spark, tables_dir, "market_rows").select(*UPSERT_COLUMNS)
+    batches = with_position(market.select("batch_id").distinct(), ["batch_id"], "nth")
+    steps = batches.withColumn("commit", F.ceil(F.col("nth") * commits / batches.count())).groupBy("commit").agg(
+        F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).orderBy("commit").collect()
+    table = PartedTable(spark, fresh_workspace(spark, "market-versions"), "pricecharting_id", ["batch_id", "row_seq"])
+    for step in steps:
+        table.upsert(market.filter(F.col("batch_id").between(step["first"], step["last"])), version=step["commit"])
+    table.prune(keep)
+    parts = [table.read(v).select(F.lit(v).alias("version"), "pricecharting_id", "row_seq", "price_ungraded") for v in table.versions()]
+    return reduce(DataFrame.unionByName, parts) if parts else market.selectExpr("0 as version", "pricecharting_id", "row_seq", "price_ungraded")
+
+
 def approx_distinct_cards_by_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and an estimate of distinct market products per set."""
     return _t(spark, tables_dir, "market_rows").groupBy("set_slug").agg(
@@ -186,11 +205,9 @@ def raw_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_table_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Population rows written as headed UTF-8 CSV (twice, the second write
-    replacing the first) and read back."""
+    """Population rows written as headed UTF-8 CSV and read back."""
     target = fresh_workspace(spark, "export") + "/grade_rows_csv"
     df = _t(spark, tables_dir, "grade_rows")
-    write_csv(df, target, mode="overwrite")
     cols = write_csv(df, target, mode="overwrite")
     return read_csv(spark, target, cols)
 

@@ -27,3 +27,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder and what it holds; only for folders that the caller has made."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)

@@ -16,10 +16,13 @@ segments; reading it unions every complete segment with the seed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardforge.sources import fs
+from cardforge.sources.parts import PartedTable
 
 _MARK = "_SUCCESS"
 
@@ -29,6 +32,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
+        self._parted: dict[str, PartedTable] = {}
 
     # -- versions ---------------------------------------------------------
     def _table_dir(self, table: str) -> str:
@@ -74,7 +78,11 @@ class TableStore:
 
     # -- snapshots --------------------------------------------------------
     def read(self, table: str) -> DataFrame | None:
-        """The latest complete snapshot, else the seed, else None."""
+        """The latest complete snapshot, else the seed, else None; a table
+        kept in parts is read from those."""
+        parted = self.parted(table).read() if fs.exists(self.spark, self._parts_dir(table)) else None
+        if parted is not None:
+            return parted
         paths = self._complete_paths(table)
         if paths:
             return self.spark.read.parquet(paths[-1])
@@ -98,6 +106,22 @@ class TableStore:
         writer.parquet(self.version_path(table, nxt))
         return nxt
 
+    # -- upserts ----------------------------------------------------------
+    def _parts_dir(self, table: str) -> str:
+        return f"{self._table_dir(table)}/parts"
+
+    def parted(self, table: str, id_column: str = "", order: Sequence[str] = ()) -> PartedTable:
+        """The table's form in parts, of which ``upsert`` writes only those that change."""
+        if table not in self._parted or id_column:
+            known = self._parted.get(table)
+            self._parted[table] = PartedTable(self.spark, self._parts_dir(table), id_column, order)
+            self._parted[table].made |= known.made if known else set()
+        return self._parted[table]
+
+    def upsert(self, table: str, batch: DataFrame, id_column: str, order: Sequence[str]) -> None:
+        """Replace the stored rows that share an id with the batch; from then on the table is kept in parts."""
+        self.parted(table, id_column, order).upsert(batch, base=self.read(table))
+
     # -- append-only logs -------------------------------------------------
     def read_log(self, table: str, schema=None) -> DataFrame | None:
         """Seed plus every complete appended segment, as one table."""
