@@ -37,15 +37,15 @@ def load_sources(
     """Read the sources that are present, cleaned as raw tables, and the two
     statistics tables derived from population rows, sold listings and the
     search work list.  ``market`` replaces the stored market table, and
-    ``tables`` replaces tables of the folder by name;
+    ``tables`` replaces tables of the folder by name (None: an absent one);
     ``extra`` adds user-defined sources already adapted to the common card
     layout (see ``operators.custom``)."""
     # Only the card sources need an emptiness probe (an empty one must not
     # become the base); empty statistics inputs merge like absent ones.
     names = ["catalog_cards", "market_rows", "gallery_cards", "article_cards"]
     tables = tables or {}
-    frames = {name: df for name, df in tables.items() if name in names}
-    present = nonempty_tables(spark, tables_dir, names, frames)
+    frames = {name: df for name, df in tables.items() if name in names and df is not None}
+    present = nonempty_tables(spark, tables_dir, [n for n in names if tables.get(n, True) is not None], frames)
     raw = {}
     for name in names:
         df = None
