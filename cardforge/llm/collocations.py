@@ -149,7 +149,8 @@ class PhraseCounter:
         roots = np.array([self.branches.get(b, -1) for b in groups.dictionary.to_pylist()], np.int64)
         state = roots[groups.indices.to_numpy(zero_copy_only=False)][doc]
         at, state = at[state >= 0], state[state >= 0]
-        reached = [trie.key_at[state]]
+        keys = trie.key_at[state]
+        reached = [keys[keys >= 0]]
         while len(at):
             following, there = trie.step(state, text[at])
             at, state = at[there] + 1, following[there]
