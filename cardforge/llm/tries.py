@@ -15,29 +15,28 @@ class DoubleArrayTrie:
     """
 
     def __init__(self, keys: list[bytes]):
-        order = sorted(range(len(keys)), key=keys.__getitem__)
-        sizes = np.array([len(keys[i]) for i in order], np.int64)
+        order = np.array(sorted(range(len(keys)), key=keys.__getitem__), np.int32)
+        sizes = np.array([len(keys[i]) for i in order], np.int32)
         flat = np.frombuffer(b"".join(keys[i] for i in order), np.uint8)
-        starts = np.cumsum(sizes) - sizes
-        # Nodes are numbered level by level; node 0 is the root.
-        parents, labels, ends = [], [], np.zeros(len(keys), np.int64)
-        active, above, nodes = np.arange(len(keys)), np.zeros(len(keys), np.int64), 1
+        starts = np.cumsum(sizes, dtype=np.int64) - sizes
+        # Nodes are numbered level by level, so parents never descend; node 0 is the root.
+        parents, labels, ends = [np.zeros(0, np.int32)], [np.zeros(0, np.uint8)], np.zeros(len(keys), np.int32)
+        active, above, nodes = np.arange(len(keys), dtype=np.int32), np.zeros(len(keys), np.int32), 1
         for depth in range(int(sizes.max(initial=0))):
             longer = sizes[active] > depth
             active, above = active[longer], above[longer]
-            label = flat[starts[active] + depth].astype(np.int64)
+            label = flat[starts[active] + depth]
             new = np.ones(len(active), bool)
             new[1:] = (above[1:] != above[:-1]) | (label[1:] != label[:-1])
             parents.append(above[new])
             labels.append(label[new])
-            above = nodes + np.cumsum(new) - 1
+            above = np.cumsum(new, dtype=np.int32) + np.int32(nodes - 1)
             nodes += int(new.sum())
             last = sizes[active] == depth + 1
             ends[active[last]] = above[last]
-        parent = np.concatenate([*parents, np.zeros(0, np.int64)]).astype(np.int64)
-        label = np.concatenate([*labels, np.zeros(0, np.int64)]).astype(np.int64)
+        parent, label = np.concatenate(parents), np.concatenate(labels)
         base, size = self._place(parent, label, nodes)
-        slot = np.zeros(nodes, np.int64)
+        slot = np.zeros(nodes, np.int32)
         slot[1:] = base[parent] + label
         self.base = np.zeros(size, np.int32)
         self.base[slot] = base
@@ -56,8 +55,8 @@ class DoubleArrayTrie:
     @staticmethod
     def _place(parent: np.ndarray, label: np.ndarray, nodes: int) -> tuple[np.ndarray, int]:
         """A base for each node such that no two children share a place, and the length of the arrays."""
-        counts = np.bincount(parent, minlength=nodes)
-        base = np.zeros(nodes, np.int64)
+        counts = np.bincount(parent, minlength=nodes).astype(np.int32)
+        base = np.zeros(nodes, np.int32)
         wide = np.flatnonzero(counts > FEW_CHILDREN)
         base[wide] = 1 + 256 * np.arange(len(wide))
         size = 257 + 256 * len(wide) + 2 * len(parent)
@@ -67,18 +66,20 @@ class DoubleArrayTrie:
         used[base[parent[placed]] + label[placed]] = True
         parent, label = parent[~placed], label[~placed]
         rng = np.random.default_rng(1)
-        owner = np.zeros(size + 256, np.int64)
+        owner = np.zeros(size + 256, np.int32)
         while len(parent):
             # All remaining nodes try a random base at once; those whose places are free and not claimed stay.
-            waiting, nth = np.unique(parent, return_inverse=True)
-            tried = rng.integers(1, size, len(waiting))
+            first = np.append(True, parent[1:] != parent[:-1])
+            waiting, nth = parent[first], np.cumsum(first, dtype=np.int32) - np.int32(1)
+            tried = rng.integers(1, size, len(waiting), dtype=np.int32)
             slots = tried[nth] + label
             owner[slots] = nth
             failed = np.zeros(len(waiting), bool)
             failed[nth[used[slots] | (owner[slots] != nth)]] = True
             base[waiting[~failed]] = tried[~failed]
-            used[slots[~failed[nth]]] = True
-            parent, label = parent[failed[nth]], label[failed[nth]]
+            stays = ~failed[nth]
+            used[slots[stays]] = True
+            parent, label = parent[~stays], label[~stays]
         return base, size + 256
 
     def step(self, states: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
