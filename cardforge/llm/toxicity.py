@@ -177,12 +177,12 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on documents with a label ``toxic``; labels of the same doc_id count as toxic if one is.
 
-    A third of the documents is kept from the lexicon and the trees, and calibrates their output.
+    A sixth of the documents is kept from the lexicon and the trees, and calibrates their output.
     """
     spark = docs.sparkSession
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    chosen = chosen.withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit("calibrates")), F.lit(3)) == 2)
+    chosen = chosen.withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit("calibrates")), F.lit(6)) == 0)
     # The sample has a fixed size, so it is sent to the documents, not they to it.
     sample = save(spark, docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
     lexicon = learn_lexicon(sample.where("not calibrates"))
