@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-# Nodes with more children than this get 256 places of their own; the others fill gaps.
-FEW_CHILDREN = 6
+# Nodes with more children than the first number get 256 places of their own.  The others fill gaps, those
+# with more children than each of the next numbers before the rest.
+CHILDREN = (40, 12, 5, 2, 1, 0)
 
 
 class DoubleArrayTrie:
@@ -57,29 +58,31 @@ class DoubleArrayTrie:
         """A base for each node such that no two children share a place, and the length of the arrays."""
         counts = np.bincount(parent, minlength=nodes).astype(np.int32)
         base = np.zeros(nodes, np.int32)
-        wide = np.flatnonzero(counts > FEW_CHILDREN)
+        wide = np.flatnonzero(counts > CHILDREN[0])
         base[wide] = 1 + 256 * np.arange(len(wide))
-        size = 257 + 256 * len(wide) + 2 * len(parent)
-        used = np.zeros(size + 256, bool)
+        size = 257 + 256 * len(wide) + 3 * len(parent) // 2
+        used, owner = np.zeros(size + 256, bool), np.zeros(size + 256, np.int32)
         used[0] = True
-        placed = counts[parent] > FEW_CHILDREN
+        siblings = counts[parent]
+        placed = siblings > CHILDREN[0]
         used[base[parent[placed]] + label[placed]] = True
-        parent, label = parent[~placed], label[~placed]
         rng = np.random.default_rng(1)
-        owner = np.zeros(size + 256, np.int32)
-        while len(parent):
-            # All remaining nodes try a random base at once; those whose places are free and not claimed stay.
-            first = np.append(True, parent[1:] != parent[:-1])
-            waiting, nth = parent[first], np.cumsum(first, dtype=np.int32) - np.int32(1)
-            tried = rng.integers(1, size, len(waiting), dtype=np.int32)
-            slots = tried[nth] + label
-            owner[slots] = nth
-            failed = np.zeros(len(waiting), bool)
-            failed[nth[used[slots] | (owner[slots] != nth)]] = True
-            base[waiting[~failed]] = tried[~failed]
-            stays = ~failed[nth]
-            used[slots[stays]] = True
-            parent, label = parent[~stays], label[~stays]
+        for most, least in zip(CHILDREN, CHILDREN[1:]):
+            part = (siblings > least) & (siblings <= most)
+            parents, labels = parent[part], label[part]
+            while len(parents):
+                # All these nodes try a random base at once; those whose places are free and not claimed stay.
+                first = np.append(True, parents[1:] != parents[:-1])
+                waiting, nth = parents[first], np.cumsum(first, dtype=np.int32) - np.int32(1)
+                tried = rng.integers(1, size, len(waiting), dtype=np.int32)
+                slots = tried[nth] + labels
+                owner[slots] = nth
+                failed = np.zeros(len(waiting), bool)
+                failed[nth[used[slots] | (owner[slots] != nth)]] = True
+                base[waiting[~failed]] = tried[~failed]
+                stays = ~failed[nth]
+                used[slots[stays]] = True
+                parents, labels = parents[~stays], labels[~stays]
         return base, size + 256
 
     def step(self, states: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
