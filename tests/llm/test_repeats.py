@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardforge.llm import byte_repeats, fingerprints
 from cardforge.llm.benchmark_leaks import drop_leaked, find_leaks
@@ -161,3 +162,11 @@ def test_quality_rules(make_docs):
     assert [rows[i]["kept"] for i in range(5)] == [True, False, False, False, False]
     assert [rows[i]["base_failed"] for i in range(5)] == [False, True, True, True, True]
     assert (rows[2]["n_dup_lines"], rows[2]["n_symbols"], rows[2]["longest_repeat"]) == (1, 2, 30)
+
+
+def test_short_items_are_found_as_one_run(spark, make_docs):
+    benchmark = spark.createDataFrame([(1, "Name four grey geese?"), (2, "geese"), (3, "..."), (4, None)], "item_id long, text string")
+    docs = make_docs(["please name, FOUR grey geese", "name four geese", "four grey", None, ""]).withColumn("more", F.lit(1)).withColumn("row", F.lit(2))
+    found = {r["doc_id"]: {x["item_id"] for x in r["leaks"]} for r in find_leaks(docs, benchmark).collect()}
+    assert found == {0: {1, 2}, 1: {2}, 2: set(), 3: set(), 4: set()}
+    assert drop_leaked(docs, benchmark).columns == docs.columns

@@ -65,6 +65,21 @@ def test_toxicity_on_held_out_documents(tables, odd_docs):
     assert len(odd) == odd_docs.count() and all(0 <= r["score"] <= 1 for r in odd)
 
 
+def test_features_depend_on_the_text_alone(make_docs):
+    texts = ["a badword", "you are", "badword", "we are", "", "your badword you", None]
+
+    def features(order):
+        rows = toxicity.add_features(make_docs([texts[i] for i in order]).coalesce(1), lexicon, ["doc_id"]).collect()
+        return {texts[order[r["doc_id"]]]: r["features"] for r in rows}
+
+    keys = toxicity.term_keys(toxicity.split_words(toxicity.pa.array(["badword"]), loose=True).ids()[1])[0]
+    lexicon = {int(keys.view("int64")[0, 0]): 2.0}
+    first = features(range(len(texts)))
+    assert first == features([4, 3, 2, 1, 0, 6, 5]) == features([1, 0, 1, 2, 1, 5, 3, 4, 6])
+    near = toxicity.FEATURES.index("hits near second person")
+    assert [first[t][near] for t in ("a badword", "badword", "your badword you")] == [0, 0, 1]
+
+
 def test_short_words_count_as_second_person(make_docs):
     rows = toxicity.add_features(make_docs([f"{w} xx" for w in toxicity.SECOND_PERSON] + ["it xx"]), {}, ["doc_id"]).orderBy("doc_id").collect()
     density = [r["features"][toxicity.FEATURES.index("second person density")] for r in rows]
