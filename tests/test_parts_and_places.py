@@ -32,7 +32,7 @@ def test_an_upsert_writes_only_the_parts_it_changes(spark):
 
 def price_page(ids):
     """A made-up price list."""
-    cells = '<td class="title" title="item{0}">Moss Drake #{0}</td><td class="used_price"><span class="js-price">$1.00</span></td>'
+    cells = '<td class="title" title="item{0}"><a href="/item/{0}">Moss Drake #{0}</a></td><td class="used_price"><span class="js-price">$1.00</span></td>'
     return "<table>" + "".join(f"<tr>{cells.format(i)}</tr>" for i in ids) + "</table>"
 
 
