@@ -1,29 +1,26 @@
 """Phrases whose words stand together more often than their parts would suggest.
 
 Phrases are counted in two steps.  Sums over hashes bound how often each phrase occurs; a phrase that
-passes has only parts that pass, so no frequent one is missed.  The phrases that pass are spelled into
-double-array tries, each of a bounded size, and sent to the texts, where all word positions advance
-through a trie together, one letter a step, and every end of a phrase they reach is counted.
+passes has only parts that pass, so no frequent one is missed.  The phrases that pass go into double-array
+tries of numbered words, each of a bounded size.  In the texts, all word positions advance through a trie
+together, one word a level, and every end of a phrase they reach is counted.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardforge.llm.texts import flat_bytes, hash_distinct, mix, save, steps, window_hashes
+from cardforge.llm.texts import flat_bytes, hash_distinct, mix, save, ship, steps, window_hashes
 from cardforge.llm.tries import DoubleArrayTrie
 from cardforge.operators.ordering import top_n_per_group
 
 # Hashes that are looked for, and phrases that are counted, in one pass over the texts; more take more passes.
 HASHES_EACH = 4_000_000
-PHRASES_EACH = 600_000
-
-# Words longer than this are spelled by their hash, which keeps tries shallow.
-LONG_WORD = 24
+PHRASES_EACH = 1_000_000
 
 # Capitals A-Z become small letters.  Space and tab part words; these marks and line ends part pieces.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -64,14 +61,6 @@ def phrase_hashes(part: pa.RecordBatch, most_words: int):
     return out, ids, distinct, doc
 
 
-def spelled(words: list[bytes]) -> list[bytes]:
-    """Words as a trie has them, each with a space behind it."""
-    out = [w + b" " for w in words]
-    for i in np.flatnonzero(np.fromiter(map(len, words), np.int64, len(words)) > LONG_WORD).tolist():
-        out[i] = b"\x01%016x " % xxhash.xxh3_64_intdigest(words[i])
-    return out
-
-
 def possible_phrases(texts: DataFrame, most_words: int, least: int) -> DataFrame:
     """Hashes of all phrases that may occur ``least`` times (column ``hash``)."""
 
@@ -81,13 +70,14 @@ def possible_phrases(texts: DataFrame, most_words: int, least: int) -> DataFrame
                 hashes = np.concatenate([h for _, h in phrase_hashes(part, most_words)[0]])
                 values, counts = np.unique(hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+        pa.default_memory_pool().release_unused()
 
     sums = texts.mapInArrow(survey, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     return save(texts.sparkSession, sums.where(F.col("n") >= least).select("hash"), "phrases-possible")
 
 
 def name_phrases(texts: DataFrame, possible: DataFrame, most_words: int) -> DataFrame:
-    """The phrases that have one of the hashes: number, branch, phrase and its spelling."""
+    """The phrases that have one of the hashes: number, branch and phrase."""
     spark = texts.sparkSession
     passes = possible.count() // HASHES_EACH + 1
     named = None
@@ -101,94 +91,108 @@ def name_phrases(texts: DataFrame, possible: DataFrame, most_words: int) -> Data
             for batch in batches:
                 for part in steps(batch):
                     found, ids, distinct, doc = phrase_hashes(part, most_words)
-                    words, branches = distinct.to_pylist(), part.column("branch").to_pylist()
-                    rows = []
                     for width, (at, values) in enumerate(found, 1):
                         place = np.searchsorted(wanted[:-1], values)
                         hit = np.flatnonzero((wanted[place] == values) & new[place])
                         place, first = np.unique(place[hit], return_index=True)
                         new[place] = False
                         at = at[hit[first]]
-                        for owner, run in zip(doc[at].tolist(), ids[at[:, None] + np.arange(width)].tolist()):
-                            run = [words[i] for i in run]
-                            rows.append((branches[owner], b" ".join(run).decode(), b"".join(spelled(run)) if max(map(len, run)) > LONG_WORD else None))
-                    columns = list(zip(*rows)) or [[], [], []]
-                    types = (pa.string(), pa.string(), pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["branch", "phrase", "spelling"])
-
-        found = texts.mapInArrow(name, "branch string, phrase string, spelling binary").distinct()
-        found = save(spark, found, "phrases-named")
+                        words = [distinct.take(pa.array(ids[at + i])) for i in range(width)]
+                        phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()))
+                        columns = [part.column("branch").take(pa.array(doc[at])), phrases.cast(pa.large_string()).cast(pa.string())]
+                        yield pa.RecordBatch.from_arrays(columns, names=["branch", "phrase"])
+            pa.default_memory_pool().release_unused()
+
+        found = save(spark, texts.mapInArrow(name, "branch string, phrase string").distinct(), "phrases-named")
         named = found if named is None else named.union(found)
     # The empty phrase stands wherever a word does, and so counts the words of its branch.
-    every = named.select("branch", F.lit("").alias("phrase"), F.lit(b"").alias("spelling")).distinct()
-    plain = F.concat("phrase", F.lit(" ")).cast("binary")
-    rows = named.union(every).select("branch", "phrase", F.coalesce("spelling", plain).alias("spelling"))
+    rows = named.union(named.select("branch", F.lit("")).distinct())
     return save(spark, rows.withColumn("number", F.monotonically_increasing_id()), "phrases-numbered")
 
 
 class PhraseCounter:
-    """Counts the phrases of one trie in texts."""
+    """Counts given phrases in texts by a trie in which each word is a number of ``digits`` bytes.
 
-    def __init__(self, trie: DoubleArrayTrie, branches: dict[str, int], phrases: int):
-        self.trie, self.branches = trie, branches
-        self.totals = np.zeros(phrases, np.int64)
+    Each branch has a root of its own, below four bytes that name it.
+    """
 
-    def add(self, part: pa.RecordBatch) -> None:
-        trie = self.trie
+    def __init__(self, branches: pa.Array, phrases: pa.Array):
+        listed = pc.split_pattern(phrases, " ")
+        coded = listed.flatten().dictionary_encode()
+        # Frequent words get small numbers, which share their first bytes.
+        uses = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
+        numbers = np.empty(len(uses), np.int64)
+        numbers[np.argsort(-uses, kind="stable")] = np.arange(len(uses))
+        self.digits = max(1, (len(uses).bit_length() + 7) // 8)
+        spelled = numbers[coded.indices.to_numpy()].astype(">u4").view(np.uint8).reshape(-1, 4)[:, 4 - self.digits :].tobytes()
+        ends = np.cumsum(pc.list_value_length(listed).to_numpy()) * self.digits
+        starts = np.append(0, ends[:-1])
+        ends = np.where(pc.equal(phrases, "").to_numpy(zero_copy_only=False), starts, ends)
+
+        names = branches.to_pylist()
+        marks = {b: i.to_bytes(4, "big") for i, b in enumerate(sorted(set(names)))}
+        self.trie = DoubleArrayTrie([marks[b] + spelled[i:j] for b, i, j in zip(names, starts.tolist(), ends.tolist())])
+        self.roots = {}
+        for branch, mark in marks.items():
+            state = np.zeros(1, np.int64)
+            for digit in mark:
+                state, _ = self.trie.step(state, digit)
+            self.roots[branch] = int(state[0])
+
+        words = coded.dictionary.cast(pa.binary()).cast(pa.large_binary())
+        hashes = hash_distinct(words)
+        order = np.argsort(hashes)
+        self.hashes, self.words, self.numbers = hashes[order], words.take(pa.array(order)), numbers[order]
+
+    def number(self, words: pa.Array) -> np.ndarray:
+        """The number of each word, or -1 if no phrase has it."""
+        place = np.minimum(np.searchsorted(self.hashes, hash_distinct(words)), len(self.hashes) - 1)
+        known = pc.equal(self.words.take(pa.array(place)), words).to_numpy(zero_copy_only=False)
+        return np.where(known, self.numbers[place], -1)
+
+    def count(self, part: pa.RecordBatch) -> np.ndarray:
+        """The position of a phrase among those given, once for each time that it occurs."""
         ids, distinct, doc, piece = split_pieces(part.column("text"))
-        if not len(ids):
-            return
-        # A line end behind the last word of a piece stops every phrase there.
-        letters = spelled(distinct.to_pylist())
-        letters = pa.array(letters + [w + b"\n" for w in letters], pa.large_binary())
-        last = np.append(piece[1:] != piece[:-1], True)
-        text = letters.take(pa.array(ids + len(distinct) * last))
-        at = np.frombuffer(text.buffers()[1], np.int64)[:-1][: len(ids)]
-        text = np.append(np.frombuffer(text.buffers()[2], np.uint8), 10)
         groups = part.column("branch").dictionary_encode()
-        roots = np.array([self.branches.get(b, -1) for b in groups.dictionary.to_pylist()], np.int64)
+        roots = np.array([self.roots.get(b, -1) for b in groups.dictionary.to_pylist()], np.int64)
         state = roots[groups.indices.to_numpy(zero_copy_only=False)][doc]
-        at, state = at[state >= 0], state[state >= 0]
-        keys = trie.key_at[state]
-        reached = [keys[keys >= 0]]
+        at = np.flatnonzero(state >= 0)
+        if not len(at):
+            return at
+        state, home = state[at], piece[at]
+        word = np.append(self.number(distinct)[ids], -1)
+        piece = np.append(piece, -1)
+        reached = []
         while len(at):
-            following, there = trie.step(state, text[at])
-            at, state = at[there] + 1, following[there]
-            keys = trie.key_at[state]
+            keys = self.trie.key_at[state]
             reached.append(keys[keys >= 0])
-        self.totals += np.bincount(np.concatenate(reached), minlength=len(self.totals))
+            there = (piece[at] == home) & (word[at] >= 0)
+            for digit in reversed(range(self.digits)):
+                at, state, home = at[there], state[there], home[there]
+                state, there = self.trie.step(state, word[at] >> 8 * digit & 255)
+            at, state, home = at[there] + 1, state[there], home[there]
+        return np.concatenate(reached)
 
 
 def count_phrases(texts: DataFrame, named: DataFrame) -> DataFrame:
     """How often each of the named phrases occurs: branch, phrase, n."""
     spark = texts.sparkSession
-    rows = named.select("number", "branch", "spelling").toArrow()
-    branches = rows["branch"].to_pylist()
-    order = {b: i for i, b in enumerate(sorted(set(branches)))}
-    # Each branch has a trie of its own below four bytes that name it.
-    marks = {b: i.to_bytes(4, "big") for b, i in order.items()}
-    trie = DoubleArrayTrie([marks[b] + s for b, s in zip(branches, rows["spelling"].to_pylist())])
-    roots = {}
-    for branch, mark in marks.items():
-        state = np.zeros(1, np.int64)
-        for letter in mark:
-            state, _ = trie.step(state, letter)
-        roots[branch] = int(state[0])
-    shipped = spark.sparkContext.broadcast((trie.base, trie.check, trie.key_at, roots, rows["number"].to_numpy()))
+    rows = named.select("number", "branch", "phrase").toArrow().combine_chunks()
+    numbers, branches, phrases = (rows[c].combine_chunks() for c in rows.column_names)
+    counter = ship(spark, (PhraseCounter(branches, phrases), numbers.to_numpy()))
 
     def count(batches):
-        base, check, key_at, roots, numbers = shipped.value
-        counter = PhraseCounter(DoubleArrayTrie.of(base, check, key_at), roots, len(numbers))
+        phrases, numbers = counter()
+        totals = np.zeros(len(numbers), np.int64)
         for batch in batches:
             for part in steps(batch):
-                counter.add(part)
-        seen = np.flatnonzero(counter.totals)
-        yield pa.RecordBatch.from_arrays([pa.array(numbers[seen]), pa.array(counter.totals[seen])], names=["number", "n"])
+                totals += np.bincount(phrases.count(part), minlength=len(totals))
+        seen = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(numbers[seen]), pa.array(totals[seen])], names=["number", "n"])
+        pa.default_memory_pool().release_unused()
 
     sums = texts.mapInArrow(count, "number long, n long").groupBy("number").agg(F.sum("n").alias("n"))
-    counted = save(spark, named.join(sums, "number").select("branch", "phrase", "n"), "phrases-counted")
-    shipped.unpersist()
-    return counted
+    return save(spark, named.join(sums, "number").select("branch", "phrase", "n"), "phrases-counted")
 
 
 def mine_phrases(

@@ -46,13 +46,6 @@ class DoubleArrayTrie:
         self.key_at = np.full(size, -1, np.int32)
         self.key_at[slot[ends]] = order
 
-    @classmethod
-    def of(cls, base: np.ndarray, check: np.ndarray, key_at: np.ndarray) -> DoubleArrayTrie:
-        """A trie from the arrays of another."""
-        trie = cls.__new__(cls)
-        trie.base, trie.check, trie.key_at = base, check, key_at
-        return trie
-
     @staticmethod
     def _place(parent: np.ndarray, label: np.ndarray, nodes: int) -> tuple[np.ndarray, int]:
         """A base for each node such that no two children share a place, and the length of the arrays."""
