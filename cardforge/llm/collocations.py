@@ -22,6 +22,15 @@ from cardforge.operators.ordering import top_n_per_group
 HASHES_EACH = 4_000_000
 PHRASES_EACH = 1_000_000
 
+# Shifts a hash to its first 22 bits.
+FIRST_BITS = np.uint64(42)
+
+# Words of more bytes are hashed one by one.
+LONG_WORD = 64
+
+# Masks that keep the first 0 to 8 bytes of a little-endian number.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 # Capitals A-Z become small letters.  Space and tab part words; these marks and line ends part pieces.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -48,12 +57,30 @@ def split_pieces(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np
     return words.indices.to_numpy(zero_copy_only=False).astype(np.int64), words.dictionary, doc, np.cumsum(MARKS[data])[starts] + doc
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, from eight bytes at a time of all words together."""
+    starts = np.frombuffer(words.buffers()[1], np.int64)[words.offset :][: len(words) + 1]
+    left = np.diff(starts)
+    out = mix(left.astype(np.uint64))
+    long = np.flatnonzero(left > LONG_WORD)
+    out[long] = hash_distinct(words.take(pa.array(long)))
+    data = np.append(np.frombuffer(words.buffers()[2] or b"", np.uint8), np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    active = np.flatnonzero((left > 0) & (left <= LONG_WORD))
+    at, left = starts[active], left[active]
+    while len(active):
+        out[active] = mix(out[active] ^ (eights[at] & FIRST_BYTES[np.minimum(left, 8)]))
+        more = left > 8
+        active, at, left = active[more], at[more] + 8, left[more] - 8
+    return out
+
+
 def phrase_hashes(part: pa.RecordBatch, most_words: int):
     """Per number of words: where phrases start, and a hash of each phrase and its group; then ids and distinct words."""
     ids, distinct, doc, piece = split_pieces(part.column("text"))
     groups = part.column("branch").dictionary_encode()
     seeds = hash_distinct(groups.dictionary.cast(pa.binary()))[groups.indices.to_numpy(zero_copy_only=False)]
-    items = hash_distinct(distinct)[ids]
+    items = hash_words(distinct)[ids]
     out = []
     for width in range(1, most_words + 1):
         at = np.flatnonzero(piece[: max(0, len(ids) - width + 1)] == piece[width - 1 :])
@@ -88,15 +115,19 @@ def name_phrases(texts: DataFrame, possible: DataFrame, most_words: int) -> Data
         def name(batches, shipped=shipped):
             wanted = np.append(shipped.value, np.uint64(0))
             new = np.ones(len(wanted), bool)
+            # How many hashes with the same first bits have no name yet: most words are soon passed over by this.
+            waiting = np.bincount(shipped.value >> FIRST_BITS, minlength=1 << 22).astype(np.uint16)
             for batch in batches:
                 for part in steps(batch):
                     found, ids, distinct, doc = phrase_hashes(part, most_words)
                     for width, (at, values) in enumerate(found, 1):
-                        place = np.searchsorted(wanted[:-1], values)
-                        hit = np.flatnonzero((wanted[place] == values) & new[place])
+                        left = np.flatnonzero(waiting[values >> FIRST_BITS])
+                        place = np.searchsorted(wanted[:-1], values[left])
+                        hit = np.flatnonzero((wanted[place] == values[left]) & new[place])
                         place, first = np.unique(place[hit], return_index=True)
                         new[place] = False
-                        at = at[hit[first]]
+                        np.subtract.at(waiting, wanted[place] >> FIRST_BITS, 1)
+                        at = at[left[hit[first]]]
                         words = [distinct.take(pa.array(ids[at + i])) for i in range(width)]
                         phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()))
                         columns = [part.column("branch").take(pa.array(doc[at])), phrases.cast(pa.large_string()).cast(pa.string())]
@@ -140,13 +171,13 @@ class PhraseCounter:
             self.roots[branch] = int(state[0])
 
         words = coded.dictionary.cast(pa.binary()).cast(pa.large_binary())
-        hashes = hash_distinct(words)
+        hashes = hash_words(words)
         order = np.argsort(hashes)
         self.hashes, self.words, self.numbers = hashes[order], words.take(pa.array(order)), numbers[order]
 
     def number(self, words: pa.Array) -> np.ndarray:
         """The number of each word, or -1 if no phrase has it."""
-        place = np.minimum(np.searchsorted(self.hashes, hash_distinct(words)), len(self.hashes) - 1)
+        place = np.minimum(np.searchsorted(self.hashes, hash_words(words)), len(self.hashes) - 1)
         known = pc.equal(self.words.take(pa.array(place)), words).to_numpy(zero_copy_only=False)
         return np.where(known, self.numbers[place], -1)
 
