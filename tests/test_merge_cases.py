@@ -84,9 +84,8 @@ def price_page(ids):
     return "<table>" + "".join(f"<tr>{cells.format(i)}</tr>" for i in ids) + "</table>"
 
 
-def test_market_paging_through_the_store(spark, folder):
-    """Two batches of 50 from 200 listed cards: 100 rows and offset 100; a
-    batch replayed after a stop between data and progress changes nothing."""
+def write_price_pages(spark, folder):
+    """200 listed cards on two pages of made-up price lists."""
     pages = [(1, "market", "https://prices.example.test/console/pokemon-base-set", "pokemon-base-set", 200, T0,
               price_page(range(0, 120))),
              (2, "market", "https://prices.example.test/console/pokemon-jungle", "pokemon-jungle", 200, T0,
@@ -98,6 +97,12 @@ def test_market_paging_through_the_store(spark, folder):
                                        ("pokemon-jungle", "Jungle", "JU", "Base", None, 64, 2)],
           [("set_slug", schemas.S), ("set_name", schemas.S), ("set_code", schemas.S), ("series", schemas.S),
            ("release_date", schemas.S), ("printed_total", schemas.I), ("list_seq", schemas.I)])
+
+
+def test_market_paging_through_the_store(spark, folder):
+    """Two batches of 50 from 200 listed cards: 100 rows and offset 100; a
+    batch replayed after a stop between data and progress changes nothing."""
+    write_price_pages(spark, folder)
     store = TableStore(spark, fresh_workspace(spark, "test-paging"))
     positioned = ingest.positioned_market_records(spark.read.parquet(f"{folder}/landed_pages.parquet"),
                                                   spark.read.parquet(f"{folder}/card_sets.parquet"))
@@ -116,3 +121,30 @@ def test_market_paging_through_the_store(spark, folder):
     while ingest.ingest_market_slice(store, positioned, ingest.market_offset(store), 50):
         pass
     assert ingest.market_offset(store) == 200 and ingest.current_market(store).count() == 200
+
+
+def test_draining_shares_writes_between_batches(spark, folder, monkeypatch):
+    """Batches written together leave the same table and progress as batches written one by one."""
+    write_price_pages(spark, folder)
+    stores = []
+
+    def seeded(*_):
+        stores.append(TableStore(spark, fresh_workspace(spark, "test-draining")))
+        return stores[-1]
+
+    monkeypatch.setattr(ingest, "seeded_store", seeded)
+    assert [tuple(r) for r in ingest.drain_backlog(spark, folder, limit=30).collect()] == [(7, 200, 200)]
+    together = stores[0]
+    assert together.parted("market").versions() == [1]
+
+    single = seeded()
+    positioned = ingest.positioned_market_records(spark.read.parquet(f"{folder}/landed_pages.parquet"),
+                                                  spark.read.parquet(f"{folder}/card_sets.parquet"))
+    while ingest.ingest_market_slice(single, positioned, ingest.market_offset(single), 30):
+        pass
+    for store in stores:
+        events = store.read_log("crawl_events").orderBy("event_id").select("event_id", "kind", "offset_value").collect()
+        assert [tuple(r) for r in events] == [(i, "set_offset", min(30 * i + 30, 200)) for i in range(7)]
+    columns = ["pricecharting_id", "row_seq", "batch_id", "card_name", "price_ungraded"]
+    tables = [sorted(map(tuple, store.read("market").select(*columns).collect())) for store in stores]
+    assert tables[0] == tables[1] and len(tables[0]) == 200
