@@ -70,6 +70,18 @@ def test_first_printing_wins_and_numbers_are_canonical(spark, folder):
         ("Ember Fox", "4", 1.0, 1), (None, "9", 2.0, 2)]
 
 
+def test_merge_reads_the_market_once(spark, folder):
+    write(spark, folder, "catalog_cards", [catalog_row(0, "Ember Fox", "4")],
+          schemas.CATALOG_FIELDS + [("page_no", schemas.L), ("row_seq", schemas.L)])
+    write(spark, folder, "market_rows", [market_row(0, "Ember Fox", "4", ungraded=12.0), market_row(1, "Tide Owl", "2")],
+          schemas.MARKET_FIELDS + MARKET_EXTRA)
+    merged = cards.merge_unpositioned(cards.load_sources(spark, folder), images=False)
+    assert len(merged.collect()) == 2
+    final = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in final.split("\n") if "FileScan parquet" in line and "pricecharting_id" in line]
+    assert len(scans) == 1 and "ReusedExchange" in final
+
+
 def test_no_base_source_fails(spark, folder):
     write(spark, folder, "search_queue", [(1, "sold", "q", "A", "B", "1", T0)],
           [("query_id", schemas.L), ("source", schemas.S), ("search_query", schemas.S), ("card_name", schemas.S),
