@@ -1,29 +1,35 @@
 """Phrases whose words stand together more often than their parts would suggest.
 
-Phrases are counted in two steps.  Sums over hashes bound how often each phrase occurs; a phrase that
-passes has only parts that pass, so no frequent one is missed.  The phrases that pass go into double-array
-tries of numbered words, each of a bounded size.  In the texts, all word positions advance through a trie
-together, one word a level, and every end of a phrase they reach is counted.
+A frequent phrase has only frequent words, so the texts are first read for the words of each branch, and the
+frequent ones get numbers.  The numbers of a phrase's words make up its hash, which no other phrase shares.
+Then the texts are read once more.  All word positions advance together, one word a level, through a
+double-array trie of bounded size, which holds the phrases that a share of the texts has most often, and every
+phrase that they reach is counted on the spot.  The phrases that the trie has no room for are summed by hash.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardforge.llm.texts import flat_bytes, hash_distinct, mix, save, ship, steps, window_hashes
+from cardforge.llm.texts import flat_bytes, hash_distinct, mix, save, ship, steps
 from cardforge.llm.tries import DoubleArrayTrie
 from cardforge.operators.ordering import top_n_per_group
 
-# Hashes that are looked for, and phrases that are counted, in one pass over the texts; more take more passes.
-HASHES_EACH = 4_000_000
-PHRASES_EACH = 1_000_000
+# Hashes that a task adds up by itself before Spark sums them, and phrases that the trie holds at most.
+HASHES_EACH = 1_000_000
+PHRASES_EACH = 250_000
+
+# Rows that Python hands to Spark at a time.
+ROWS_OUT = 1 << 16
 
-# Shifts a hash to its first 22 bits.
-FIRST_BITS = np.uint64(42)
+# One text in so many is looked at to choose the phrases of the trie.  The choice changes the time, not the counts.
+TEXTS_A_LOOK = 16
 
 # Words of more bytes are hashed one by one.
 LONG_WORD = 64
@@ -75,155 +81,188 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return out
 
 
-def phrase_hashes(part: pa.RecordBatch, most_words: int):
-    """Per number of words: where phrases start, and a hash of each phrase and its group; then ids and distinct words."""
+def branch_words(part: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, pa.Array, np.ndarray]:
+    """The words of all texts in order: their ids, the branch and the word of each id, and the piece of each word."""
     ids, distinct, doc, piece = split_pieces(part.column("text"))
     groups = part.column("branch").dictionary_encode()
-    seeds = hash_distinct(groups.dictionary.cast(pa.binary()))[groups.indices.to_numpy(zero_copy_only=False)]
-    items = hash_words(distinct)[ids]
-    out = []
-    for width in range(1, most_words + 1):
-        at = np.flatnonzero(piece[: max(0, len(ids) - width + 1)] == piece[width - 1 :])
-        out.append((at, mix(window_hashes(items, width)[at] ^ seeds[doc[at]])))
-    return out, ids, distinct, doc
+    group = groups.indices.to_numpy(zero_copy_only=False).astype(np.int64)[doc]
+    pairs = pa.array(group * len(distinct) + ids).dictionary_encode()
+    group, word = np.divmod(pairs.dictionary.to_numpy(), max(1, len(distinct)))
+    return pairs.indices.to_numpy(), groups.dictionary.take(pa.array(group)), distinct.take(pa.array(word)), piece
 
 
-def possible_phrases(texts: DataFrame, most_words: int, least: int) -> DataFrame:
-    """Hashes of all phrases that may occur ``least`` times (column ``hash``)."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each word occurs in each branch: branch, word, n."""
 
-    def survey(batches):
+    def count(batches):
         for batch in batches:
+            found = []
             for part in steps(batch):
-                hashes = np.concatenate([h for _, h in phrase_hashes(part, most_words)[0]])
-                values, counts = np.unique(hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+                ids, branches, words, _ = branch_words(part)
+                found.append(pa.table({"branch": branches, "word": words, "n": np.bincount(ids, minlength=len(words))}))
+            if found:
+                sums = pa.concat_tables(found).group_by(["branch", "word"], use_threads=False).aggregate([("n", "sum")])
+                columns = [sums["branch"], sums["word"].cast(pa.binary()).cast(pa.string()), sums["n_sum"]]
+                yield from pa.table(columns, names=["branch", "word", "n"]).to_batches(ROWS_OUT)
         pa.default_memory_pool().release_unused()
 
-    sums = texts.mapInArrow(survey, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    return save(texts.sparkSession, sums.where(F.col("n") >= least).select("hash"), "phrases-possible")
-
-
-def name_phrases(texts: DataFrame, possible: DataFrame, most_words: int) -> DataFrame:
-    """The phrases that have one of the hashes: number, branch and phrase."""
-    spark = texts.sparkSession
-    passes = possible.count() // HASHES_EACH + 1
-    named = None
-    for k in range(passes):
-        hashes = possible.where(F.pmod("hash", F.lit(passes)) == k).toArrow()["hash"].to_numpy()
-        shipped = spark.sparkContext.broadcast(np.sort(hashes.view(np.uint64)))
-
-        def name(batches, shipped=shipped):
-            wanted = np.append(shipped.value, np.uint64(0))
-            new = np.ones(len(wanted), bool)
-            # How many hashes with the same first bits have no name yet: most words are soon passed over by this.
-            waiting = np.bincount(shipped.value >> FIRST_BITS, minlength=1 << 22).astype(np.uint16)
-            for batch in batches:
-                for part in steps(batch):
-                    found, ids, distinct, doc = phrase_hashes(part, most_words)
-                    for width, (at, values) in enumerate(found, 1):
-                        left = np.flatnonzero(waiting[values >> FIRST_BITS])
-                        place = np.searchsorted(wanted[:-1], values[left])
-                        hit = np.flatnonzero((wanted[place] == values[left]) & new[place])
-                        place, first = np.unique(place[hit], return_index=True)
-                        new[place] = False
-                        np.subtract.at(waiting, wanted[place] >> FIRST_BITS, 1)
-                        at = at[left[hit[first]]]
-                        words = [distinct.take(pa.array(ids[at + i])) for i in range(width)]
-                        phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()))
-                        columns = [part.column("branch").take(pa.array(doc[at])), phrases.cast(pa.large_string()).cast(pa.string())]
-                        yield pa.RecordBatch.from_arrays(columns, names=["branch", "phrase"])
-            pa.default_memory_pool().release_unused()
-
-        found = save(spark, texts.mapInArrow(name, "branch string, phrase string").distinct(), "phrases-named")
-        named = found if named is None else named.union(found)
-    # The empty phrase stands wherever a word does, and so counts the words of its branch.
-    rows = named.union(named.select("branch", F.lit("")).distinct())
-    return save(spark, rows.withColumn("number", F.monotonically_increasing_id()), "phrases-numbered")
-
-
-class PhraseCounter:
-    """Counts given phrases in texts by a trie in which each word is a number of ``digits`` bytes.
-
-    Each branch has a root of its own, below four bytes that name it.
+    sums = texts.mapInArrow(count, "branch string, word string, n long").groupBy("branch", "word").agg(F.sum("n").alias("n"))
+    return save(texts.sparkSession, sums, "phrases-words")
+
+
+class Vocabulary:
+    """Numbers from 1 on for words of branches, and hashes of phrases made of these numbers.
+
+    A hash has as many 64-bit columns as it takes to keep all phrases of ``most_words`` words apart.
     """
 
-    def __init__(self, branches: pa.Array, phrases: pa.Array):
-        listed = pc.split_pattern(phrases, " ")
-        coded = listed.flatten().dictionary_encode()
-        # Frequent words get small numbers, which share their first bytes.
-        uses = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
-        numbers = np.empty(len(uses), np.int64)
-        numbers[np.argsort(-uses, kind="stable")] = np.arange(len(uses))
-        self.digits = max(1, (len(uses).bit_length() + 7) // 8)
-        spelled = numbers[coded.indices.to_numpy()].astype(">u4").view(np.uint8).reshape(-1, 4)[:, 4 - self.digits :].tobytes()
-        ends = np.cumsum(pc.list_value_length(listed).to_numpy()) * self.digits
-        starts = np.append(0, ends[:-1])
-        ends = np.where(pc.equal(phrases, "").to_numpy(zero_copy_only=False), starts, ends)
-
-        names = branches.to_pylist()
-        marks = {b: i.to_bytes(4, "big") for i, b in enumerate(sorted(set(names)))}
-        self.trie = DoubleArrayTrie([marks[b] + spelled[i:j] for b, i, j in zip(names, starts.tolist(), ends.tolist())])
-        self.roots = {}
-        for branch, mark in marks.items():
-            state = np.zeros(1, np.int64)
-            for digit in mark:
-                state, _ = self.trie.step(state, digit)
-            self.roots[branch] = int(state[0])
-
-        words = coded.dictionary.cast(pa.binary()).cast(pa.large_binary())
-        hashes = hash_words(words)
-        order = np.argsort(hashes)
-        self.hashes, self.words, self.numbers = hashes[order], words.take(pa.array(order)), numbers[order]
-
-    def number(self, words: pa.Array) -> np.ndarray:
-        """The number of each word, or -1 if no phrase has it."""
-        place = np.minimum(np.searchsorted(self.hashes, hash_words(words)), len(self.hashes) - 1)
-        known = pc.equal(self.words.take(pa.array(place)), words).to_numpy(zero_copy_only=False)
-        return np.where(known, self.numbers[place], -1)
-
-    def count(self, part: pa.RecordBatch) -> np.ndarray:
-        """The position of a phrase among those given, once for each time that it occurs."""
-        ids, distinct, doc, piece = split_pieces(part.column("text"))
-        groups = part.column("branch").dictionary_encode()
-        roots = np.array([self.roots.get(b, -1) for b in groups.dictionary.to_pylist()], np.int64)
-        state = roots[groups.indices.to_numpy(zero_copy_only=False)][doc]
-        at = np.flatnonzero(state >= 0)
-        if not len(at):
-            return at
-        state, home = state[at], piece[at]
-        word = np.append(self.number(distinct)[ids], -1)
-        piece = np.append(piece, -1)
-        reached = []
-        while len(at):
-            keys = self.trie.key_at[state]
-            reached.append(keys[keys >= 0])
-            there = (piece[at] == home) & (word[at] >= 0)
-            for digit in reversed(range(self.digits)):
-                at, state, home = at[there], state[there], home[there]
-                state, there = self.trie.step(state, word[at] >> 8 * digit & 255)
-            at, state, home = at[there] + 1, state[there], home[there]
-        return np.concatenate(reached)
-
-
-def count_phrases(texts: DataFrame, named: DataFrame) -> DataFrame:
-    """How often each of the named phrases occurs: branch, phrase, n."""
-    spark = texts.sparkSession
-    rows = named.select("number", "branch", "phrase").toArrow().combine_chunks()
-    numbers, branches, phrases = (rows[c].combine_chunks() for c in rows.column_names)
-    counter = ship(spark, (PhraseCounter(branches, phrases), numbers.to_numpy()))
+    def __init__(self, branches: pa.Array, words: pa.Array, most_words: int):
+        self.branches, self.words = branches, words.cast(pa.binary()).cast(pa.large_binary())
+        hashes = self._hash(self.branches, self.words)
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+        self.size = len(words) + 1
+        self.words_a_column = max(k for k in range(1, most_words + 1) if k == 1 or self.size**k < 1 << 63)
+        self.columns = [f"hash{i}" for i in range(-(-most_words // self.words_a_column))]
+
+    @staticmethod
+    def _hash(branches: pa.Array, words: pa.Array) -> np.ndarray:
+        groups = branches.dictionary_encode()
+        return mix(hash_words(words) ^ hash_distinct(groups.dictionary.cast(pa.binary()))[groups.indices.to_numpy()])
+
+    def number(self, branches: pa.Array, words: pa.Array) -> np.ndarray:
+        """The number of each word in its branch, or 0."""
+        if self.size == 1:
+            return np.zeros(len(words), np.int64)
+        place = self.order[np.minimum(np.searchsorted(self.hashes, self._hash(branches, words)), self.size - 2)]
+        same = pc.and_(pc.equal(self.words.take(pa.array(place)), words), pc.equal(self.branches.take(pa.array(place)), branches))
+        return np.where(same.to_numpy(zero_copy_only=False), place + 1, 0)
+
+    def add_word(self, hashes: list[np.ndarray], nth: int, numbers: np.ndarray) -> None:
+        """Make hashes of ``nth`` words (from 0) those of one word more."""
+        column = nth // self.words_a_column
+        hashes[column] = hashes[column] * self.size + numbers
+
+    def unpack(self, hashes: list[np.ndarray]) -> np.ndarray:
+        """The word numbers of each phrase in order, with zeros between."""
+        numbers = [column // self.size**k % self.size for column in hashes for k in reversed(range(self.words_a_column))]
+        return np.stack(numbers, axis=1)
+
+    def spell(self, hashes: list[np.ndarray]) -> tuple[pa.Array, pa.Array]:
+        """The branch and the text of each phrase."""
+        numbers = self.unpack(hashes)
+        words = [self.words.take(pa.array(n - 1, mask=n == 0)) for n in numbers.T]
+        phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
+        return self.branches.take(pa.array(numbers[:, self.words_a_column - 1] - 1)), phrases.cast(pa.large_string()).cast(pa.string())
+
+
+class PhraseTrie:
+    """Phrases in a double-array trie, in which each word is a number of ``digits`` bytes."""
+
+    def __init__(self, vocabulary: Vocabulary, hashes: list[np.ndarray]):
+        self.hashes = hashes
+        numbers = vocabulary.unpack(hashes)
+        self.digits = (vocabulary.size.bit_length() + 7) // 8
+        spelled = numbers[numbers > 0].astype(">u4").view(np.uint8).reshape(-1, 4)[:, 4 - self.digits :].tobytes()
+        ends = np.cumsum((numbers > 0).sum(axis=1)) * self.digits
+        self.trie = DoubleArrayTrie([spelled[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist())])
+        self.first = self.follow(np.zeros(vocabulary.size, np.int32), np.arange(vocabulary.size))
+
+    def follow(self, states: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """The state of each position after one word more, or -1 once it has left the trie."""
+        at = np.flatnonzero(states >= 0)
+        state, number = states[at], numbers[at]
+        for digit in reversed(range(self.digits)):
+            state, there = self.trie.step(state, number >> 8 * digit & 255)
+            at, state, number = at[there], state[there], number[there]
+        out = np.full(len(states), -1, np.int32)
+        out[at] = state
+        return out
+
+
+def count_phrases(texts: DataFrame, vocabulary: Vocabulary, hashes: list[np.ndarray], most_words: int) -> DataFrame:
+    """How often each phrase of 2 to ``most_words`` numbered words occurs: its hash and n.
+
+    The phrases with the given hashes are counted by a trie."""
+    names = vocabulary.columns
+    shipped = ship(texts.sparkSession, (vocabulary, PhraseTrie(vocabulary, hashes)))
 
     def count(batches):
-        phrases, numbers = counter()
-        totals = np.zeros(len(numbers), np.int64)
+        vocabulary, phrases = shipped()
+        totals = np.zeros(len(phrases.hashes[0]), np.int64)
+
+        def others(part: pa.RecordBatch) -> Iterator[pa.Table]:
+            """Hashes of the phrases that the trie does not have; those that it has go into the totals."""
+            ids, branches, words, piece = branch_words(part)
+            number = vocabulary.number(branches, words)[ids]
+            goes_on = np.append((number[1:] > 0) & (piece[1:] == piece[:-1]), False)
+            at = np.flatnonzero((number > 0) & goes_on[: len(number)])
+            state = phrases.first[number[at]]
+            found = [np.zeros(len(at), np.int64) for _ in names]
+            vocabulary.add_word(found, 0, number[at])
+            for nth in range(1, most_words):
+                there = goes_on[at + nth - 1]
+                at, state, found = at[there], state[there], [column[there] for column in found]
+                vocabulary.add_word(found, nth, number[at + nth])
+                state = phrases.follow(state, number[at + nth])
+                keys = np.where(state >= 0, phrases.trie.key_at[state], -1)
+                np.add(totals, np.bincount(keys[keys >= 0], minlength=len(totals)), out=totals)
+                yield pa.table([column[keys < 0] for column in found], names=names)
+
+        def summed(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+            sums = pa.concat_tables(tables).group_by(names, use_threads=False).aggregate([([], "count_all")])
+            yield from sums.select([*names, "count_all"]).rename_columns([*names, "n"]).to_batches(ROWS_OUT)
+
+        waiting = []
         for batch in batches:
             for part in steps(batch):
-                totals += np.bincount(phrases.count(part), minlength=len(totals))
+                waiting.extend(others(part))
+                if sum(map(len, waiting)) >= HASHES_EACH:
+                    yield from summed(waiting)
+                    waiting = []
+        if waiting:
+            yield from summed(waiting)
         seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(numbers[seen]), pa.array(totals[seen])], names=["number", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(c[seen]) for c in (*phrases.hashes, totals)], names=[*names, "n"])
         pa.default_memory_pool().release_unused()
 
-    sums = texts.mapInArrow(count, "number long, n long").groupBy("number").agg(F.sum("n").alias("n"))
-    return save(spark, named.join(sums, "number").select("branch", "phrase", "n"), "phrases-counted")
+    schema = ", ".join(f"{c} long" for c in [*names, "n"])
+    return texts.mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def choose_phrases(texts: DataFrame, vocabulary: Vocabulary, most_words: int) -> list[np.ndarray]:
+    """Hashes of the phrases that are most frequent in a share of the texts, as many as the trie holds."""
+    none = [np.zeros(0, np.int64) for _ in vocabulary.columns]
+    share = texts.where(F.pmod(F.xxhash64("text"), F.lit(TEXTS_A_LOOK)) == 0)
+    sums = save(texts.sparkSession, count_phrases(share, vocabulary, none, most_words).where("n > 1"), "phrases-seen")
+    least, room = None, PHRASES_EACH
+    for n, phrases in sorted(map(tuple, sums.groupBy("n").count().collect()), reverse=True):
+        room -= phrases
+        if room < 0:
+            break
+        least = n
+    if least is None:
+        return none
+    chosen = sums.where(F.col("n") >= least).toArrow()
+    return [chosen[c].to_numpy() for c in vocabulary.columns]
+
+
+def frequent_phrases(texts: DataFrame, words: DataFrame, most_words: int, least: int) -> DataFrame:
+    """The phrases of 2 to ``most_words`` words that occur ``least`` times: branch, phrase, n."""
+    listed = words.where(F.col("n") >= least).toArrow().sort_by([("n", "descending")]).combine_chunks()
+    # Frequent words get small numbers, which share their first bytes in the trie.
+    vocabulary = Vocabulary(*(pa.concat_arrays([pa.array([], pa.string()), *listed[c].chunks]) for c in ("branch", "word")), most_words)
+    counted = count_phrases(texts, vocabulary, choose_phrases(texts, vocabulary, most_words), most_words)
+    shipped = ship(texts.sparkSession, vocabulary)
+
+    def spell(batches):
+        vocabulary = shipped()
+        for batch in batches:
+            branches, phrases = vocabulary.spell([batch.column(c).to_numpy() for c in vocabulary.columns])
+            yield pa.RecordBatch.from_arrays([branches, phrases, batch.column("n")], names=["branch", "phrase", "n"])
+
+    named = counted.where(F.col("n") >= least).mapInArrow(spell, "branch string, phrase string, n long")
+    return save(texts.sparkSession, named, "phrases-counted")
 
 
 def mine_phrases(
@@ -238,15 +277,11 @@ def mine_phrases(
     are returned: branch, rank, phrase, a, l, r, n (the words of the branch) and score.  A null branch is
     ``und``, null and empty texts have no words, and repeated rows count each.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(branch).cast("string"), F.lit("und")).alias("branch"), "text")
-    named = name_phrases(texts, possible_phrases(texts, most_words, least), most_words)
-    tries = named.count() // PHRASES_EACH + 1
-    counted = count_phrases(texts, named.where(F.pmod(F.xxhash64("number"), F.lit(tries)) == 0))
-    for k in range(1, tries):
-        counted = counted.union(count_phrases(texts, named.where(F.pmod(F.xxhash64("number"), F.lit(tries)) == k)))
-    words = counted.where("phrase = ''").groupBy("branch").agg(F.max("n").alias("n"))
-    counts = counted.where(f"phrase != '' and n >= {least}").selectExpr("branch", "phrase", "n as a", "split(phrase, ' ') as words")
+    counted = count_words(texts)
+    words = counted.groupBy("branch").agg(F.sum("n").alias("n"))
+    single = counted.where(F.col("n") >= least).selectExpr("branch", "word as phrase", "n")
+    counts = single.union(frequent_phrases(texts, counted, most_words, least)).selectExpr("branch", "phrase", "n as a", "split(phrase, ' ') as words")
     phrases = counts.where("size(words) > 1")
 
     cuts = phrases.selectExpr("*", "explode(sequence(1, size(words) - 1)) as k").selectExpr(

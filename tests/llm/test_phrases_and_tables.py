@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,39 @@ def test_phrases_equal_a_plain_count(spark, odd_docs, no_docs, phrase_rows, monk
     assert collocations.mine_phrases(no_docs).count() == 0
 
 
+def test_phrases_read_the_texts_equally_often_however_many_there_are(spark, odd_docs, phrase_rows, monkeypatch):
+    docs = spark.createDataFrame(phrase_rows, odd_docs.schema).select("text", "lang")
+
+    def rows_read():
+        seen = spark.sparkContext.accumulator(0)
+
+        def note(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        assert collocations.mine_phrases(docs.mapInArrow(note, docs.schema)).count() > 20
+        return seen.value
+
+    once = rows_read()
+    monkeypatch.setattr(collocations, "PHRASES_EACH", 20)
+    monkeypatch.setattr(collocations, "HASHES_EACH", 20)
+    assert rows_read() == once <= 3 * len(phrase_rows)
+
+
+def test_long_phrase_hashes_take_more_columns():
+    words = [f"w{i}" for i in range(3000)]
+    vocabulary = collocations.Vocabulary(pa.array(["en"] * 3000), pa.array(words), 7)
+    assert len(vocabulary.columns) == 2
+    phrases = [[2999, 0, 5, 2999, 7, 2999, 2999], [0, 0], [1, 2, 3, 4, 5, 6]]
+    for phrase in phrases:
+        hashes = [np.zeros(1, np.int64) for _ in vocabulary.columns]
+        for nth, word in enumerate(phrase):
+            vocabulary.add_word(hashes, nth, np.array([word + 1]))
+        branch, text = vocabulary.spell(hashes)
+        assert (branch.to_pylist(), text.to_pylist()) == (["en"], [" ".join(words[i] for i in phrase)])
+
+
 def sha(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 
