@@ -8,14 +8,15 @@ position.  A text for which chunks are not certain to be independent goes to the
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# White space before a space: the two may form one token, so the text is encoded whole.
-_JOINED_SPACE = re.compile(r"[^\S ] ")
+# White space before a space may form one token with it, and so may a space at either end of a text.
+_JOINED_SPACE = r"\A\z|\A | \z|[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}] "
 
 # Latin letters, then what begins with another ASCII character: byte-level pre-tokens end between the two.
 _LETTERS_FIRST = r"(?s)^(?P<letters>[A-Za-zÀ-ÖØ-öø-ɏ]+)(?P<rest>[\x00-@\[-`{-\x7f].*)$"
@@ -27,13 +28,16 @@ class ChunkTable:
     """Ids of distinct chunks for one tokenizer, as little-endian unsigned integers."""
 
     # Distinct chunks that one Python worker remembers before it starts afresh.
-    most = 600_000
+    most = 1_200_000
     dtype = np.dtype("<u4")
-    whole = staticmethod(lambda text: True)
 
     def __init__(self):
         self.known: dict[str, bytes] = {"": b""}
 
+    def whole(self, texts: list[str]) -> list[int]:
+        """Positions of the texts whose chunks may depend on each other."""
+        return list(range(len(texts)))
+
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         raise NotImplementedError
 
@@ -47,7 +51,7 @@ class ChunkTable:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         out: list = [None] * len(texts)
-        whole = [i for i, text in enumerate(texts) if self.whole(text)]
+        whole = self.whole(texts)
         for i, ids in zip(whole, self.encode_whole([texts[i] for i in whole])):
             out[i] = ids
         rest = [i for i in range(len(texts)) if out[i] is None]
@@ -84,6 +88,8 @@ class ByteLevelTable(ChunkTable):
     """Byte-level BPE whose pre-tokens begin with at most one space."""
 
     def __init__(self, model: bytes):
+        # Tasks already keep every core busy; the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -92,9 +98,8 @@ class ByteLevelTable(ChunkTable):
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.leads = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
 
-    @staticmethod
-    def whole(text: str) -> bool:
-        return "  " in text or text[-1:] in ("", " ") or text[0] == " " or bool(_JOINED_SPACE.search(text))
+    def whole(self, texts):
+        return pc.indices_nonzero(pc.match_substring_regex(pa.array(texts, pa.large_string()), _JOINED_SPACE)).to_pylist()
 
     def encode_whole(self, texts):
         coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -120,8 +125,8 @@ class ByteLevelTable(ChunkTable):
     def encode_joined(self, words: list[str]) -> list[bytes]:
         """Many chunks at a time: each begins at the one token that leads with a space."""
         out: list[bytes] = []
-        for at in range(0, len(words), 256):
-            part = words[at : at + 256]
+        for at in range(0, len(words), 64):
+            part = words[at : at + 64]
             ids = np.array(
                 self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids, self.dtype
             )
@@ -148,8 +153,11 @@ class PieceTable(ChunkTable):
         pieces = map(self.processor.id_to_piece, range(self.processor.vocab_size()))
         self.crossing = any(re.search("[^▁]▁", piece) for piece in pieces)
 
-    def whole(self, text: str) -> bool:
-        return self.crossing or "  " in text or text[-1:] in ("", " ") or text[0] == " " or "▁" in text
+    def whole(self, texts):
+        return [
+            i for i, text in enumerate(texts)
+            if self.crossing or "  " in text or text[-1:] in ("", " ") or text[0] == " " or "▁" in text
+        ]
 
     def encode_whole(self, texts):
         return [np.array(ids, "<u4").tobytes() for ids in self.processor.encode(texts, num_threads=1)]

@@ -24,8 +24,8 @@ WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def steps(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about ``STEP_BYTES`` of text, so memory stays bounded."""
+def steps(batch: pa.RecordBatch, column: str = "text", size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows of about ``size`` bytes of text, so memory stays bounded."""
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -33,7 +33,7 @@ def steps(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatc
     at = 0
     while at < len(ends):
         done = ends[at - 1] if at else 0
-        stop = max(at + 1, int(np.searchsorted(ends, done + STEP_BYTES, side="right")))
+        stop = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield batch.slice(at, stop - at)
         at = stop
 
@@ -44,11 +44,13 @@ def add_columns(
     fields: list[T.StructField],
     keep: list[str] | None = None,
     read: list[str] | None = None,
+    size: int = STEP_BYTES,
 ) -> DataFrame:
     """Append columns that ``compute`` derives from each step of rows.
 
     Columns in ``keep`` (default: all) pass through; one that bears the name of a new column
     gives way to it.  ``compute`` sees those, ``text``, and the columns in ``read``.
+    A step has about ``size`` bytes of text.
     """
     added = {f.name.lower() for f in fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in added]
@@ -56,7 +58,7 @@ def add_columns(
 
     def run(batches):
         for batch in batches:
-            for part in steps(batch):
+            for part in steps(batch, size=size):
                 columns = [part.column(part.schema.get_field_index(c)) for c in kept] + [
                     x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x) for x in compute(part)
                 ]

@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardforge.llm.chunk_tables import ByteLevelTable, read_model, table_for
-from cardforge.llm.texts import add_columns, save, strings
+from cardforge.llm.texts import add_columns, flat_bytes, save, strings
 from cardforge.session import fresh_workspace
 
 BLOCK = 256
 
+# Text bytes that are encoded at a time: a step looks each of its distinct words up once.
+ENCODED_BYTES = 6 << 20
+
+# Ids that are packed at a time, few enough for a processor's cache, and ids that are counted or decoded at a time.
+PACKED_IDS, READ_IDS = 1 << 17, 1 << 19
+
 # Bits of the longest code, unless the vocabulary needs more: the decoding table has 2 ** LONGEST entries.
 LONGEST = 16
 
@@ -71,17 +77,16 @@ def pack(ids: np.ndarray, bounds: np.ndarray, codes: np.ndarray, lengths: np.nda
     words = np.concatenate([[0], np.cumsum((doc_bits + 63) // 64)])
     shift = np.repeat(words[:-1] * 64 - ends[bounds[:-1]], np.diff(bounds))
     at = ends[:-1] + shift
-    out = np.zeros(words[-1] + 1, np.uint64)
+    out = np.zeros(words[-1] * 2 + 1, np.uint32)
     if len(ids):
-        word, room = at >> 6, 64 - (at & 63) - size
-        code = codes[ids]
-        fits = room >= 0
-        high = np.where(fits, code << np.maximum(room, 0).astype(np.uint64), code >> np.maximum(-room, 0).astype(np.uint64))
-        first = np.flatnonzero(np.diff(word, prepend=-1))
-        out[word[first]] = np.bitwise_or.reduceat(high, first)
-        over = ~fits
-        out[word[over] + 1] |= code[over] << (64 + room[over]).astype(np.uint64)
-    raw = out.astype(">u8").tobytes()
+        # A code begins in one half word and ends there or in the next, as no code is longer than 32 bits.
+        half = at >> 5
+        high = (codes << (64 - lengths.astype(np.uint64)) % 64)[ids] >> (at & 31).view(np.uint64)
+        first = np.flatnonzero(np.diff(half, prepend=-1))
+        both, half = np.bitwise_or.reduceat(high, first), half[first]
+        out[half] = both >> 32
+        out[half + 1] |= both.astype(np.uint32)
+    raw = out.astype(">u4").tobytes()
     payloads, blocks = [], []
     for k in range(len(bounds) - 1):
         begin = int(words[k]) * 8
@@ -97,7 +102,7 @@ class Decoder:
         codes = canonical_codes(lengths)
         self.top = int(lengths.max(initial=1))
         self.ids = np.zeros(1 << self.top, np.uint32)
-        self.sizes = np.ones(1 << self.top, np.int64)
+        self.sizes = np.ones(1 << self.top, np.uint8)
         order = np.lexsort((codes, lengths))
         order = order[lengths[order] > 0]
         span = 1 << (self.top - lengths[order].astype(np.int64))
@@ -152,14 +157,15 @@ def write_token_files(
         tail = b"" if end_id is None else np.array([end_id], table.dtype).tobytes()
         return [pa.array([ids + tail for ids in table.encode(strings(part.column("text")))], pa.binary())]
 
-    coded = save(spark, add_columns(docs, encode, fields, keep=["doc_id"]), "token-ids")
+    coded = save(spark, add_columns(docs, encode, fields, keep=["doc_id"], size=ENCODED_BYTES), "token-ids")
     dtype = table_for(ByteLevelTable, model.value).dtype
 
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                more = np.bincount(np.frombuffer(ids, dtype))
+            ids = flat_bytes(batch.column(0))[0].view(dtype)
+            for at in range(0, len(ids), READ_IDS):
+                more = np.bincount(ids[at : at + READ_IDS])
                 if len(more) > len(total):
                     total = np.concatenate([total, np.zeros(len(more) - len(total), np.int64)])
                 total[: len(more)] += more
@@ -190,7 +196,7 @@ def write_token_files(
             raw = batch.column(1)
             while at < len(raw):
                 part, size = [], 0
-                while at + len(part) < len(raw) and size < 1 << 20:
+                while at + len(part) < len(raw) and size < PACKED_IDS:
                     part.append(np.frombuffer(raw[at + len(part)].as_buffer(), dtype))
                     size += len(part[-1])
                 bounds = np.concatenate([[0], np.cumsum([len(x) for x in part])])
@@ -241,7 +247,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             counts = batch.column("n_tokens").to_numpy()
             at = 0
             while at < batch.num_rows:
-                stop = max(at + 1, int(np.searchsorted(np.cumsum(counts[at:]), 1 << 20, side="right")) + at)
+                stop = max(at + 1, int(np.searchsorted(np.cumsum(counts[at:]), READ_IDS, side="right")) + at)
                 rows = batch.slice(at, stop - at)
                 n = counts[at:stop]
                 ids = decoder.decode(rows.column("payload").to_pylist(), rows.column("blocks").to_pylist(), n)

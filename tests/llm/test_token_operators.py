@@ -3,11 +3,13 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardforge.llm import token_files
 from cardforge.llm.chunk_tables import ByteLevelTable, PieceTable, read_model
 from cardforge.llm.piece_ids import encode_pieces
+from cardforge.llm.texts import steps
 
 
 def path(name):
@@ -59,6 +61,7 @@ def test_words_split_at_their_letters_have_the_library_s_ids():
     texts = [
         "", "a", " a", "one", "don't stop. The end.", "x\n\nThe y.\n\nZed", "a naïve× word÷ ɏa. ʰb,x aª, µm,",
         "12ab, ab12 a_b it'S we'll''", "a <|endoftext|>b c,<|endoftext|>", "日本, 語a b,日本", "a\x00b c\x00 d\x7f.", "a \t b",
+        "a\u2003 b", "a\x85 b",
     ]
     for kind, file in ((ByteLevelTable, "byte_bpe_50k.json"), (PieceTable, "piece_bpe_32k.model")):
         table = kind(read_model(path(file)))
@@ -66,3 +69,10 @@ def test_words_split_at_their_letters_have_the_library_s_ids():
         assert table.encode(texts) == table.encode_whole(texts)
         table.most = 1  # the table starts afresh between batches
         assert [table.encode([text])[0] for text in texts] == table.encode_whole(texts)
+
+
+def test_token_files_look_a_word_up_once_in_several_megabytes():
+    batch = pa.record_batch({"text": ["word " * 200_000] * 5 + [None, "last"]})
+    parts = list(steps(batch, size=token_files.ENCODED_BYTES))
+    assert len(parts) == 1 and parts[0].equals(batch)
+    assert [len(part) for part in steps(batch, size=2_000_000)] == [2, 2, 3]
