@@ -16,6 +16,9 @@ from cardforge.functions.cleaning import null_tokens_sql, quoted
 from cardforge.session import fresh_workspace
 from cardforge.sources import fs
 
+# A file with line breaks in its cells is parsed by one task, so a large table is written as several files.
+FILE_ROWS = 100_000
+
 _LINE = "_line_that_does_not_fit"
 _NOT_CSV = (T.ArrayType, T.MapType, T.StructType, T.BinaryType)
 
@@ -29,7 +32,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> list[str
     cols = csv_columns(df)
     (df.select(*cols).write.mode(mode)
        .option("header", True).option("encoding", "UTF-8")
-       .option("quote", '"').option("escape", '"').option("emptyValue", "")
+       .option("quote", '"').option("escape", '"').option("emptyValue", "").option("maxRecordsPerFile", FILE_ROWS)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
     return cols

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from cardforge import schemas
 from cardforge.plans import cards
 from cardforge.plans.csv_files import features_from_csv
+from cardforge.sources import csv_io
 from cardforge.sources.csv_io import read_typed_csv
 
 FIELDS = [("name", schemas.S), ("price", schemas.D), ("rare", schemas.B), ("n", schemas.L), ("at", T.TimestampNTZType()), ("absent", schemas.S)]
@@ -46,3 +47,11 @@ def test_features_from_csv_equal_those_from_parquet(spark, tmp_path):
     want = cards.build_features(spark, str(tmp_path)).select(*got.columns)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert got.count() == 5
+
+
+def test_large_tables_are_written_as_several_files(spark, tmp_path):
+    rows = spark.range(0, 2 * csv_io.FILE_ROWS + 1, 1, 1).selectExpr("id AS n", "'a\\nb' AS name")
+    csv_io.write_csv(rows, f"{tmp_path}/t.csv")
+    assert len(list((tmp_path / "t.csv").glob("*.csv"))) == 3
+    back, unfit = read_typed_csv(spark, f"{tmp_path}/t.csv", [("n", schemas.L), ("name", schemas.S)])
+    assert back.distinct().count() == back.filter("name = 'a\\nb'").count() == rows.count() and unfit.isEmpty()
