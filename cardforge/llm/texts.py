@@ -197,8 +197,8 @@ def ship(spark: SparkSession, value: object) -> Callable[[], object]:
     return get
 
 
-def save(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
+def save(spark: SparkSession, frame: DataFrame, label: str, codec: str = "zstd") -> DataFrame:
     """Write a table to the cluster's shared folder and read it back, which cuts its lineage."""
     path = f"{fresh_workspace(spark, label)}/table"
-    frame.write.option("compression", "zstd").parquet(path)
+    frame.write.option("compression", codec).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -157,7 +157,7 @@ def write_token_files(
         tail = b"" if end_id is None else np.array([end_id], table.dtype).tobytes()
         return [pa.array([ids + tail for ids in table.encode(strings(part.column("text")))], pa.binary())]
 
-    coded = save(spark, add_columns(docs, encode, fields, keep=["doc_id"], size=ENCODED_BYTES), "token-ids")
+    coded = save(spark, add_columns(docs, encode, fields, keep=["doc_id"], size=ENCODED_BYTES), "token-ids", codec="snappy")
     dtype = table_for(ByteLevelTable, model.value).dtype
 
     def count(batches):
