@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cardforge.operators import extract as X
 from cardforge.plans import ingest
 from cardforge.session import fresh_workspace
@@ -56,3 +58,26 @@ def test_a_second_batch_parses_only_its_own_page(spark, monkeypatch):
     # Every page once to count its records, then one page a batch.
     assert parsed == [5, 1, 1, 1, 1, 1, 0]
     assert store.read("market").count() == total
+
+
+def test_a_whole_run_parses_each_page_once(spark, monkeypatch):
+    start = dt.datetime(2026, 1, 1)
+    cards = '{"data": [{"id": "ju-1", "name": "Moss Drake"}, {"id": "ju-2", "name": "Fern Drake"}]}'  # made up for the test
+    url = "https://shop.example/console/pokemon-base"
+    pages = spark.createDataFrame(
+        [(1, "market", url, "pokemon-base", 200, start, price_page(range(4))), (2, "catalog", url, "1", 200, start, cards)],
+        "page_id long, source string, url string, work_key string, http_status int, fetched_at timestamp_ntz, body string")
+    sets = spark.createDataFrame([("pokemon-base", 1)], "set_slug string, list_seq int")
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(page_id):
+        made.add(1)
+        return page_id
+
+    for name in ("market_records", "flatten_catalog"):
+        monkeypatch.setattr(X, name, lambda *a, _parse=getattr(X, name), **k: _parse(*a, **k).withColumn("page_id", counted("page_id")))
+    ranks = [r["_rank"] for r in ingest.positioned_market_records(pages, sets).collect()]
+    assert sorted(ranks) == [1, 2, 3, 4] and made.value == 4
+    store = TableStore(spark, fresh_workspace(spark, "once-test"))
+    assert ingest.ingest_catalog_into(store, pages).count() == 2 and made.value == 4 + 2
